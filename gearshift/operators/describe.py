@@ -293,6 +293,16 @@ def eligible_series(series: DataFrame, min_months: int = 20, key: str = "cluster
     )
 
 
+def keep_eligible(series: DataFrame, min_months: int = 20, key: str = "cluster_id") -> DataFrame:
+    """Rows of the series that have at least ``min_months`` observed periods.
+
+    Same rule as ``eligible_series`` but as a window over the aggregated
+    series, so the listings are not scanned a second time for a semi-join.
+    """
+    months = F.count_if(F.col("listings_count") > 0).over(Window.partitionBy(key))
+    return series.withColumn("_months", months).filter(F.col("_months") >= min_months).drop("_months")
+
+
 # ---------------------------------------------------------------- distributions
 
 def p99_of(clean: DataFrame) -> Column:

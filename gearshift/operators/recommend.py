@@ -63,3 +63,124 @@ def top_buying_advice(advice: DataFrame, n: int = 8, grid: Grid = Grid()) -> Dat
         .select("age_band", "km_band", "listings_count", "coverage_status", "median_price",
                 "relative_discount_pct", "value_label", "buying_note")
     )
+
+
+def buy_score_pct(score: Column, baseline: Column) -> Column:
+    """Score as a percentage of the baseline; 0 when the baseline is 0."""
+    return F.when(baseline == 0, F.lit(0.0)).otherwise(F.lit(100.0) * score / baseline)
+
+
+def current_label(pct: Column) -> Column:
+    """good_buy_window (>= 10 %), slightly_convenient (>= 3 %), expensive_window (<= -10 %), neutral."""
+    return (F.when(pct >= 10, "good_buy_window").when(pct >= 3, "slightly_convenient")
+            .when(pct <= -10, "expensive_window").otherwise("neutral"))
+
+
+def future_label(pct: Column) -> Column:
+    """strong_buy (>= 10 %), good_buy (>= 3 %), avoid_expensive (<= -10 %), neutral."""
+    return (F.when(pct >= 10, "strong_buy").when(pct >= 3, "good_buy")
+            .when(pct <= -10, "avoid_expensive").otherwise("neutral"))
+
+
+def series_baselines(series: DataFrame, keys=("cluster_id",)) -> DataFrame:
+    """Per series: median of all monthly medians, latest period and its median."""
+    keys = list(keys)
+    return series.groupBy(*keys).agg(
+        exact_median("median_price").alias("historical_cluster_median"),
+        F.max("period").alias("latest_period"),
+        F.max_by("median_price", "period").alias("latest_median_price"),
+    )
+
+
+def current_buy_scores(series: DataFrame, best: DataFrame, keys=("cluster_id",)) -> DataFrame:
+    """Score each series' latest month against its own historical median (pass
+    only the evaluated series); the best backtested model is attached but does
+    not change the score."""
+    keys = list(keys)
+    base = series_baselines(series, keys)
+    score = F.col("historical_cluster_median") - F.col("latest_median_price")
+    pct = buy_score_pct(F.col("buy_score"), F.col("historical_cluster_median"))
+    return (
+        base.join(best.select(*keys, "best_model", F.col("RMSE").alias("best_rmse"),
+                              F.col("MAPE").alias("best_mape")), keys, "left")
+        .withColumn("buy_score", score)
+        .withColumn("buy_score_pct", pct)
+        .withColumn("recommendation", current_label(F.col("buy_score_pct")))
+        .select(*keys, "latest_period", "latest_median_price", "historical_cluster_median", "buy_score",
+                "buy_score_pct", "best_model", "best_rmse", "best_mape", "recommendation")
+        .orderBy(F.col("buy_score").desc(), *keys)
+    )
+
+
+def future_buy_windows(forecasts: DataFrame, series: DataFrame, keys=("cluster_id",)) -> DataFrame:
+    """Score each forecast month against the series' historical median."""
+    keys = list(keys)
+    base = series.groupBy(*keys).agg(exact_median("median_price").alias("historical_cluster_median"))
+    score = F.col("historical_cluster_median") - F.col("predicted_median_price")
+    return (
+        forecasts.join(base, keys)
+        .withColumn("buy_score", score)
+        .withColumn("buy_score_pct", buy_score_pct(F.col("buy_score"), F.col("historical_cluster_median")))
+        .withColumn("recommendation", future_label(F.col("buy_score_pct")))
+        .select(*keys, "period", "predicted_median_price", "historical_cluster_median", "buy_score",
+                "buy_score_pct", "recommendation", "model_used")
+        .orderBy(F.col("buy_score").desc(), "period", *keys)
+    )
+
+
+def smoothing_future_windows(series: DataFrame, periods: Column, alpha: float = 0.35,
+                             keys=("cluster_id",)) -> DataFrame:
+    """Future windows from exponential smoothing of each series' whole monthly
+    median history (flat over the forecast months); pass the evaluated series."""
+    from gearshift.operators.forecast import smoothing_level
+
+    keys = list(keys)
+    per = (
+        series.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("period", "median_price"))).alias("_h"),
+             exact_median("median_price").alias("historical_cluster_median"))
+    )
+    level = smoothing_level(F.col("_h").getField("median_price"), alpha)
+    score = F.col("historical_cluster_median") - F.col("predicted_median_price")
+    return (
+        per.select(*keys, "historical_cluster_median", level.alias("predicted_median_price"),
+                   F.explode(periods).alias("period"))
+        .withColumn("buy_score", score)
+        .withColumn("buy_score_pct", buy_score_pct(F.col("buy_score"), F.col("historical_cluster_median")))
+        .withColumn("recommendation", future_label(F.col("buy_score_pct")))
+        .withColumn("model_used", F.lit("exponential_smoothing"))
+        .select(*keys, "period", "predicted_median_price", "historical_cluster_median", "buy_score",
+                "buy_score_pct", "recommendation", "model_used")
+    )
+
+
+def buying_periods(predictions: DataFrame, best: DataFrame) -> DataFrame:
+    """Market test months ranked by expected saving: the median of the
+    test-period actuals minus the best model's prediction.  (The median is over
+    the held-out months, not the whole history.)"""
+    chosen = predictions.join(best.select(F.col("best_model").alias("model")), "model", "left_semi")
+    median_actual = chosen.agg(exact_median("actual")).scalar()
+    return (
+        chosen.select("period", "actual", F.col("predicted").alias("predicted_price"), "model")
+        .withColumn("expected_saving_vs_median", median_actual - F.col("predicted_price"))
+        .withColumn("recommended", F.col("expected_saving_vs_median") > 0)
+        .select("period", "actual", "predicted_price", "expected_saving_vs_median", "recommended", "model")
+        .orderBy(F.col("expected_saving_vs_median").desc(), "period")
+    )
+
+
+def future_score_matrix(windows: DataFrame, periods: list, keys=("cluster_id",)) -> DataFrame:
+    """Buy score by series (rows, best score first) and forecast month ``yyyy-MM`` (columns)."""
+    keys = list(keys)
+    labels = [p.strftime("%Y-%m") for p in periods]
+    return (
+        windows.withColumn("_m", F.date_format("period", "yyyy-MM"))
+        .groupBy(*keys).pivot("_m", labels).agg(F.first("buy_score"))
+        .withColumn("_best", F.greatest(*[F.col(f"`{lab}`") for lab in labels]))
+        .orderBy(F.col("_best").desc_nulls_last(), *keys).drop("_best")
+    )
+
+
+def top_rows(df: DataFrame, n: int, *order: Column) -> DataFrame:
+    """The first ``n`` rows in a fully tie-broken order."""
+    return df.orderBy(*order).limit(n)

@@ -29,19 +29,21 @@ def core_market(clean: DataFrame, core: CoreMarket = CoreMarket()) -> DataFrame:
 
 
 def _band(value: Column, bands) -> Column:
-    expr = None
-    for b in bands:
-        cond = (value > b.low) & (value <= b.high)
-        expr = F.when(cond, b.label) if expr is None else expr.when(cond, b.label)
-    return expr
+    """Label of the right-closed band ``(low, high]`` holding ``value``, else null.
+
+    The value is referenced once (counting the edges below it), so the
+    expression stays small even when the optimizer inlines a parsed column.
+    """
+    edges = F.array(*[F.lit(float(b.low)) for b in bands], F.lit(float(bands[-1].high)))
+    below = F.size(F.filter(edges, lambda e: e < value))
+    labels = F.array(F.lit(None).cast("string"), *[F.lit(b.label) for b in bands], F.lit(None).cast("string"))
+    return F.element_at(labels, below + 1)
 
 
 def band_ordinal(band_col: Column, bands) -> Column:
-    """Position of a band label in grid order (null for unknown labels)."""
-    expr = None
-    for i, b in enumerate(bands):
-        expr = F.when(band_col == b.label, i) if expr is None else expr.when(band_col == b.label, i)
-    return expr
+    """0-based position of a band label in grid order (null for unknown labels)."""
+    pos = F.array_position(F.array(*[F.lit(b.label) for b in bands]), band_col)
+    return F.when(pos > 0, (pos - 1).cast("int"))
 
 
 def cluster_id(age_band: Column, km_band: Column) -> Column:

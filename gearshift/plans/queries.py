@@ -196,3 +196,243 @@ def band_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 def smoothed_type_series(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly median per type with its rolling three-month median."""
     return D.smoothed_type_series(S.classify_listings(clean(spark, folder)))
+
+
+# ---------------------------------------------------------------- forecasting
+
+import datetime as _dt  # noqa: E402
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from gearshift.config import Thresholds  # noqa: E402
+from gearshift.operators import evaluate as E  # noqa: E402
+from gearshift.operators import forecast as FC  # noqa: E402
+from gearshift.operators import series as SR  # noqa: E402
+
+TH = Thresholds()
+CELL = ("cluster_id",)
+FUTURE_START = _dt.date(2026, 6, 1)
+FUTURE_MONTHS = 7
+
+MARKET_LAG_COLUMNS = ("period", "median_price", "avg_price", "median_price_lag_1", "median_price_lag_2",
+                      "median_price_lag_3", "median_price_lag_4", "rolling_mean_4", "rolling_std_4",
+                      "listings_count", "avg_km", "avg_age", "vintage_share", "youngtimer_share",
+                      "two_stroke_share", "month", "week_number")
+
+
+def market_supervised(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.lag_features(D.monthly_market_series(clean(spark, folder)), lags=TH.market_lags)
+
+
+def market_split(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.chronological_split(market_supervised(spark, folder), test_size=TH.test_size,
+                                  min_rows=TH.min_split_rows)
+
+
+def market_features(df: DataFrame) -> list[str]:
+    return SR.feature_columns(df.columns, lags=TH.market_lags)
+
+
+def cell_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Model-ready monthly series of every cell."""
+    return SR.prepare_series(D.cluster_series(clustered(spark, folder)))
+
+
+def cell_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month of the evaluated cells (eligible, with enough supervised
+    rows), with lag features and the ``is_supervised`` mark.  Built with
+    windows over the aggregated series only: the listings are scanned once."""
+    series = D.keep_eligible(cell_series(spark, folder), TH.min_months)
+    frame = SR.lag_features(series, lags=TH.cluster_lags, keys=CELL, keep_all=True)
+    return SR.supervised_with_min_rows(frame, CELL, TH.min_supervised_rows)
+
+
+def cell_supervised(spark: SparkSession, folder: str) -> DataFrame:
+    """Supervised rows of the evaluated cells."""
+    return cell_frame(spark, folder).filter("is_supervised").drop("is_supervised")
+
+
+def evaluated_series(frame: DataFrame) -> DataFrame:
+    """The plain monthly series rows of the evaluated cells."""
+    return frame.select("age_band", "km_band", "period", "median_price", "avg_price", "listings_count",
+                        "avg_km", "avg_age", "cluster_id", "week_number", "month", "riding_season_share")
+
+
+def cell_split(spark: SparkSession, folder: str) -> DataFrame:
+    return SR.chronological_split(cell_supervised(spark, folder), keys=CELL, test_size=TH.test_size,
+                                  min_rows=TH.min_supervised_rows)
+
+
+def cell_features(df: DataFrame) -> list[str]:
+    return SR.feature_columns(df.columns, lags=TH.cluster_lags)
+
+
+def _with_model(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumns({"model": F.lit(name), "method": F.lit(name)})
+
+
+def cell_backtests(spark: SparkSession, folder: str) -> DataFrame:
+    """Long predictions of every cell model on the cells' held-out months."""
+    split = cell_split(spark, folder)
+    feats = cell_features(split)
+    parts = [
+        _with_model(FC.seasonal_naive_backtest(split, CELL, season_length=TH.season_length), "seasonal_naive"),
+        _with_model(FC.exponential_smoothing_backtest(split, CELL, alpha=TH.alpha), "exponential_smoothing"),
+        FC.holt_winters_backtest(split, CELL, season_length=TH.season_length),
+        FC.random_forest_backtest(split, feats, CELL),
+    ]
+    return S.union_all([p.select("cluster_id", "period", "actual", "predicted", "step", "model", "method")
+                        for p in parts])
+
+
+def market_backtests(spark: SparkSession, folder: str) -> DataFrame:
+    """Long predictions of every market model on the market's held-out months."""
+    split = market_split(spark, folder)
+    feats = market_features(split)
+    parts = [
+        _with_model(FC.seasonal_naive_backtest(split, season_length=TH.season_length), "seasonal_naive"),
+        _with_model(FC.exponential_smoothing_backtest(split, alpha=TH.alpha), "exponential_smoothing"),
+        FC.holt_winters_backtest(split, season_length=TH.season_length),
+        FC.random_forest_backtest(split, feats),
+        FC.mlp_backtest(split, feats),
+    ]
+    return S.union_all([p.select("period", "actual", "predicted", "step", "model", "method") for p in parts])
+
+
+def prepare_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell series ready for modelling."""
+    return cell_series(spark, folder)
+
+
+def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Supervised market frame with four lags and rolling statistics."""
+    return market_supervised(spark, folder).select(*MARKET_LAG_COLUMNS)
+
+
+def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train / test label of each supervised market month."""
+    return market_split(spark, folder).select("period", "split")
+
+
+def seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal-naive forecasts of eligible cells' held-out months."""
+    return FC.seasonal_naive_backtest(cell_split(spark, folder), CELL, season_length=TH.season_length)
+
+
+def exponential_smoothing_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential smoothing (alpha 0.35) forecasts of eligible cells' held-out months."""
+    return FC.exponential_smoothing_backtest(cell_split(spark, folder), CELL, alpha=TH.alpha)
+
+
+def holt_winters(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted Holt-Winters forecasts of eligible cells' held-out months."""
+    return FC.holt_winters_backtest(cell_split(spark, folder), CELL, season_length=TH.season_length)
+
+
+def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step forest forecasts of eligible cells' held-out months."""
+    split = cell_split(spark, folder)
+    return FC.random_forest_backtest(split, cell_features(split), CELL)
+
+
+def mlp(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step network forecasts of the market's held-out months."""
+    split = market_split(spark, folder)
+    return FC.mlp_backtest(split, market_features(split))
+
+
+def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Error metrics of the seasonal-naive and smoothing backtests per cell."""
+    split = cell_split(spark, folder)
+    preds = S.union_all([
+        FC.seasonal_naive_backtest(split, CELL, season_length=TH.season_length)
+        .withColumn("model", F.lit("seasonal_naive")),
+        FC.exponential_smoothing_backtest(split, CELL, alpha=TH.alpha)
+        .withColumn("model", F.lit("exponential_smoothing")),
+    ])
+    return E.forecast_metrics(preds, CELL).select("cluster_id", "model", "MAE", "RMSE", "MAPE", "R2")
+
+
+def compare_baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign test of seasonal-naive against smoothing errors on the market's test months."""
+    split = market_split(spark, folder)
+    preds = S.union_all([
+        FC.seasonal_naive_backtest(split, season_length=TH.season_length)
+        .withColumn("model", F.lit("seasonal_naive")),
+        FC.exponential_smoothing_backtest(split, alpha=TH.alpha)
+        .withColumn("model", F.lit("exponential_smoothing")),
+    ])
+    return E.compare_models(preds, models=("seasonal_naive", "exponential_smoothing"))
+
+
+def cell_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return E.forecast_metrics(cell_backtests(spark, folder), CELL)
+
+
+def best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest-RMSE backtested model per cell."""
+    return E.best_model(cell_metrics(spark, folder), CELL)
+
+
+def top_cluster_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cell-model pairs with the lowest backtest RMSE."""
+    m = cell_metrics(spark, folder)
+    return m.orderBy("RMSE", "cluster_id", FC.model_ordinal(F.col("model"))).limit(10)
+
+
+def current_buy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-month buy score of each evaluated cell."""
+    frame = cell_frame(spark, folder)
+    return R.current_buy_scores(evaluated_series(frame), best_model(spark, folder))
+
+
+def forecast_future(spark: SparkSession, folder: str) -> DataFrame:
+    """June to December 2026 forecasts of each evaluated cell with its winning model."""
+    frame = cell_frame(spark, folder)
+    return FC.forecast_future(frame, best_model(spark, folder), cell_features(frame), CELL,
+                              start=FUTURE_START, months=FUTURE_MONTHS, lags=TH.cluster_lags)
+
+
+def recursive_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Recursive forest forecasts of each evaluated cell's future months."""
+    frame = cell_frame(spark, folder)
+    return FC.recursive_forest(frame, cell_features(frame), CELL, start=FUTURE_START, months=FUTURE_MONTHS,
+                               lags=TH.cluster_lags)
+
+
+def future_buy_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored future buy windows from each cell's winning model."""
+    return R.future_buy_windows(forecast_future(spark, folder), evaluated_series(cell_frame(spark, folder)))
+
+
+def top_future_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve best future windows by score, then period."""
+    w = future_buy_windows(spark, folder)
+    return w.orderBy(F.col("buy_score").desc(), "period", "cluster_id").limit(12)
+
+
+def future_score_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Future buy score by cell and forecast month."""
+    periods = FC.future_month_ends(FUTURE_START, FUTURE_MONTHS)
+    return R.future_score_matrix(future_buy_windows(spark, folder), periods)
+
+
+def smoothing_future_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Future windows from exponential smoothing of each evaluated cell's history."""
+    periods = FC.future_periods_column(FUTURE_START, FUTURE_MONTHS)
+    return R.smoothing_future_windows(evaluated_series(cell_frame(spark, folder)), periods, alpha=TH.alpha)
+
+
+def market_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return E.forecast_metrics(market_backtests(spark, folder))
+
+
+def buying_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Market test months ranked by expected saving against the best model."""
+    preds = market_backtests(spark, folder)
+    return R.buying_periods(preds, E.best_model(E.forecast_metrics(preds)))
+
+
+def top_buying_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten market months with the highest expected saving."""
+    return buying_periods(spark, folder).orderBy(F.col("expected_saving_vs_median").desc(), "period").limit(10)

@@ -33,6 +33,31 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     )
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of grouped-map stages.
+
+    Zips the installed package once per application and adds it with
+    ``addPyFile``; Spark copies it to every executor.  Harmless where the
+    package is already installed on the cluster.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    import gearshift
+
+    pkg_dir = os.path.dirname(os.path.abspath(gearshift.__file__))
+    out_dir = tempfile.mkdtemp(prefix="gearshift-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "gearshift"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="gearshift")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
