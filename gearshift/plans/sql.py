@@ -328,3 +328,143 @@ SELECT CASE WHEN count(*) >= 2 AND var_pop(age) > 0 THEN regr_slope(price, age)
        count(*) AS n, min(age) AS min_age, max(age) AS max_age
 FROM r
 """
+
+PREPARE_SERIES = f"""
+SELECT *, 0.0 AS vintage_share, 0.0 AS youngtimer_share, 0.0 AS two_stroke_share FROM ({CLUSTER_SERIES})
+"""
+
+_MARKET_LAGGED = f"""
+SELECT period, median_price, avg_price,
+       lag(median_price, 1) OVER w AS median_price_lag_1, lag(median_price, 2) OVER w AS median_price_lag_2,
+       lag(median_price, 3) OVER w AS median_price_lag_3, lag(median_price, 4) OVER w AS median_price_lag_4,
+       CASE WHEN count(median_price) OVER p = 4 THEN avg(median_price) OVER p END AS rolling_mean_4,
+       CASE WHEN count(median_price) OVER p = 4 THEN stddev_samp(median_price) OVER p END AS rolling_std_4,
+       listings_count, avg_km, avg_age, vintage_share, youngtimer_share, two_stroke_share, month, week_number
+FROM ({MONTHLY_MARKET_SERIES})
+WINDOW w AS (ORDER BY period), p AS (ORDER BY period ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+"""
+
+LAG_FEATURES = f"""
+SELECT * FROM ({_MARKET_LAGGED}) l WHERE COLUMNS(*) IS NOT NULL
+"""
+
+_MARKET_SPLIT = f"""
+SELECT *, CASE WHEN rn <= t THEN 'train' ELSE 'test' END AS split, CASE WHEN rn > t THEN rn - t END AS step
+FROM (SELECT *, CAST(least(greatest(floor(n * 0.8::DOUBLE), 1), n - 1) AS BIGINT) AS t
+      FROM (SELECT *, count(*) OVER () AS n, row_number() OVER (ORDER BY period) AS rn FROM ({LAG_FEATURES})))
+WHERE n >= 10
+"""
+
+CHRONOLOGICAL_SPLIT = f"SELECT period, split FROM ({_MARKET_SPLIT})"
+
+_CELL_FRAME_COLUMNS = ("cluster_id", "period", "median_price", "age_band", "km_band", "avg_price",
+                       "median_price_lag_1", "median_price_lag_2", "median_price_lag_3", "rolling_mean_4",
+                       "rolling_std_4", "listings_count", "avg_km", "avg_age", "vintage_share",
+                       "youngtimer_share", "two_stroke_share", "riding_season_share", "month", "week_number")
+_SUPERVISED = " AND ".join(f"{c} IS NOT NULL" for c in _CELL_FRAME_COLUMNS)
+
+_CELL_FRAME = f"""
+WITH s AS (
+  SELECT * FROM (SELECT *, count(*) FILTER (WHERE listings_count > 0) OVER (PARTITION BY cluster_id) AS months
+                 FROM ({PREPARE_SERIES})) WHERE months >= 20),
+l AS (
+  SELECT cluster_id, period, median_price, age_band, km_band, avg_price,
+         lag(median_price, 1) OVER w AS median_price_lag_1, lag(median_price, 2) OVER w AS median_price_lag_2,
+         lag(median_price, 3) OVER w AS median_price_lag_3,
+         CASE WHEN count(median_price) OVER p = 4 THEN avg(median_price) OVER p END AS rolling_mean_4,
+         CASE WHEN count(median_price) OVER p = 4 THEN stddev_samp(median_price) OVER p END AS rolling_std_4,
+         listings_count, avg_km, avg_age, vintage_share, youngtimer_share, two_stroke_share,
+         riding_season_share, month, week_number
+  FROM s
+  WINDOW w AS (PARTITION BY cluster_id ORDER BY period),
+         p AS (PARTITION BY cluster_id ORDER BY period ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)),
+f AS (SELECT *, {_SUPERVISED} AS sup FROM l)
+SELECT * FROM (SELECT *, count(*) FILTER (WHERE sup) OVER (PARTITION BY cluster_id) AS n_sup FROM f)
+WHERE n_sup >= 12
+"""
+
+_CELL_SPLIT = f"""
+SELECT *, CASE WHEN rn <= t THEN 'train' ELSE 'test' END AS split, CASE WHEN rn > t THEN rn - t END AS step
+FROM (SELECT *, CAST(least(greatest(floor(n * 0.8::DOUBLE), 1), n - 1) AS BIGINT) AS t
+      FROM (SELECT *, count(*) OVER (PARTITION BY cluster_id) AS n,
+                   row_number() OVER (PARTITION BY cluster_id ORDER BY period) AS rn
+            FROM ({_CELL_FRAME}) WHERE sup))
+"""
+
+_CELL_TRAIN = f"""
+SELECT cluster_id, list(median_price ORDER BY period) AS tr FROM ({_CELL_SPLIT}) WHERE split = 'train'
+GROUP BY cluster_id
+"""
+
+SEASONAL_NAIVE_BACKTEST = f"""
+SELECT s.cluster_id, s.period, s.median_price AS actual,
+       list_slice(tr, len(tr) - least(len(tr), 4) + 1, len(tr))[((step - 1) % least(len(tr), 4)) + 1]
+         AS predicted,
+       CAST(step AS INTEGER) AS step
+FROM ({_CELL_SPLIT}) s JOIN ({_CELL_TRAIN}) t USING (cluster_id) WHERE split = 'test'
+"""
+
+_SES = "list_reduce(tr[2:], lambda acc, x: 0.35::DOUBLE * x + 0.65::DOUBLE * acc, tr[1])"
+
+EXPONENTIAL_SMOOTHING_BACKTEST = f"""
+SELECT s.cluster_id, s.period, s.median_price AS actual, {_SES} AS predicted, CAST(step AS INTEGER) AS step
+FROM ({_CELL_SPLIT}) s JOIN ({_CELL_TRAIN}) t USING (cluster_id) WHERE split = 'test'
+"""
+
+
+def _metrics(preds: str, keys: str) -> str:
+    by = f"{keys}, model" if keys else "model"
+    return f"""
+SELECT {by}, avg(abs(e)) AS MAE, sqrt(avg(e * e)) AS RMSE,
+       100.0 * avg(abs(e / actual)) FILTER (WHERE actual <> 0) AS MAPE,
+       CASE WHEN sum(dev * dev) <> 0 THEN 1.0 - sum(e * e) / sum(dev * dev) END AS R2
+FROM (SELECT *, actual - predicted AS e, actual - avg(actual) OVER (PARTITION BY {by}) AS dev FROM ({preds}))
+GROUP BY {by}
+"""
+
+
+BASELINE_METRICS = _metrics(
+    f"SELECT *, 'seasonal_naive' AS model FROM ({SEASONAL_NAIVE_BACKTEST}) "
+    f"UNION ALL SELECT *, 'exponential_smoothing' FROM ({EXPONENTIAL_SMOOTHING_BACKTEST})",
+    "cluster_id")
+
+_MARKET_TRAIN = f"SELECT list(median_price ORDER BY period) AS tr FROM ({_MARKET_SPLIT}) WHERE split = 'train'"
+
+COMPARE_BASELINE_ERRORS = f"""
+WITH RECURSIVE e AS (
+  SELECT abs(s.median_price - list_slice(tr, len(tr) - least(len(tr), 4) + 1, len(tr))
+             [((step - 1) % least(len(tr), 4)) + 1]) AS ea,
+         abs(s.median_price - {_SES}) AS eb
+  FROM ({_MARKET_SPLIT}) s, ({_MARKET_TRAIN}) t WHERE split = 'test'),
+w AS (SELECT count(*) FILTER (WHERE ea < eb) AS wins_a, count(*) FILTER (WHERE eb < ea) AS wins_b,
+             count(*) FILTER (WHERE ea = eb) AS ties, avg(ea - eb) AS d FROM e HAVING count(*) > 0),
+b(i, c, total) AS (
+  SELECT 0, 1.0::DOUBLE, 0.0::DOUBLE
+  UNION ALL SELECT b.i + 1, b.c * CAST(w.wins_a + w.wins_b - b.i AS DOUBLE) / CAST(b.i + 1 AS DOUBLE), b.total + b.c
+  FROM b, w WHERE b.i <= least(w.wins_a, w.wins_b))
+SELECT 'seasonal_naive' AS model_a, 'exponential_smoothing' AS model_b,
+       CASE WHEN d < 0 THEN 'seasonal_naive' WHEN d > 0 THEN 'exponential_smoothing' ELSE 'tie' END
+         AS better_model_by_mean_abs_error,
+       d AS mean_abs_error_diff_a_minus_b, wins_a, wins_b, ties,
+       CASE WHEN wins_a + wins_b = 0 THEN 1.0
+            ELSE least(1.0, 2.0 * ((SELECT total FROM b ORDER BY i DESC LIMIT 1) / pow(2.0, wins_a + wins_b)))
+       END AS sign_test_p_value
+FROM w
+"""
+
+SMOOTHING_FUTURE_WINDOWS = f"""
+WITH h AS (SELECT cluster_id, list(median_price ORDER BY period) AS tr,
+                  quantile_cont(median_price, 0.5) AS base
+           FROM ({_CELL_FRAME}) GROUP BY cluster_id),
+p AS (SELECT cluster_id, {_SES} AS pred, base FROM h),
+m AS (SELECT last_day(DATE '2026-06-01' + INTERVAL (i) MONTH) AS period FROM range(0, 7) r(i))
+SELECT cluster_id, CAST(period AS DATE) AS period, pred AS predicted_median_price,
+       base AS historical_cluster_median, base - pred AS buy_score,
+       CASE WHEN base = 0 THEN 0.0 ELSE 100.0 * (base - pred) / base END AS buy_score_pct,
+       CASE WHEN base = 0 THEN 'neutral'
+            WHEN 100.0 * (base - pred) / base >= 10 THEN 'strong_buy'
+            WHEN 100.0 * (base - pred) / base >= 3 THEN 'good_buy'
+            WHEN 100.0 * (base - pred) / base <= -10 THEN 'avoid_expensive' ELSE 'neutral' END AS recommendation,
+       'exponential_smoothing' AS model_used
+FROM p, m
+"""
