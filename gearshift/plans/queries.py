@@ -436,3 +436,69 @@ def buying_periods(spark: SparkSession, folder: str) -> DataFrame:
 def top_buying_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The ten market months with the highest expected saving."""
     return buying_periods(spark, folder).orderBy(F.col("expected_saving_vs_median").desc(), "period").limit(10)
+
+
+# ---------------------------------------------------------------- collection
+
+from gearshift.operators import ingest as I  # noqa: E402
+from gearshift.sources.tables import LISTING_COLUMNS, read_table  # noqa: E402
+
+ARRIVAL = ["_file", "_row"]
+
+
+def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, table_path(folder, name))
+
+
+def _with_arrival(df: DataFrame) -> DataFrame:
+    """Stored order of a Parquet table: file name, then row position in the file."""
+    return df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def expand_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every start page with its second and third result pages."""
+    return I.expand_targets(_table(spark, folder, "start_pages"))
+
+
+def filter_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable archived captures with unchanged re-captures collapsed."""
+    return I.filter_captures(_table(spark, folder, "capture_index"))
+
+
+def sample_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """At most six captures per target page, spread over time."""
+    return I.sample_captures(I.filter_captures(_table(spark, folder, "capture_index")))
+
+
+def split_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Advert cards of every stored result page."""
+    return I.split_cards(_table(spark, folder, "archive_pages"))
+
+
+def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected listings parsed from every stored result page."""
+    pages = _table(spark, folder, "archive_pages")
+    cards = I.split_cards(pages, keep=("timestamp", "archive_page_url", "source_page"))
+    return I.extract_listings(cards).select(*LISTING_COLUMNS)
+
+
+def stamp_live_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings of live pages stamped with their fetch day and the live label."""
+    return I.stamp_live_listings(_table(spark, folder, "live_pages")).select(*LISTING_COLUMNS)
+
+
+def attach_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing rows with the region of their province code."""
+    return I.attach_region(_table(spark, folder, "listing_rows"), _table(spark, folder, "provinces"))
+
+
+def append_new_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The store merged with the collected batch: unseen (snapshot_date, url) pairs added."""
+    store = _table(spark, folder, "stored_listings")
+    batch = _with_arrival(_table(spark, folder, "listing_rows"))
+    return I.merge_listings(store, batch, ARRIVAL)
+
+
+def consolidate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored collection as analysis input."""
+    return I.consolidate_listings(_table(spark, folder, "stored_listings"))

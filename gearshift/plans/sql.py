@@ -468,3 +468,55 @@ SELECT cluster_id, CAST(period AS DATE) AS period, pred AS predicted_median_pric
        'exponential_smoothing' AS model_used
 FROM p, m
 """
+
+EXPAND_TARGETS = """
+SELECT 3 * start_ordinal + k AS target_ordinal, start_ordinal, url || suffix AS url
+FROM start_pages, (VALUES (0, ''), (1, '/pagina-2'), (2, '/pagina-3')) s(k, suffix)
+"""
+
+FILTER_CAPTURES = """
+SELECT source_page, timestamp, original, digest,
+       'https://archive.example/web/' || timestamp || '/' || original AS replay_url
+FROM (SELECT *, lag(digest) OVER (PARTITION BY source_page ORDER BY timestamp, digest) AS prev
+      FROM capture_index
+      WHERE statuscode = '200' AND mimetype = 'text/html' AND regexp_full_match(timestamp, '\\d{14}')
+        AND CAST(substr(timestamp, 1, 4) AS INTEGER) BETWEEN 2020 AND 2026)
+WHERE prev IS NULL OR prev <> digest
+"""
+
+SAMPLE_CAPTURES = f"""
+SELECT source_page, timestamp, original, digest, replay_url, position FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_page ORDER BY timestamp, digest) - 1 AS position,
+         count(*) OVER (PARTITION BY source_page) AS n
+  FROM ({FILTER_CAPTURES}))
+WHERE n <= 6 OR list_contains(list_transform(range(0, 6), lambda i: round_even(i * ((n - 1) / 5.0), 0)), position)
+"""
+
+ATTACH_REGION = """
+SELECT l.* REPLACE (p.region AS region)
+FROM listing_rows l LEFT JOIN provinces p ON lower(regexp_replace(l.province, '^\\s+|\\s+$', '', 'g')) = p.province
+"""
+
+_BATCH_FIRST = """
+SELECT * EXCLUDE (arrival, rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_date, url ORDER BY arrival) AS rk
+  FROM (SELECT *, row_number() OVER () AS arrival FROM listing_rows))
+WHERE rk = 1
+"""
+
+APPEND_NEW_LISTINGS = f"""
+SELECT * FROM stored_listings
+UNION ALL
+SELECT b.* FROM ({_BATCH_FIRST}) b
+WHERE NOT EXISTS (SELECT 1 FROM stored_listings s
+                  WHERE s.url = b.url AND s.snapshot_date IS NOT DISTINCT FROM b.snapshot_date)
+"""
+
+CONSOLIDATE_LISTINGS = """
+SELECT listing_date,
+       CASE WHEN regexp_full_match(listing_date, '\\d{4}-\\d{2}-\\d{2}')
+            THEN strftime(last_day(TRY_CAST(listing_date AS DATE)), '%Y-%m-%d') END AS snapshot_date,
+       source, brand, model, year, km, engine_cc, price, region, province, seller_type, is_2stroke,
+       condition_score, has_documents
+FROM stored_listings
+"""
