@@ -502,3 +502,54 @@ def append_new_listings(spark: SparkSession, folder: str) -> DataFrame:
 def consolidate_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored collection as analysis input."""
     return I.consolidate_listings(_table(spark, folder, "stored_listings"))
+
+
+# ---------------------------------------------------------------- approximate and streaming
+
+from gearshift.operators import approx as AP  # noqa: E402
+from gearshift.session import work_dir  # noqa: E402
+from gearshift.streaming import listings as ST  # noqa: E402
+
+
+def approx_cell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles per non-empty cell."""
+    return AP.approx_cell_quantiles(clustered(spark, folder))
+
+
+def approx_monthly_adverts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings and estimated distinct adverts per snapshot month."""
+    return AP.approx_monthly_adverts(clean(spark, folder))
+
+
+def _listing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.read_listing_stream(spark, folder, file_glob="listing_rows.parquet")
+
+
+def stream_clean_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings appended batch by batch from the listing stream."""
+    out = work_dir(spark, "stream-clean")
+    return ST.stream_clean_listings(_listing_stream(spark, folder), f"{out}/table", f"{out}/checkpoint")
+
+
+def stream_collect_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing store after merging the streamed batch."""
+    out = work_dir(spark, "stream-collect")
+    base = _table(spark, folder, "stored_listings")
+    return ST.stream_merge_listings(_listing_stream(spark, folder), base, f"{out}/delta", f"{out}/checkpoint")
+
+
+def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the batch into the store, then restart the same job: the
+    restart resumes from the checkpoint and adds nothing."""
+    out = work_dir(spark, "resume-collection")
+    base = _table(spark, folder, "stored_listings")
+    for _ in range(2):
+        store = ST.stream_merge_listings(_listing_stream(spark, folder), base, f"{out}/delta",
+                                         f"{out}/checkpoint")
+    return store
+
+
+def stream_cell_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts and mean prices per cell and month."""
+    out = work_dir(spark, "stream-cells")
+    return ST.stream_cell_month_counts(_listing_stream(spark, folder), f"{out}/table", f"{out}/checkpoint")

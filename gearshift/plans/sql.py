@@ -520,3 +520,5 @@ SELECT listing_date,
        condition_score, has_documents
 FROM stored_listings
 """
+
+STREAM_CELL_MONTH_COUNTS = f"SELECT cluster_id, period, listings_count, avg_price FROM ({CLUSTER_SERIES})"
