@@ -553,3 +553,66 @@ def stream_cell_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts and mean prices per cell and month."""
     out = work_dir(spark, "stream-cells")
     return ST.stream_cell_month_counts(_listing_stream(spark, folder), f"{out}/table", f"{out}/checkpoint")
+
+
+# ---------------------------------------------------------------- multi-output jobs
+
+from gearshift.plans import jobs as J  # noqa: E402
+
+
+def preprocess_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store listings; write weekly, monthly and seasonal tables."""
+    return J.preprocess_listings(spark, table_path(folder, "listing_rows"), work_dir(spark, "preprocess"))
+
+
+def market_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Market backtest of all models; returns the error metrics."""
+    return J.market_forecast_backtest(spark, clean(spark, folder), work_dir(spark, "market-backtest"))
+
+
+def buying_period_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """Market backtest, then test months ranked by expected saving."""
+    out = work_dir(spark, "buying-periods")
+    J.market_forecast_backtest(spark, clean(spark, folder), out)
+    return J.buying_period_recommendation(spark, out)
+
+
+def segment_median_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment tables; returns the per-segment summary."""
+    return J.segment_median_analysis(spark, clean(spark, folder), work_dir(spark, "segments"))
+
+
+def age_km_market_insights(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell tables; returns the 20-cell summary."""
+    return J.age_km_market_insights(spark, clean(spark, folder), work_dir(spark, "cells"))
+
+
+def cluster_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell backtests; returns the per-cell model metrics."""
+    return J.cluster_forecast_backtest(spark, clean(spark, folder), work_dir(spark, "cell-backtest"))
+
+
+def future_buy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell backtests, then the scored future windows of each cell's best model."""
+    out = work_dir(spark, "future")
+    J.cluster_forecast_backtest(spark, clean(spark, folder), out)
+    return J.future_buy_forecast(spark, out, FUTURE_START, FUTURE_MONTHS)
+
+
+def run_all_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole analysis chain, step by step."""
+    return J.run_all_steps(spark, table_path(folder, "listing_rows"), work_dir(spark, "all-steps"))
+
+
+def collect_archived_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived pages of sampled captures parsed and merged into the store."""
+    return J.collect_archived_listings(
+        spark, _table(spark, folder, "start_pages"), _table(spark, folder, "capture_index"),
+        _table(spark, folder, "archive_pages"), _table(spark, folder, "stored_listings"),
+        _table(spark, folder, "provinces"), work_dir(spark, "collect-archived"))
+
+
+def collect_live_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Live pages parsed, stamped and merged into the store."""
+    return J.collect_live_listings(spark, _table(spark, folder, "live_pages"), _table(spark, folder, "stored_listings"),
+                                   _table(spark, folder, "provinces"), work_dir(spark, "collect-live"))
