@@ -30,94 +30,100 @@ def simple_smoothing_level(train: np.ndarray, alpha: float = 0.35) -> float:
     return level
 
 
-def _affine_fit(y: np.ndarray, step, k: int):
-    """Fit the initial state of a linear recursion by least squares.
+def _fit_states(y: np.ndarray, step, n_params: int, k: int):
+    """Least-squares initial states of a linear smoothing recursion, for many
+    parameter sets at once.
 
     The state is carried as an affine map of the unknown initial state
-    ``x0`` (shape ``(k, k + 1)``: coefficients then constant), so one pass
-    yields one-step predictions ``P @ [x0, 1]`` and ``x0`` follows from
-    ``lstsq``.  ``step(state, y_t)`` returns ``(prediction_row, new_state)``.
+    ``x0``: an array ``(P, k, k + 1)`` of coefficients and a constant.  One
+    pass over ``y`` gives the one-step predictions as affine maps, so each
+    parameter set's best ``x0`` is a least-squares solve (batched through
+    the pseudo-inverse).  ``step(state, y_t)`` returns
+    ``(prediction (P, k+1), new state)``.  Returns the sums of squared
+    one-step errors ``(P,)`` and the final states ``(P, k)``.
     """
-    state = np.hstack([np.eye(k), np.zeros((k, 1))])
-    rows = []
+    state = np.zeros((n_params, k, k + 1))
+    state[:, :, :k] = np.eye(k)
+    preds = []
     for value in y:
-        pred, state = step(state, value)
-        rows.append(pred)
-    P = np.array(rows)
-    A, c = P[:, :k], P[:, k]
-    x0, *_ = np.linalg.lstsq(A, y - c, rcond=None)
-    resid = y - (A @ x0 + c)
-    final = state[:, :k] @ x0 + state[:, k]
-    return float(resid @ resid), final
+        pred, state = step(state, float(value))
+        preds.append(pred)
+    P = np.stack(preds, axis=1)                      # (P, n, k+1)
+    A, c = P[:, :, :k], P[:, :, k]
+    x0 = np.einsum("pkn,pn->pk", np.linalg.pinv(A), y[None, :] - c)
+    resid = y[None, :] - (np.einsum("pnk,pk->pn", A, x0) + c)
+    final = np.einsum("pjk,pk->pj", state[:, :, :k], x0) + state[:, :, k]
+    return np.einsum("pn,pn->p", resid, resid), final
 
 
-def _hw_step(alpha, beta, gamma, m):
+def _unit(state: np.ndarray) -> np.ndarray:
+    e = np.zeros(state.shape[2])
+    e[-1] = 1.0
+    return e
+
+
+def _hw_step(alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
+    a, b, g = alpha[:, None], beta[:, None], gamma[:, None]
+
     def step(state, value):
-        level, trend, seasons = state[0], state[1], state[2:]
-        pred = level + trend + seasons[0]
-        new_level = alpha * (np.eye(1, state.shape[1], state.shape[1] - 1)[0] * value - seasons[0]) \
-            + (1 - alpha) * (level + trend)
-        new_trend = beta * (new_level - level) + (1 - beta) * trend
-        new_season = gamma * (np.eye(1, state.shape[1], state.shape[1] - 1)[0] * value - new_level) \
-            + (1 - gamma) * seasons[0]
-        new_state = np.vstack([new_level, new_trend, seasons[1:], new_season])
-        return pred, new_state
+        level, trend, season = state[:, 0], state[:, 1], state[:, 2]
+        y = value * _unit(state)[None, :]
+        new_level = a * (y - season) + (1 - a) * (level + trend)
+        new_trend = b * (new_level - level) + (1 - b) * trend
+        new_season = g * (y - new_level) + (1 - g) * season
+        new_state = np.concatenate([new_level[:, None], new_trend[:, None], state[:, 3:], new_season[:, None]],
+                                   axis=1)
+        return level + trend + season, new_state
     return step
 
 
-def _ses_step(alpha):
+def _ses_step(alpha: np.ndarray):
+    a = alpha[:, None]
+
     def step(state, value):
-        level = state[0]
-        pred = level
-        new_level = alpha * np.eye(1, state.shape[1], state.shape[1] - 1)[0] * value + (1 - alpha) * level
-        return pred, new_level[None, :]
+        level = state[:, 0]
+        new_level = a * (value * _unit(state)[None, :]) + (1 - a) * level
+        return level, new_level[:, None, :]
     return step
 
 
-def _grid(values):
-    return [float(v) for v in values]
+def _best(sse: np.ndarray) -> int:
+    return int(np.flatnonzero(sse <= sse.min() + 1e-9)[0])
 
 
 def holt_winters(train: np.ndarray, horizon: int, season_length: int = 4) -> tuple[np.ndarray, str]:
     """Additive trend and seasonal smoothing with fitted parameters.
 
-    Smoothing parameters come from a coarse-to-fine grid search; for each
-    candidate the initial level, trend and seasonal states are the least-
-    squares solution (the one-step errors are linear in them).  With fewer
-    than two seasons of data it fits simple smoothing instead; on a numeric
-    failure it falls back to the seasonal naive forecast.  Returns the
-    forecast and the method used.
+    Smoothing parameters come from a coarse-to-fine grid search (all
+    candidates evaluated together); for each candidate the initial level,
+    trend and seasonal states are the least-squares solution, since the
+    one-step errors are linear in them.  With fewer than two seasons of data
+    it fits simple smoothing instead; on a numeric failure it falls back to
+    the seasonal naive forecast.  Returns the forecast and the method used.
     """
     y = np.asarray(train, dtype=float)
     n = len(y)
     m = max(1, min(season_length, n))
     try:
         if n >= 2 * m and m >= 2:
-            best = None
-            coarse = _grid(np.linspace(0.05, 0.95, 7))
-            for a, b, g in itertools.product(coarse, coarse, coarse):
-                sse, final = _affine_fit(y, _hw_step(a, b, g, m), 2 + m)
-                if best is None or sse < best[0] - 1e-9:
-                    best = (sse, (a, b, g), final)
-            a0, b0, g0 = best[1]
-            fine = [np.clip(np.linspace(p - 0.1, p + 0.1, 5), 0.01, 0.99) for p in (a0, b0, g0)]
-            for a, b, g in itertools.product(*fine):
-                sse, final = _affine_fit(y, _hw_step(a, b, g, m), 2 + m)
-                if sse < best[0] - 1e-9:
-                    best = (sse, (a, b, g), final)
-            final = best[2]
-            level, trend, seasons = final[0], final[1], final[2:]
+            coarse = np.linspace(0.05, 0.95, 7)
+            grid = np.array(list(itertools.product(coarse, coarse, coarse)))
+            sse, final = _fit_states(y, _hw_step(grid[:, 0], grid[:, 1], grid[:, 2]), len(grid), 2 + m)
+            i = _best(sse)
+            fine_axes = [np.clip(np.linspace(p - 0.1, p + 0.1, 5), 0.01, 0.99) for p in grid[i]]
+            fine = np.array(list(itertools.product(*fine_axes)))
+            sse2, final2 = _fit_states(y, _hw_step(fine[:, 0], fine[:, 1], fine[:, 2]), len(fine), 2 + m)
+            j = _best(sse2)
+            state = final2[j] if sse2[j] < sse[i] - 1e-9 else final[i]
+            level, trend, seasons = state[0], state[1], state[2:]
             out = np.array([level + (h + 1) * trend + seasons[h % m] for h in range(horizon)])
             if not np.all(np.isfinite(out)):
                 raise FloatingPointError("non-finite forecast")
             return out, "holt_winters"
         if n >= 2:
-            best = None
-            for a in _grid(np.linspace(0.01, 0.99, 50)):
-                sse, final = _affine_fit(y, _ses_step(a), 1)
-                if best is None or sse < best[0] - 1e-9:
-                    best = (sse, final)
-            return np.full(horizon, float(best[1][0])), "simple_smoothing"
+            alphas = np.linspace(0.01, 0.99, 50)
+            sse, final = _fit_states(y, _ses_step(alphas), len(alphas), 1)
+            return np.full(horizon, float(final[_best(sse)][0])), "simple_smoothing"
         return np.full(horizon, float(y[-1])), "last_value"
     except (np.linalg.LinAlgError, FloatingPointError, ValueError):
         return seasonal_naive(y, horizon, m), "seasonal_naive_fallback"
