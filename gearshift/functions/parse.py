@@ -13,9 +13,13 @@ _NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatTyp
                   T.DoubleType, T.DecimalType)
 
 
+# Characters stripped from both ends of text values: ASCII and common Unicode whitespace.
+WHITESPACE = " \t\n\r\f\v\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def trim_text(col: Column) -> Column:
     """Strip leading and trailing whitespace of any kind (not only spaces)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def italian_number(col: Column) -> Column:
@@ -27,9 +31,8 @@ def italian_number(col: Column) -> Column:
     """
     s = F.regexp_replace(col, r"[^0-9.,\-]", "")
     s = F.regexp_replace(s, r"\.0$", "")
-    s = F.regexp_replace(s, r"\.", "")
-    s = F.regexp_replace(s, ",", ".")
-    return s.try_cast("double")
+    # Dots are deleted and commas become the decimal point, in one pass.
+    return F.translate(s, ",.", ".").try_cast("double")
 
 
 def to_number(col_name: str, dtype: T.DataType) -> Column:

@@ -225,8 +225,10 @@ def market_supervised(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The split supervised market frame, checkpointed: every model branch
+    reads the small frame instead of rescanning the listings."""
     return SR.chronological_split(market_supervised(spark, folder), test_size=TH.test_size,
-                                  min_rows=TH.min_split_rows)
+                                  min_rows=TH.min_split_rows).checkpoint()
 
 
 def market_features(df: DataFrame) -> list[str]:
@@ -244,7 +246,8 @@ def cell_frame(spark: SparkSession, folder: str) -> DataFrame:
     windows over the aggregated series only: the listings are scanned once."""
     series = D.keep_eligible(cell_series(spark, folder), TH.min_months)
     frame = SR.lag_features(series, lags=TH.cluster_lags, keys=CELL, keep_all=True)
-    return SR.supervised_with_min_rows(frame, CELL, TH.min_supervised_rows)
+    # Checkpointed: the series is small and feeds several model branches.
+    return SR.supervised_with_min_rows(frame, CELL, TH.min_supervised_rows).checkpoint()
 
 
 def cell_supervised(spark: SparkSession, folder: str) -> DataFrame:

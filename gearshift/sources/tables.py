@@ -61,6 +61,19 @@ def check_required(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when the scan yields fewer
+    partitions than cores (a few large files with one row group each).
+
+    Row-local parsing then runs in parallel (round-robin partitioning is
+    deterministic, so retried tasks see the same rows).  On large inputs,
+    which already have more splits than cores, this is a no-op and adds no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_listings(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Raw collected listings with every column as text.
 
@@ -69,7 +82,7 @@ def read_listings(spark: SparkSession, path: str, fmt: str | None = None) -> Dat
     """
     df = read_table(spark, path, fmt)
     check_required(df)
-    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+    return spread(df.select([F.col(c).cast("string").alias(c) for c in df.columns]))
 
 
 def empty_listings(spark: SparkSession) -> DataFrame:
