@@ -444,7 +444,7 @@ def top_buying_periods(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- collection
 
 from gearshift.operators import ingest as I  # noqa: E402
-from gearshift.sources.tables import LISTING_COLUMNS, read_table  # noqa: E402
+from gearshift.sources.tables import LISTING_COLUMNS, read_table, spread  # noqa: E402
 
 ARRIVAL = ["_file", "_row"]
 
@@ -480,14 +480,14 @@ def split_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Collected listings parsed from every stored result page."""
-    pages = _table(spark, folder, "archive_pages")
+    pages = spread(_table(spark, folder, "archive_pages"))
     cards = I.split_cards(pages, keep=("timestamp", "archive_page_url", "source_page"))
     return I.extract_listings(cards).select(*LISTING_COLUMNS)
 
 
 def stamp_live_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listings of live pages stamped with their fetch day and the live label."""
-    return I.stamp_live_listings(_table(spark, folder, "live_pages")).select(*LISTING_COLUMNS)
+    return I.stamp_live_listings(spread(_table(spark, folder, "live_pages"))).select(*LISTING_COLUMNS)
 
 
 def attach_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,7 +611,7 @@ def collect_archived_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Archived pages of sampled captures parsed and merged into the store."""
     return J.collect_archived_listings(
         spark, _table(spark, folder, "start_pages"), _table(spark, folder, "capture_index"),
-        _table(spark, folder, "archive_pages"), _table(spark, folder, "stored_listings"),
+        spread(_table(spark, folder, "archive_pages")), _table(spark, folder, "stored_listings"),
         _table(spark, folder, "provinces"), work_dir(spark, "collect-archived"))
 
 
