@@ -62,20 +62,24 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints.
-
-    It lives under the session's checkpoint folder (``spark.checkpoint.dir``),
-    which on a cluster must be shared storage.  Only a local session without
-    that setting gets a private temporary folder of its own.
-    """
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which on a
+    cluster must be shared storage.  Only a local session without that
+    setting gets a private temporary folder of its own."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="gearshift-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's tables and stream checkpoints, under
+    ``checkpoint_base``."""
+    base = checkpoint_base(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
