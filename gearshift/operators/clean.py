@@ -56,10 +56,11 @@ def valid_listings(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
     Null km, engine size or snapshot date are kept; nothing is deduplicated.
     """
+    # Comparisons are false on null, so they also drop missing years and
+    # prices; each parsed value is named once, since Catalyst inlines the
+    # parsers into this filter.
     return typed.filter(
         F.col("listing_date").isNotNull()
-        & F.col("year").isNotNull()
-        & F.col("price").isNotNull()
         & (F.col("price") > 0)
         & F.col("year").between(rules.min_year, rules.current_year)
     )

@@ -250,9 +250,9 @@ def cell_frame(spark: SparkSession, folder: str) -> DataFrame:
     return SR.supervised_with_min_rows(frame, CELL, TH.min_supervised_rows).checkpoint()
 
 
-def cell_supervised(spark: SparkSession, folder: str) -> DataFrame:
+def cell_supervised(frame: DataFrame) -> DataFrame:
     """Supervised rows of the evaluated cells."""
-    return cell_frame(spark, folder).filter("is_supervised").drop("is_supervised")
+    return frame.filter("is_supervised").drop("is_supervised")
 
 
 def evaluated_series(frame: DataFrame) -> DataFrame:
@@ -261,8 +261,9 @@ def evaluated_series(frame: DataFrame) -> DataFrame:
                         "avg_km", "avg_age", "cluster_id", "week_number", "month", "riding_season_share")
 
 
-def cell_split(spark: SparkSession, folder: str) -> DataFrame:
-    return SR.chronological_split(cell_supervised(spark, folder), keys=CELL, test_size=TH.test_size,
+def cell_split_of(frame: DataFrame) -> DataFrame:
+    """Train / test split of every evaluated cell's supervised rows."""
+    return SR.chronological_split(cell_supervised(frame), keys=CELL, test_size=TH.test_size,
                                   min_rows=TH.min_supervised_rows)
 
 
@@ -274,9 +275,13 @@ def _with_model(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns({"model": F.lit(name), "method": F.lit(name)})
 
 
-def cell_backtests(spark: SparkSession, folder: str) -> DataFrame:
+def cell_split(spark: SparkSession, folder: str) -> DataFrame:
+    return cell_split_of(cell_frame(spark, folder))
+
+
+def cell_backtests(frame: DataFrame) -> DataFrame:
     """Long predictions of every cell model on the cells' held-out months."""
-    split = cell_split(spark, folder)
+    split = cell_split_of(frame)
     feats = cell_features(split)
     parts = [
         _with_model(FC.seasonal_naive_backtest(split, CELL, season_length=TH.season_length), "seasonal_naive"),
@@ -368,31 +373,38 @@ def compare_baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
     return E.compare_models(preds, models=("seasonal_naive", "exponential_smoothing"))
 
 
-def cell_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return E.forecast_metrics(cell_backtests(spark, folder), CELL)
+def cell_metrics(frame: DataFrame) -> DataFrame:
+    return E.forecast_metrics(cell_backtests(frame), CELL)
+
+
+def best_model_of(frame: DataFrame) -> DataFrame:
+    return E.best_model(cell_metrics(frame), CELL)
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest-RMSE backtested model per cell."""
-    return E.best_model(cell_metrics(spark, folder), CELL)
+    return best_model_of(cell_frame(spark, folder))
 
 
 def top_cluster_models(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cell-model pairs with the lowest backtest RMSE."""
-    m = cell_metrics(spark, folder)
+    m = cell_metrics(cell_frame(spark, folder))
     return m.orderBy("RMSE", "cluster_id", FC.model_ordinal(F.col("model"))).limit(10)
 
 
 def current_buy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-month buy score of each evaluated cell."""
     frame = cell_frame(spark, folder)
-    return R.current_buy_scores(evaluated_series(frame), best_model(spark, folder))
+    return R.current_buy_scores(evaluated_series(frame), best_model_of(frame))
 
 
 def forecast_future(spark: SparkSession, folder: str) -> DataFrame:
     """June to December 2026 forecasts of each evaluated cell with its winning model."""
-    frame = cell_frame(spark, folder)
-    return FC.forecast_future(frame, best_model(spark, folder), cell_features(frame), CELL,
+    return forecast_future_of(cell_frame(spark, folder))
+
+
+def forecast_future_of(frame: DataFrame) -> DataFrame:
+    return FC.forecast_future(frame, best_model_of(frame), cell_features(frame), CELL,
                               start=FUTURE_START, months=FUTURE_MONTHS, lags=TH.cluster_lags)
 
 
@@ -405,7 +417,8 @@ def recursive_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def future_buy_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Scored future buy windows from each cell's winning model."""
-    return R.future_buy_windows(forecast_future(spark, folder), evaluated_series(cell_frame(spark, folder)))
+    frame = cell_frame(spark, folder)
+    return R.future_buy_windows(forecast_future_of(frame), evaluated_series(frame))
 
 
 def top_future_windows(spark: SparkSession, folder: str) -> DataFrame:

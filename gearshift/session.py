@@ -13,6 +13,13 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
                   app_name: str = "gearshift") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
+    ``spark.sql.codegen.hugeMethodLimit`` is 8000, the JVM's own limit for
+    compiling a method: the cleaning stage parses many text columns and its
+    filter repeats the parsers (Catalyst pushes it below the typed
+    projection), so the fused method grows past what HotSpot compiles and
+    would run interpreted.  Above the limit Spark compiles operators one by
+    one instead, which is several times faster here.
+
     On a cluster leave ``master`` unset so the launcher decides, and raise
     ``shuffle_partitions`` to a few times the executor core count.
     """
@@ -24,6 +31,7 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
