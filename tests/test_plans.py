@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from gearshift.operators import ingest as I
 from gearshift.plans import queries as Q
 from tests.conftest import data_dir
 
@@ -29,7 +30,8 @@ def test_scan_reads_only_needed_columns(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = physical(Q.filter_captures(spark, data_dir("sf0.001")))
+    captures = spark.read.parquet(data_dir("sf0.001") + "/capture_index.parquet")
+    plan = physical(I.usable_captures(captures))
     assert "PushedFilters: [" in plan and "EqualTo(statuscode,200)" in plan
 
 
