@@ -7,14 +7,25 @@ compositions of the operators, so each documents which chain it runs.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gearshift.config import Thresholds
+from gearshift.operators import approx as AP
 from gearshift.operators import clean as C
 from gearshift.operators import describe as D
+from gearshift.operators import evaluate as E
+from gearshift.operators import forecast as FC
+from gearshift.operators import ingest as I
 from gearshift.operators import recommend as R
 from gearshift.operators import segments as S
-from gearshift.sources.tables import read_listings, table_path
-
+from gearshift.operators import series as SR
+from gearshift.plans import jobs as J
+from gearshift.session import work_dir
+from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, spread, table_path
+from gearshift.streaming import listings as ST
 
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The collected listing rows as text, required columns checked."""
@@ -200,15 +211,6 @@ def smoothed_type_series(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting
 
-import datetime as _dt  # noqa: E402
-
-from pyspark.sql import functions as F  # noqa: E402
-
-from gearshift.config import Thresholds  # noqa: E402
-from gearshift.operators import evaluate as E  # noqa: E402
-from gearshift.operators import forecast as FC  # noqa: E402
-from gearshift.operators import series as SR  # noqa: E402
-
 TH = Thresholds()
 CELL = ("cluster_id",)
 FUTURE_START = _dt.date(2026, 6, 1)
@@ -456,9 +458,6 @@ def top_buying_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- collection
 
-from gearshift.operators import ingest as I  # noqa: E402
-from gearshift.sources.tables import LISTING_COLUMNS, read_table, spread  # noqa: E402
-
 ARRIVAL = ["_file", "_row"]
 
 
@@ -522,11 +521,6 @@ def consolidate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate and streaming
 
-from gearshift.operators import approx as AP  # noqa: E402
-from gearshift.session import work_dir  # noqa: E402
-from gearshift.streaming import listings as ST  # noqa: E402
-
-
 def approx_cell_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate price quartiles per non-empty cell."""
     return AP.approx_cell_quantiles(clustered(spark, folder))
@@ -573,9 +567,6 @@ def stream_cell_month_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- multi-output jobs
 
-from gearshift.plans import jobs as J  # noqa: E402
-
-
 def preprocess_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean and store listings; write weekly, monthly and seasonal tables."""
     return J.preprocess_listings(spark, table_path(folder, "listing_rows"), work_dir(spark, "preprocess"))
