@@ -310,28 +310,47 @@ def p99_of(clean: DataFrame) -> Column:
     return clean.agg(F.percentile("price", 0.99).alias("p99")).scalar()
 
 
-def price_profile(clean: DataFrame) -> DataFrame:
-    """Overall median, mean, 99th percentile and the count strictly above it.
+def price_counts(df: DataFrame, *keys) -> DataFrame:
+    """Rows per ``keys`` and distinct price (column ``n``).
 
-    The p99 is a scalar subquery, so the main pass is one aggregate with no join.
+    One scan, combined map-side; its size is bounded by the number of
+    distinct prices per key, not by the number of listings, so every later
+    step of a distribution table works on this small table, and the exact
+    quantiles come from ``percentile`` with ``n`` as the frequency.
     """
-    p99 = p99_of(clean)
-    return clean.agg(
-        F.percentile("price", 0.5).alias("median_price"),
-        F.avg("price").alias("mean_price"),
-        F.percentile("price", 0.99).alias("p99_price"),
-        F.count_if(F.col("price") > p99).cast("long").alias("above_p99_count"),
+    return df.filter(F.col("price").isNotNull()).groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _weighted_p99(counts: DataFrame) -> Column:
+    return counts.agg(F.percentile("price", 0.99, F.col("n")).alias("p99")).scalar()
+
+
+def price_profile(clean: DataFrame) -> DataFrame:
+    """Overall median, mean, 99th percentile and the count strictly above it,
+    all from the table of price counts (one scan of the listings)."""
+    counts = price_counts(clean)
+    p99 = _weighted_p99(counts)
+    return counts.agg(
+        F.percentile("price", 0.5, F.col("n")).alias("median_price"),
+        (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"),
+        F.percentile("price", 0.99, F.col("n")).alias("p99_price"),
+        F.coalesce(F.sum(F.when(F.col("price") > p99, F.col("n"))), F.lit(0)).cast("long").alias("above_p99_count"),
     )
 
 
 def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
     """Per type, a ``bins``-bin histogram of prices up to the market's p99, over
-    the type's own trimmed range; empty bins included."""
-    p99 = p99_of(classified)
+    the type's own trimmed range; empty bins included.
+
+    The p99, the type bounds and the bin counts all come from one table of
+    price counts per type, so the listings are scanned once.
+    """
+    counts = price_counts(classified, "motorcycle_type")
+    p99 = _weighted_p99(counts)
     kept = F.col("price") <= p99
     bounds = (
-        classified.groupBy("motorcycle_type")
-        .agg(F.count(F.lit(1)).alias("type_count"),
+        counts.groupBy("motorcycle_type")
+        .agg(F.sum("n").alias("type_count"),
              F.min(F.when(kept, F.col("price"))).alias("lo"),
              F.max(F.when(kept, F.col("price"))).alias("hi"))
         .filter(F.col("lo").isNotNull())
@@ -342,12 +361,12 @@ def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
     )
     # One row per motorcycle type: a handful of rows, safe to broadcast.
     binned = (
-        classified.filter(kept).select("motorcycle_type", "price")
+        counts.filter(kept)
         .join(F.broadcast(bounds), "motorcycle_type")
         .withColumn("bin", F.least(
             F.floor((F.col("price") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int"),
             F.lit(bins - 1)))
-        .groupBy("motorcycle_type", "bin").agg(F.count(F.lit(1)).alias("count"))
+        .groupBy("motorcycle_type", "bin").agg(F.sum("n").alias("count"))
     )
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (F.col("hi") - F.col("lo")) / bins
@@ -377,7 +396,12 @@ def price_age_trend(clean: DataFrame, core: DataFrame) -> DataFrame:
 
 
 def band_box_stats(clustered: DataFrame, grid: Grid = Grid()) -> DataFrame:
-    """Box-plot numbers of price per age band and per km band (one scan)."""
+    """Box-plot numbers of price per age band and per km band.
+
+    Each listing is counted under its age band and its km band (one scan,
+    exploded), reduced to price counts per band, and the quartiles and
+    whiskers are taken from those counts.
+    """
     dims = F.array(
         F.struct(F.lit("age").alias("dimension"), F.col("age_band").alias("band"),
                  band_ordinal(F.col("age_band"), grid.age_bands).alias("b_ord")),
@@ -385,16 +409,17 @@ def band_box_stats(clustered: DataFrame, grid: Grid = Grid()) -> DataFrame:
                  band_ordinal(F.col("km_band"), grid.km_bands).alias("b_ord")),
     )
     rows = clustered.select("price", F.explode(dims).alias("d")).select("d.*", "price")
+    counts = price_counts(rows, "dimension", "band", "b_ord")
     quart = (
-        rows.groupBy("dimension", "band", "b_ord")
-        .agg(F.count(F.lit(1)).alias("count"), F.percentile("price", [0.25, 0.5, 0.75]).alias("_q"))
+        counts.groupBy("dimension", "band", "b_ord")
+        .agg(F.sum("n").alias("count"), F.percentile("price", [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
         .select("dimension", "band", "b_ord", "count", F.col("_q")[0].alias("q1"),
                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     )
-    # At most nine bands: a bounded dimension, broadcast to the listing scan.
+    # At most nine bands: a fixed dimension, broadcast to the price counts.
     iqr = F.col("q3") - F.col("q1")
     whiskers = (
-        rows.join(F.broadcast(quart), ["dimension", "band", "b_ord"])
+        counts.join(F.broadcast(quart), ["dimension", "band", "b_ord"])
         .groupBy("dimension", "band", "b_ord", "count", "q1", "median", "q3")
         .agg(F.min(F.when(F.col("price") >= F.col("q1") - 1.5 * iqr, F.col("price"))).alias("_lo"),
              F.max(F.when(F.col("price") <= F.col("q3") + 1.5 * iqr, F.col("price"))).alias("_hi"))
