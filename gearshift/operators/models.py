@@ -132,83 +132,132 @@ def holt_winters(train: np.ndarray, horizon: int, season_length: int = 4) -> tup
 # ------------------------------------------------------------------ forest
 
 
+# Relative difference below which two split gains are treated as a tie.
+TIE = 1e-9
+
+
 class RegressionForest:
     """Bagged regression trees: bootstrap samples, squared error, every
-    feature tried at each split (Breiman's bagging; no feature subsampling)."""
+    feature tried at each split (Breiman's bagging; no feature subsampling).
+
+    All trees grow together, one depth level at a time: the (tree, sample)
+    pairs of every open node are sorted by node and feature value, and
+    running sums give every candidate split's gain in a few array
+    operations per feature.  A split needs ``min_leaf`` distinct samples on
+    each side and a strictly positive gain.  Gains within a relative ``TIE``
+    of each other count as equal (running sums round differently per
+    feature); ties go to the earliest position in sorted order, then to the
+    first feature.
+    """
 
     def __init__(self, n_trees: int = 300, max_depth: int = 8, min_leaf: int = 2, seed: int = 42):
         self.n_trees, self.max_depth, self.min_leaf, self.seed = n_trees, max_depth, min_leaf, seed
-        self.trees: list[tuple[np.ndarray, ...]] = []
+        self.nodes: tuple[np.ndarray, ...] = ()
 
     def fit(self, X: np.ndarray, y: np.ndarray) -> "RegressionForest":
         X = np.asarray(X, dtype=float)
         y = np.asarray(y, dtype=float)
+        n, n_feat = X.shape
         rng = np.random.default_rng(self.seed)
-        n = len(y)
-        self.trees = []
-        for _ in range(self.n_trees):
-            counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
-            self.trees.append(self._grow(X, y, counts))
+        weights = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(self.n_trees)])
+        rank = np.empty((n, n_feat), dtype=np.int64)
+        for f in range(n_feat):
+            rank[np.argsort(X[:, f], kind="mergesort"), f] = np.arange(n)
+
+        cap = self.n_trees * (2 ** (self.max_depth + 1))
+        feat = np.full(cap, -1, dtype=np.int64)
+        thr = np.zeros(cap)
+        left = np.zeros(cap, dtype=np.int64)
+        right = np.zeros(cap, dtype=np.int64)
+        value = np.zeros(cap)
+
+        tree_of, sample = np.nonzero(weights > 0)
+        w = weights[tree_of, sample].astype(float)
+        node = tree_of.copy()
+        open_nodes = np.arange(self.n_trees)
+        n_nodes = self.n_trees
+        for depth in range(self.max_depth + 1):
+            if len(open_nodes) == 0:
+                break
+            slot = np.full(n_nodes, -1, dtype=np.int64)
+            slot[open_nodes] = np.arange(len(open_nodes))
+            loc = slot[node]
+            sw = np.bincount(loc, weights=w, minlength=len(open_nodes))
+            swy = np.bincount(loc, weights=w * y[sample], minlength=len(open_nodes))
+            cnt = np.bincount(loc, minlength=len(open_nodes))
+            value[open_nodes] = swy / sw
+            split = np.zeros(len(open_nodes), dtype=bool)
+            if depth < self.max_depth:
+                gain, f_best, t_best = self._best_splits(X, y, rank, sample, w, loc, sw, swy, cnt)
+                split = np.isfinite(gain) & (gain > swy ** 2 / sw + 1e-12)
+                parents = open_nodes[split]
+                kids = n_nodes + 2 * np.arange(len(parents))
+                feat[parents], thr[parents] = f_best[split], t_best[split]
+                left[parents], right[parents] = kids, kids + 1
+                n_nodes += 2 * len(parents)
+            keep = split[loc]
+            tree_of, sample, w, node = tree_of[keep], sample[keep], w[keep], node[keep]
+            go_left = X[sample, feat[node]] <= thr[node]
+            node = np.where(go_left, left[node], right[node])
+            open_nodes = np.arange(n_nodes - 2 * int(split.sum()), n_nodes)
+        self.nodes = (feat[:n_nodes], thr[:n_nodes], left[:n_nodes], right[:n_nodes], value[:n_nodes])
         return self
 
-    def _grow(self, X, y, w):
-        feat, thr, left, right, value = [], [], [], [], []
-
-        def new_node():
-            for arr in (feat, thr, left, right, value):
-                arr.append(0)
-            return len(feat) - 1
-
-        def build(idx, depth):
-            node = new_node()
-            ws, ys = w[idx], y[idx]
-            value[node] = float(ws @ ys / ws.sum())
-            feat[node] = -1
-            if depth >= self.max_depth or len(idx) < 2 * self.min_leaf:
-                return node
-            Xn = X[idx]
-            order = np.argsort(Xn, axis=0, kind="mergesort")
-            xs = np.take_along_axis(Xn, order, axis=0)
-            wsort, ysort = ws[order], ys[order]
-            cw = np.cumsum(wsort, axis=0)[:-1]
-            cwy = np.cumsum(wsort * ysort, axis=0)[:-1]
-            tw, twy = ws.sum(), ws @ ys
+    def _best_splits(self, X, y, rank, sample, w, loc, sw, swy, cnt):
+        """Best (gain, feature, threshold) of every open node; gain is -inf
+        where no split leaves ``min_leaf`` distinct samples on both sides."""
+        m = len(sw)
+        best_gain = np.full(m, -np.inf)
+        best_pos = np.full(m, np.iinfo(np.int64).max)
+        best_feat = np.full(m, -1, dtype=np.int64)
+        best_thr = np.zeros(m)
+        idx = np.arange(len(loc))
+        for f in range(X.shape[1]):
+            order = np.lexsort((rank[sample, f], loc))
+            seg = loc[order]
+            xs = X[sample[order], f]
+            ws = w[order]
+            cw = np.cumsum(ws)
+            cwy = np.cumsum(ws * y[sample[order]])
+            first = np.r_[True, seg[1:] != seg[:-1]]
+            starts = np.flatnonzero(first)
+            seg_start = starts[np.cumsum(first) - 1]
+            left_w = cw - (cw - ws)[seg_start]
+            left_wy = cwy - (cwy - ws * y[sample[order]])[seg_start]
+            pos = idx - seg_start + 1
+            same_next = np.r_[seg[1:] == seg[:-1], False]
+            next_x = np.r_[xs[1:], np.inf]
+            ok = same_next & (next_x > xs) & (pos >= self.min_leaf) & (cnt[seg] - pos >= self.min_leaf)
+            tw, twy = sw[seg], swy[seg]
             with np.errstate(divide="ignore", invalid="ignore"):
-                gain = cwy ** 2 / cw + (twy - cwy) ** 2 / (tw - cw)
-            pos = np.arange(1, len(idx))[:, None]
-            ok = (xs[1:] > xs[:-1]) & (pos >= self.min_leaf) & (len(idx) - pos >= self.min_leaf)
+                gain = left_wy ** 2 / left_w + (twy - left_wy) ** 2 / (tw - left_w)
             gain = np.where(ok, gain, -np.inf)
-            if not np.isfinite(gain).any():
-                return node
-            i, f = np.unravel_index(np.argmax(gain), gain.shape)
-            if gain[i, f] <= twy ** 2 / tw + 1e-12:
-                return node
-            t = 0.5 * (xs[i, f] + xs[i + 1, f])
-            go_left = Xn[:, f] <= t
-            feat[node], thr[node] = int(f), float(t)
-            left[node] = build(idx[go_left], depth + 1)
-            right[node] = build(idx[~go_left], depth + 1)
-            return node
-
-        build(np.flatnonzero(w > 0), 0)
-        return (np.array(feat), np.array(thr, dtype=float), np.array(left), np.array(right),
-                np.array(value, dtype=float))
+            seg_max = np.maximum.reduceat(gain, starts)
+            top = seg_max[np.cumsum(first) - 1]
+            hit = np.flatnonzero(np.isfinite(gain) & (gain >= top - TIE * np.abs(top)))
+            nodes_hit, first_hit = np.unique(seg[hit], return_index=True)
+            at = hit[first_hit]
+            g, p, old = gain[at], pos[at], best_gain[nodes_hit]
+            margin = TIE * np.abs(np.where(np.isfinite(old), old, 0.0))
+            better = (g > old + margin) | ((g >= old - margin) & (p < best_pos[nodes_hit]))
+            upd, at = nodes_hit[better], at[better]
+            best_gain[upd], best_pos[upd], best_feat[upd] = gain[at], pos[at], f
+            best_thr[upd] = 0.5 * (xs[at] + next_x[at])
+        return best_gain, best_feat, best_thr
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         X = np.asarray(X, dtype=float)
-        rows = np.arange(len(X))
-        total = np.zeros(len(X))
-        for feat, thr, left, right, value in self.trees:
-            node = np.zeros(len(X), dtype=int)
-            for _ in range(self.max_depth + 1):
-                f = feat[node]
-                leaf = f < 0
-                if leaf.all():
-                    break
-                go_left = X[rows, np.where(leaf, 0, f)] <= thr[node]
-                node = np.where(leaf, node, np.where(go_left, left[node], right[node]))
-            total += value[node]
-        return total / len(self.trees)
+        feat, thr, left, right, value = self.nodes
+        rows = np.arange(len(X))[None, :]
+        node = np.repeat(np.arange(self.n_trees)[:, None], len(X), axis=1)
+        for _ in range(self.max_depth + 1):
+            f = feat[node]
+            leaf = f < 0
+            if leaf.all():
+                break
+            go_left = X[rows, np.where(leaf, 0, f)] <= thr[node]
+            node = np.where(leaf, node, np.where(go_left, left[node], right[node]))
+        return value[node].mean(axis=0)
 
 
 # ------------------------------------------------------------------ network
