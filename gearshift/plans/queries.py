@@ -309,6 +309,34 @@ def market_backtests(spark: SparkSession, folder: str) -> DataFrame:
     return S.union_all([p.select("period", "actual", "predicted", "step", "model", "method") for p in parts])
 
 
+BRAND_REGION = ("brand", "region")
+
+
+def keyed_market_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price series per brand and region (listings where both are
+    known): thousands of short series, the input the keyed forecasting
+    operators are built for."""
+    c = clean(spark, folder)
+    known = (F.col("brand").isNotNull() & (F.col("brand") != "")
+             & F.col("region").isNotNull() & (F.col("region") != ""))
+    return D.market_series(c.filter(known), "month", keys=BRAND_REGION)
+
+
+def forecast_backtest_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal-naive and exponential-smoothing backtest metrics of every
+    brand x region monthly series with enough history: the market backtest
+    run on all keyed series at once, one window pass per step."""
+    frame = SR.lag_features(keyed_market_series(spark, folder), lags=TH.market_lags, keys=BRAND_REGION)
+    split = SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_split_rows)
+    preds = S.union_all([
+        FC.seasonal_naive_backtest(split, BRAND_REGION, season_length=TH.season_length)
+        .withColumn("model", F.lit("seasonal_naive")),
+        FC.exponential_smoothing_backtest(split, BRAND_REGION, alpha=TH.alpha)
+        .withColumn("model", F.lit("exponential_smoothing")),
+    ])
+    return E.forecast_metrics(preds, BRAND_REGION).select(*BRAND_REGION, "model", "MAE", "RMSE", "MAPE", "R2")
+
+
 def prepare_series(spark: SparkSession, folder: str) -> DataFrame:
     """Cell series ready for modelling."""
     return cell_series(spark, folder)

@@ -131,6 +131,19 @@ GROUP BY period
 """
 
 
+# Monthly series per brand and region, for listings where both are known.
+KEYED_MARKET_SERIES = f"""
+SELECT brand, region, last_day(observation_date) AS period, avg(price) AS avg_price,
+       quantile_cont(price, 0.5) AS median_price, count(*) AS listings_count, avg(km) AS avg_km,
+       avg(age) AS avg_age, avg(is_vintage::DOUBLE) AS vintage_share,
+       avg(is_youngtimer::DOUBLE) AS youngtimer_share, avg(is_2stroke::DOUBLE) AS two_stroke_share,
+       CAST(weekofyear(last_day(observation_date)) AS INTEGER) AS week_number,
+       CAST(month(last_day(observation_date)) AS INTEGER) AS month
+FROM ({CLEAN_LISTINGS})
+WHERE brand IS NOT NULL AND brand <> '' AND region IS NOT NULL AND region <> ''
+GROUP BY brand, region, last_day(observation_date)
+"""
+
 WEEKLY_MARKET_SERIES = _market_series(
     "CAST(observation_date + INTERVAL (CAST((7 - isodow(observation_date)) AS INTEGER)) DAY AS DATE)")
 MONTHLY_MARKET_SERIES = _market_series("last_day(observation_date)")
