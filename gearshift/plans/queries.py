@@ -322,12 +322,23 @@ def keyed_market_series(spark: SparkSession, folder: str) -> DataFrame:
     return D.market_series(c.filter(known), "month", keys=BRAND_REGION)
 
 
+def keyed_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Lagged, chronologically split brand x region series."""
+    frame = SR.lag_features(keyed_market_series(spark, folder), lags=TH.market_lags, keys=BRAND_REGION)
+    return SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_split_rows)
+
+
+def keyed_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted Holt-Winters forecasts of every brand x region series' held-out
+    months: one grouped fit per series, spread over the cluster."""
+    return FC.holt_winters_backtest(keyed_split(spark, folder), BRAND_REGION, season_length=TH.season_length)
+
+
 def forecast_backtest_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal-naive and exponential-smoothing backtest metrics of every
     brand x region monthly series with enough history: the market backtest
     run on all keyed series at once, one window pass per step."""
-    frame = SR.lag_features(keyed_market_series(spark, folder), lags=TH.market_lags, keys=BRAND_REGION)
-    split = SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_split_rows)
+    split = keyed_split(spark, folder)
     preds = S.union_all([
         FC.seasonal_naive_backtest(split, BRAND_REGION, season_length=TH.season_length)
         .withColumn("model", F.lit("seasonal_naive")),

@@ -46,3 +46,21 @@ def test_keyed_backtest_equals_each_series_alone(spark):
     short = {(c.brand, c.region) for c in counts if c["count"] < Q.TH.market_lags + Q.TH.min_split_rows}
     assert not (short & set(keys))
     series.unpersist()
+
+
+def test_keyed_holt_winters_equals_direct_fits(spark):
+    import numpy as np
+
+    from gearshift.operators import models as M
+
+    got = Q.keyed_holt_winters(spark, data_dir()).toPandas()
+    split = Q.keyed_split(spark, data_dir()).select("brand", "region", "period", "split", "median_price").toPandas()
+    assert set(map(tuple, got[["brand", "region"]].drop_duplicates().to_numpy())) == \
+        set(map(tuple, split[["brand", "region"]].drop_duplicates().to_numpy()))
+    for (brand, region), rows in list(split.groupby(["brand", "region"]))[:4]:
+        rows = rows.sort_values("period")
+        train = rows.loc[rows["split"] == "train", "median_price"].to_numpy(dtype=float)
+        n_test = int((rows["split"] == "test").sum())
+        want, method = M.holt_winters(train, n_test, min(Q.TH.season_length, len(train)))
+        mine = got[(got.brand == brand) & (got.region == region)].sort_values("period")
+        assert np.allclose(mine["predicted"].to_numpy(), want) and set(mine["method"]) == {method}
