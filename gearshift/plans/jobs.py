@@ -191,10 +191,11 @@ def collect_archived_listings(spark: SparkSession, start_pages: DataFrame, captu
     plan = I.sample_captures(I.filter_captures(captures), max_captures).join(targets, "source_page")
     _save(spark, plan, out_dir, "capture_plan")
     fetched = pages.join(targets, "source_page")
-    cards = I.split_cards(fetched, keep=("timestamp", "archive_page_url", "source_page", "target_ordinal"))
-    order = cards.select("page_order", "card_pos", "target_ordinal", F.col("timestamp").alias("_ts"))
-    listings = I.attach_region(I.extract_listings(cards), provinces).join(order, ["page_order", "card_pos"])
-    new = I.append_new_listings(store, listings, ["target_ordinal", "_ts", "page_order", "card_pos"])
+    cards = I.split_cards(fetched, keep=("timestamp", "archive_page_url", "source_page", "target_ordinal")) \
+        .withColumn("_ts", F.col("timestamp"))
+    arrival = ["target_ordinal", "_ts", "page_order", "card_pos"]
+    listings = I.attach_region(I.extract_listings(cards, carry=tuple(arrival)), provinces)
+    new = I.append_new_listings(store, listings, arrival)
     added = _save(spark, new, out_dir, "new_listings")
     return store.select(*LISTING_COLUMNS).unionByName(added)
 
