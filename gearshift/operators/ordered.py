@@ -24,18 +24,25 @@ away before ordering).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearshift.session import checkpoint_base
 
 
 def sequence_within(df: DataFrame, keys: list[str], order: list[str], previous: tuple[str, ...] = (),
-                    partitions: int | None = None) -> DataFrame:
+                    keep: Callable[[], Column] | None = None, partitions: int | None = None) -> DataFrame:
     """``df`` plus ``position`` (0-based, in ``order`` within ``keys``),
     ``group_rows`` (rows of the key) and ``prev_<c>`` for each column ``c``
     in ``previous`` (null on a key's first row).
 
+    With ``keep`` (a function returning a boolean column, which may use the
+    ``prev_<c>`` columns), only the rows where it holds are returned, and
+    ``position`` and ``group_rows`` count those rows only: the same pieces
+    are numbered a second time, without a second range partitioning.
+
     ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
     """
     spark = df.sparkSession
@@ -67,7 +74,20 @@ def sequence_within(df: DataFrame, keys: list[str], order: list[str], previous:
     )
 
     out = numbered.join(pieces, piece_keys)
-    extra = {"position": (F.col("_offset") + F.col("_local")).cast("long")}
-    for c in previous:
-        extra[f"prev_{c}"] = F.when(F.col("_local") == 0, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}"))
-    return out.select(*df.columns, *[v.alias(k) for k, v in extra.items()], "group_rows")
+    prev = {f"prev_{c}": F.when(F.col("_local") == 0, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}"))
+            for c in previous}
+    if keep is None:
+        position = (F.col("_offset") + F.col("_local")).cast("long")
+        return out.select(*df.columns, position.alias("position"), *[v.alias(k) for k, v in prev.items()],
+                          "group_rows")
+
+    kept = out.select(*df.columns, "_piece", *[v.alias(k) for k, v in prev.items()]).filter(keep())
+    kept_pieces = kept.groupBy(*piece_keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *piece_keys,
+        F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*keys)).alias("group_rows"),
+    )
+    renumbered = kept.withColumn("_local", F.row_number().over(in_piece) - 1).join(kept_pieces, piece_keys)
+    position = (F.col("_offset") + F.col("_local")).cast("long")
+    return renumbered.select(*df.columns, position.alias("position"), *prev.keys(), "group_rows")

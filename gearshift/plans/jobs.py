@@ -188,7 +188,7 @@ def collect_archived_listings(spark: SparkSession, start_pages: DataFrame, captu
     """
     targets = I.bounded_broadcast(
         I.expand_targets(start_pages).select("target_ordinal", F.col("url").alias("source_page")))
-    plan = I.sample_captures(I.filter_captures(captures), max_captures).join(targets, "source_page")
+    plan = I.thin_captures(captures, max_captures).join(targets, "source_page")
     _save(spark, plan, out_dir, "capture_plan")
     fetched = pages.join(targets, "source_page")
     cards = I.split_cards(fetched, keep=("timestamp", "archive_page_url", "source_page", "target_ordinal")) \

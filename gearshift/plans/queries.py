@@ -521,7 +521,7 @@ def filter_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_captures(spark: SparkSession, folder: str) -> DataFrame:
     """At most six captures per target page, spread over time."""
-    return I.sample_captures(I.filter_captures(_table(spark, folder, "capture_index")))
+    return I.thin_captures(_table(spark, folder, "capture_index"))
 
 
 def split_cards(spark: SparkSession, folder: str) -> DataFrame:

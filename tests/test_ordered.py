@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gearshift.operators import ingest as I
 from gearshift.operators.ordered import sequence_within
+from tests.conftest import data_dir
 
 
 def brute(rows, key, order, prev):
@@ -57,3 +58,27 @@ def test_capture_runs_collapse_across_pieces(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert [(r.timestamp[:6], r.digest) for r in kept] == [("202101", "x"), ("202106", "y"), ("202109", "x")]
     assert [(r.position, r.digest) for r in sampled] == [(0, "x"), (2, "x")]
+
+
+def test_keep_renumbers_only_kept_rows(spark):
+    rnd = random.Random(3)
+    rows = [{"k": "hot", "t": i, "d": rnd.choice("ab")} for i in range(400)]
+    rows += [{"k": f"c{j}", "t": i, "d": rnd.choice("ab")} for j in range(3) for i in range(15)]
+    df = spark.createDataFrame(rows)
+    got = sequence_within(df, ["k"], ["t"], previous=("d",), partitions=12,
+                          keep=lambda: F.col("prev_d").isNull() | (F.col("prev_d") != F.col("d")))
+    pdf = pd.DataFrame(rows).sort_values(["k", "t"])
+    pdf = pdf[pdf.groupby("k")["d"].shift(1) != pdf["d"]].copy()
+    pdf["position"] = pdf.groupby("k").cumcount()
+    pdf["group_rows"] = pdf.groupby("k")["k"].transform("size")
+    want = {(r.k, r.t): (r.position, r.group_rows) for r in pdf.itertuples()}
+    assert {(r.k, r.t): (r.position, r.group_rows) for r in got.collect()} == want
+
+
+def test_one_pass_thinning_equals_filter_then_sample(spark):
+    captures = spark.read.parquet(data_dir() + "/capture_index.parquet")
+    for k in (1, 3, 6):
+        one = I.thin_captures(captures, k)
+        two = I.sample_captures(I.filter_captures(captures), k)
+        assert one.columns == two.columns
+        assert sorted(one.collect()) == sorted(two.collect())
