@@ -322,6 +322,7 @@ def price_counts(df: DataFrame, *keys) -> DataFrame:
 
 
 def _weighted_p99(counts: DataFrame) -> Column:
+    """Exact 99th percentile of price over a ``price_counts`` table, as a scalar subquery."""
     return counts.agg(F.percentile("price", 0.99, F.col("n")).alias("p99")).scalar()
 
 
