@@ -82,3 +82,16 @@ def test_one_pass_thinning_equals_filter_then_sample(spark):
         two = I.sample_captures(I.filter_captures(captures), k)
         assert one.columns == two.columns
         assert sorted(one.collect()) == sorted(two.collect())
+
+
+def test_expand_targets_offset_and_limit_count_positions_not_ordinals(spark):
+    # Made-up start list with gaps in its ordinals.
+    starts = spark.createDataFrame([(0, "https://a.example/x", "x"), (5, "https://a.example/y", "y"),
+                                    (9, "https://a.example/z", "z")], "start_ordinal long, url string, category string")
+    every = [(r.target_ordinal, r.url) for r in I.expand_targets(starts).orderBy("target_ordinal").collect()]
+    assert [o for o, _ in every] == [0, 1, 2, 15, 16, 17, 27, 28, 29]
+    assert every[4][1] == "https://a.example/y/pagina-2"
+    some = [r.target_ordinal for r in I.expand_targets(starts, offset=2, limit=4).orderBy("target_ordinal").collect()]
+    assert some == [2, 15, 16, 17]
+    tail = [r.target_ordinal for r in I.expand_targets(starts, offset=7).orderBy("target_ordinal").collect()]
+    assert tail == [28, 29]
