@@ -46,3 +46,13 @@ def test_cell_counts_survive_a_restart_and_count_late_rows(spark):
     for key, (n, total) in want.items():
         assert got[key][0] == n
         assert abs(got[key][1] - total / n) <= 1e-9 * abs(total / n)
+
+
+def test_clean_stream_adds_nothing_when_restarted_without_new_files(spark):
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "listing_rows.parquet")).select(*LISTING_COLUMNS)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    raw.coalesce(2).write.mode("append").parquet(landing)
+    once = ST.stream_clean_listings(ST.read_listing_stream(spark, landing), f"{work}/t", f"{work}/c").count()
+    again = ST.stream_clean_listings(ST.read_listing_stream(spark, landing), f"{work}/t", f"{work}/c").count()
+    assert once == again == C.clean_listings(raw).count()
