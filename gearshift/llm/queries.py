@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gearshift.llm import toxicity as tox
 from gearshift.llm.neardup import near_duplicates
+from gearshift.llm.phrases import contamination
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +31,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word runs."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=4)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold ten-word passages of benchmark items."""
+    return contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

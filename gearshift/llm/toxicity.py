@@ -263,7 +263,7 @@ def toxicity(text: Column, model: SpanModel) -> Column:
     return F.arrow_udf(run, RESULT).asNondeterministic()(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 2000) -> SpanModel:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 1200) -> SpanModel:
     """Fit on up to ``sample`` labelled documents of each class, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and toxic (0 or 1).  The class shares come from all
