@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gearshift.llm import toxicity as tox
+from gearshift.llm import secrets, toxicity as tox
 from gearshift.llm.neardup import near_duplicates
+from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
 
 
@@ -36,3 +37,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold ten-word passages of benchmark items."""
     return contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials, access keys, long hexadecimal strings and private keys in every document."""
+    found, _ = secrets.secrets_by_document(_table(spark, folder, "documents"))
+    kinds = F.transform("findings", lambda f: f["kind"])
+    count = [(F.size("findings") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+             for kind in ("assign", "access", "hex")]
+    base = F.filter("findings", lambda f: f["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", *count, F.sha2(secrets.listed(base), 256).alias("base_sha256"),
+                        secrets.listed(F.col("findings")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Length bucket and training batch of every document, in byte-level tokens."""
+    return pack(_table(spark, folder, "documents"), byte_tokens(F.col("text")))
