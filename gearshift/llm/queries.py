@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gearshift.llm import secrets, toxicity as tox
+from gearshift.llm import language, secrets, toxicity as tox
 from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
@@ -53,3 +53,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Length bucket and training batch of every document, in byte-level tokens."""
     return pack(_table(spark, folder, "documents"), byte_tokens(F.col("text")))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = _table(spark, folder, "documents")
+    net = language.train(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        language.language(F.col("text"), net).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from gearshift.llm.sampling import labelled_texts
 from gearshift.llm.text import (WORD_BYTES, bounded_slices, find_words, hash_prefixes, hash_shingles, hash_words,
                                 text_bytes)
 from gearshift.session import ship_package
@@ -267,20 +268,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 1200) -> SpanModel:
     """Fit on up to ``sample`` labelled documents of each class, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and toxic (0 or 1).  The class shares come from all
-    labels.  Only the chosen ids are sent to the executors and only their texts
-    to the driver.  Without toxic or without clean labels the model finds
+    labels.  Without toxic or without clean labels the model finds
     nothing toxic.
     """
     ship_package(docs.sparkSession)
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = None
-    for value in (0, 1):
-        part = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-             .select("text", "toxic").toArrow())
-    texts = table["text"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.array([], pa.string())
-    toxic = table["toxic"].to_numpy().astype(bool)
-    return fit_span_model(texts, toxic, counts.get(1, 0) / max(sum(counts.values()), 1))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label in (0, 1)")
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    texts, toxic = labelled_texts(docs, known, [0, 1], sample)
+    return fit_span_model(texts, toxic == 1, counts.get(1, 0) / max(sum(counts.values()), 1))
