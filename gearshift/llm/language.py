@@ -65,6 +65,44 @@ class ByteNetwork:
         score /= score.sum(axis=-1, keepdims=True)
         return score
 
+    def read(self, blocks: np.ndarray) -> np.ndarray:
+        """The same probabilities as (position, language, block), for prediction only.
+
+        Features are rows here and buffers are reused; gates are written with
+        exponentials, which NumPy computes faster than hyperbolic tangents.
+        """
+        h, (length, count) = self.recurrent.shape[1], blocks.shape
+        scale = np.repeat(np.array([-1, -1, -2], np.float32), h)
+        score = np.empty((length, len(self.languages), count), np.float32)
+        score[:] = self.output[-1][:, None]
+        x, u = np.empty((3 * h, count), np.float32), np.empty((3 * h, count), np.float32)
+        with np.errstate(over="ignore"):
+            for side, order in enumerate((range(length), range(length - 1, -1, -1))):
+                inputs = np.ascontiguousarray((self.inputs[side] * scale).T)
+                recurrent = np.ascontiguousarray((self.recurrent[side] * scale).T)
+                output = np.ascontiguousarray(self.output[side * h:(side + 1) * h].T)
+                state, gates, new = np.zeros((h, count), np.float32), u[:2 * h], u[2 * h:]
+                for t in order:
+                    np.take(inputs, blocks[t], axis=1, out=x, mode="clip")
+                    np.matmul(recurrent, state, out=u)
+                    gates += x[:2 * h]
+                    np.exp(gates, out=gates)
+                    gates += 1
+                    np.reciprocal(gates, out=gates)
+                    new *= gates[:h]
+                    new += x[2 * h:]
+                    np.exp(new, out=new)
+                    new += 1
+                    np.divide(2, new, out=new)
+                    new -= 1
+                    state -= new
+                    state *= gates[h:]
+                    state += new
+                    score[t] += output @ state
+        np.exp(np.minimum(score, 60, out=score), out=score)
+        score /= score.sum(axis=1, keepdims=True)
+        return score
+
 
 def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes as (position, block), the real positions of each block, and each document's first block."""
@@ -143,10 +181,11 @@ def _predict(column: pa.Array, net: ByteNetwork) -> pa.Array:
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         per_block = np.zeros((blocks.shape[1], len(net.languages)))
-        for a in range(0, blocks.shape[1], 4096):
-            part = slice(a, a + 4096)
-            chance = net.probabilities(net.states(blocks[:, part]))
-            per_block[part] = np.einsum("tbk,tb->bk", chance, real[:, part].astype(np.float32))
+        for a in range(0, blocks.shape[1], 2048):
+            part = slice(a, a + 2048)
+            chance = net.read(blocks[:, part])
+            chance *= real[:, None, part]
+            per_block[part] = chance.sum(axis=0).T
         total[filled] = np.add.reduceat(per_block, first[filled])
     best = total.argmax(axis=1)
     score = total.max(axis=1) / np.maximum(np.diff(offsets), 1)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gearshift.llm import language, secrets, toxicity as tox
+from gearshift.llm.covertree import near_vectors
 from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
+from gearshift.llm.urls import url_verdicts
+from gearshift.session import checkpoint_base
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +65,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                         language.language(F.col("text"), net).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page by its URL; pages of low quality are what to block."""
+    checkpoint_base(spark)
+    labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("blocked"))
+    return url_verdicts(_table(spark, folder, "pages"), labels)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return near_vectors(_table(spark, folder, "embeddings"))
