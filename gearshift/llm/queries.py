@@ -10,7 +10,8 @@ from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
 from gearshift.llm.urls import url_verdicts
-from gearshift.session import checkpoint_base
+from gearshift.llm.warc import read_archives, write_archives
+from gearshift.session import checkpoint_base, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +78,10 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records read back from them."""
+    archives = f"{work_dir(spark, 'archives')}/warc"
+    write_archives(_table(spark, folder, "pages"), archives)
+    return read_archives(spark.read.format("binaryFile").load(archives), with_payload=False).drop("url", "payload")

@@ -60,15 +60,17 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(endings, segments, keys))
 
 
-def mine_rules(urls: DataFrame, support: float = 0.0005, confidence: float = 0.5) -> DataFrame:
+def mine_rules(urls: DataFrame, support: float = 0.0005, confidence: float = 0.5, least: int = 10) -> DataFrame:
     """Token combinations that point to blocked URLs: ``tokens``, ``confidence`` and ``support``.
 
-    ``urls`` has url and blocked (boolean).  A combination is left out if one
-    of its parts is already a rule.
+    ``urls`` has url and blocked (boolean).  A rule must hold for at least the
+    share ``support`` of all labelled URLs and for ``least`` of them.  A
+    combination is left out if one of its parts is already a rule.
     """
     baskets = urls.where("url is not null and blocked is not null").select(F.when(
         F.col("blocked"), F.concat(url_tokens(F.col("url")), F.array(F.lit(BLOCKED)))).otherwise(
             url_tokens(F.col("url"))).alias("items"))
+    support = max(support, least / max(baskets.count(), least))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     found = (model.associationRules.where(F.col("consequent")[0] == BLOCKED)
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support").checkpoint())
