@@ -24,8 +24,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from gearshift.llm.components import written
 from gearshift.operators.ordered import sequence_within
-from gearshift.session import checkpoint_base, ship_package
+from gearshift.session import ship_package
 
 PART = 200
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
@@ -39,11 +40,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
 
     ``messages`` has tree, node (unique in its tree) and parent.
     """
-    checkpoint_base(messages.sparkSession)
     nodes = messages.select("tree", "node", "parent")
     known = nodes.select("tree", F.col("node").alias("parent"))
-    jump = (nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("to"))
-            .checkpoint())
+    jump = written(nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("to")))
     answered = jump.select("tree", F.col("to").alias("node")).distinct()
     paths = nodes.join(answered, ["tree", "node"], "left_anti").select(
         "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
@@ -52,9 +51,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     while reach <= longest and not jump.isEmpty():
         further = paths.join(jump, ["tree", "node"]).select(
             "tree", "leaf", F.col("to").alias("node"), (F.col("up") + reach).alias("up"))
-        paths = paths.unionByName(further).checkpoint()
+        paths = written(paths.unionByName(further))
         onward = jump.select("tree", F.col("node").alias("to"), F.col("to").alias("beyond"))
-        jump = jump.join(onward, ["tree", "to"]).select("tree", "node", F.col("beyond").alias("to")).checkpoint()
+        jump = written(jump.join(onward, ["tree", "to"]).select("tree", "node", F.col("beyond").alias("to")))
         reach *= 2
     rooted = paths.join(roots, ["tree", "node"]).select("tree", "leaf")
     return paths.join(rooted, ["tree", "leaf"], "left_semi")

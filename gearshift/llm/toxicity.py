@@ -113,12 +113,17 @@ def _document_features(marginal: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(total)), np.log1p(total), most], axis=1)
 
 
-def _indicators(keys: np.ndarray, doc: np.ndarray, toxic: np.ndarray, least: int, cover: int) -> np.ndarray:
-    """Greedy choice of keys that toxic documents hold and clean ones lack."""
+def _indicators(keys: np.ndarray, doc: np.ndarray, toxic: np.ndarray, cover: int) -> np.ndarray:
+    """Greedy choice of keys that toxic documents hold and clean ones lack.
+
+    A key must be in so many toxic documents that chance would hardly (one in
+    a hundred) put any of all keys into as many and into no clean one.
+    """
     names, key = np.unique(keys, return_inverse=True)
     pairs = np.unique(key * len(toxic) + doc)
     key, doc = pairs // len(toxic), pairs % len(toxic)
-    scale = toxic.sum() / max((~toxic).sum(), 1)
+    scale, share = toxic.sum() / max((~toxic).sum(), 1), min(toxic.mean(), 0.9)
+    least = max(3, int(np.ceil(np.log(100 * len(names)) / -np.log(share)))) if share else 1
     in_clean = np.bincount(key[~toxic[doc]], minlength=len(names)) * scale
     in_toxic = np.bincount(key[toxic[doc]], minlength=len(names))
     fit = (in_toxic >= least) & (in_clean <= 0.05 * in_toxic)
@@ -155,12 +160,11 @@ def fit_span_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps
         _, one = np.unique(np.minimum.reduceat(runs, run_first[filled]), return_index=True)
         single[filled[one]] = True
     kept = single[doc]
-    least = max(3, int(0.005 * (toxic & single).sum()))
     known = np.zeros(0, np.uint64)
     if kept.any():
         number = np.cumsum(single) - 1
         known = _indicators(np.concatenate([k[kept] for k in kinds]), np.tile(number[doc[kept]], len(kinds)),
-                            toxic[single], least, cover=6)
+                            toxic[single], cover=6)
     _, one = np.unique(known & np.uint64(SLOTS - 1), return_index=True)
     known = known[np.sort(one)]
     model = SpanModel(known, np.zeros(len(known) + 1, np.float32), np.array([-3.0, 0, 0, 0]), np.zeros(3))
