@@ -56,14 +56,16 @@ def valid_listings(typed: DataFrame, rules: CleaningRules = CleaningRules()) ->
 
     Null km, engine size or snapshot date are kept; nothing is deduplicated.
     """
-    # Comparisons are false on null, so they also drop missing years and
-    # prices; each parsed value is named once, since Catalyst inlines the
-    # parsers into this filter.
-    return typed.filter(
-        F.col("listing_date").isNotNull()
+    # Comparisons are false on null, so they also drop missing years and prices.
+    # Catalyst doesn't push a filter below a projection with a non-deterministic
+    # column; without one it would copy the parsers into the filter and parse
+    # every value twice or more.
+    return typed.withColumn("_parsed", F.spark_partition_id()).filter(
+        (F.col("_parsed") >= 0)
+        & F.col("listing_date").isNotNull()
         & (F.col("price") > 0)
         & F.col("year").between(rules.min_year, rules.current_year)
-    )
+    ).drop("_parsed")
 
 
 def listing_features(valid: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

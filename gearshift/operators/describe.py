@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gearshift.config import Grid, Thresholds
 from gearshift.functions.stats import exact_median, price_stat_aggs, share, unpack_quartiles
 from gearshift.operators.clean import SEASON_ORDER
-from gearshift.operators.segments import band_ordinal, grid_cells, segment_definitions
+from gearshift.operators.segments import band_ordinal, grid_cells, is_core, segment_definitions
 
 GROUP_STAT_COLUMNS = ("group_type", "period_label", "listings_count", "median_price", "avg_price",
                       "q25_price", "q75_price", "avg_km", "avg_age")
@@ -305,11 +305,6 @@ def keep_eligible(series: DataFrame, min_months: int = 20, key: str = "cluster_i
 
 # ---------------------------------------------------------------- distributions
 
-def p99_of(clean: DataFrame) -> Column:
-    """Exact 99th percentile of price over ``clean``, as a scalar subquery."""
-    return clean.agg(F.percentile("price", 0.99).alias("p99")).scalar()
-
-
 def price_counts(df: DataFrame, *keys) -> DataFrame:
     """Rows per ``keys`` and distinct price (column ``n``).
 
@@ -321,21 +316,21 @@ def price_counts(df: DataFrame, *keys) -> DataFrame:
     return df.filter(F.col("price").isNotNull()).groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _weighted_p99(counts: DataFrame) -> Column:
-    """Exact 99th percentile of price over a ``price_counts`` table, as a scalar subquery."""
-    return counts.agg(F.percentile("price", 0.99, F.col("n")).alias("p99")).scalar()
+def _with_p99(counts: DataFrame) -> DataFrame:
+    """A ``price_counts`` table with its exact 99th price percentile as ``p99`` on every row."""
+    # One row: safe to broadcast.
+    return counts.crossJoin(F.broadcast(counts.agg(F.percentile("price", 0.99, F.col("n")).alias("p99"))))
 
 
 def price_profile(clean: DataFrame) -> DataFrame:
     """Overall median, mean, 99th percentile and the count strictly above it,
     all from the table of price counts (one scan of the listings)."""
-    counts = price_counts(clean)
-    p99 = _weighted_p99(counts)
-    return counts.agg(
+    return _with_p99(price_counts(clean)).agg(
         F.percentile("price", 0.5, F.col("n")).alias("median_price"),
         (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"),
-        F.percentile("price", 0.99, F.col("n")).alias("p99_price"),
-        F.coalesce(F.sum(F.when(F.col("price") > p99, F.col("n"))), F.lit(0)).cast("long").alias("above_p99_count"),
+        F.max("p99").alias("p99_price"),
+        F.coalesce(F.sum(F.when(F.col("price") > F.col("p99"), F.col("n"))), F.lit(0)).cast("long")
+        .alias("above_p99_count"),
     )
 
 
@@ -343,12 +338,11 @@ def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
     """Per type, a ``bins``-bin histogram of prices up to the market's p99, over
     the type's own trimmed range; empty bins included.
 
-    The p99, the type bounds and the bin counts all come from one table of
-    price counts per type, so the listings are scanned once.
+    The p99, the type bounds and the bin counts all come from price counts per
+    type, never from the listings themselves.
     """
-    counts = price_counts(classified, "motorcycle_type")
-    p99 = _weighted_p99(counts)
-    kept = F.col("price") <= p99
+    counts = _with_p99(price_counts(classified, "motorcycle_type"))
+    kept = F.col("price") <= F.col("p99")
     bounds = (
         counts.groupBy("motorcycle_type")
         .agg(F.sum("n").alias("type_count"),
@@ -361,13 +355,14 @@ def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
         })
     )
     # One row per motorcycle type: a handful of rows, safe to broadcast.
+    # Prices above the p99 are left out of the sums, not filtered: a filter would
+    # be pushed below the price counts, which could then no longer be shared.
     binned = (
-        counts.filter(kept)
-        .join(F.broadcast(bounds), "motorcycle_type")
+        counts.join(F.broadcast(bounds), "motorcycle_type")
         .withColumn("bin", F.least(
             F.floor((F.col("price") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int"),
             F.lit(bins - 1)))
-        .groupBy("motorcycle_type", "bin").agg(F.sum("n").alias("count"))
+        .groupBy("motorcycle_type", "bin").agg(F.sum(F.when(kept, F.col("n"))).alias("count"))
     )
     grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     width = (F.col("hi") - F.col("lo")) / bins
@@ -382,18 +377,28 @@ def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
     )
 
 
-def price_age_trend(clean: DataFrame, core: DataFrame) -> DataFrame:
-    """Least-squares line of price on age for core rows up to the market's p99."""
-    p99 = p99_of(clean)
-    rows = core.filter(F.col("price") <= p99)
-    ok = (F.count(F.lit(1)) >= 2) & (F.var_pop("age") > 0)
-    return rows.agg(
-        F.when(ok, F.regr_slope("price", "age")).alias("slope"),
-        F.when(ok, F.regr_intercept("price", "age")).alias("intercept"),
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.min("age").alias("min_age"),
-        F.max("age").alias("max_age"),
-    )
+def price_age_trend(clean: DataFrame) -> DataFrame:
+    """Least-squares line of price on age for core rows up to the market's p99.
+
+    The p99 and the sums of the fit both come from one table of counts per
+    price, age and core flag.  Ages and prices are centred on their means
+    before they are multiplied, which keeps the sums exact enough.
+    """
+    core = F.coalesce(is_core(), F.lit(False)).alias("core")
+    counts = _with_p99(price_counts(clean.select("price", "age", core), "core", "age"))
+    used = F.col("core") & (F.col("price") <= F.col("p99"))
+    weight = F.when(used, F.col("n"))
+    means = counts.agg((F.sum(F.col("age") * weight) / F.sum(weight)).alias("mean_age"),
+                       (F.sum(F.col("price") * weight) / F.sum(weight)).alias("mean_price"))
+    x, y = F.col("age") - F.col("mean_age"), F.col("price") - F.col("mean_price")
+    # One row of means: safe to broadcast.
+    sums = counts.crossJoin(F.broadcast(means)).agg(
+        F.sum(x * x * weight).alias("xx"), F.sum(x * y * weight).alias("xy"), F.sum(weight).alias("n"),
+        F.min(F.when(used, F.col("age"))).alias("min_age"), F.max(F.when(used, F.col("age"))).alias("max_age"),
+        F.max("mean_age").alias("mean_age"), F.max("mean_price").alias("mean_price"))
+    slope = F.when((F.col("n") >= 2) & (F.col("xx") > 0), F.col("xy") / F.col("xx"))
+    return sums.select(slope.alias("slope"), (F.col("mean_price") - slope * F.col("mean_age")).alias("intercept"),
+                       F.coalesce("n", F.lit(0)).cast("long").alias("n"), "min_age", "max_age")
 
 
 def band_box_stats(clustered: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -411,20 +416,16 @@ def band_box_stats(clustered: DataFrame, grid: Grid = Grid()) -> DataFrame:
     )
     rows = clustered.select("price", F.explode(dims).alias("d")).select("d.*", "price")
     counts = price_counts(rows, "dimension", "band", "b_ord")
-    quart = (
-        counts.groupBy("dimension", "band", "b_ord")
-        .agg(F.sum("n").alias("count"), F.percentile("price", [0.25, 0.5, 0.75], F.col("n")).alias("_q"))
-        .select("dimension", "band", "b_ord", "count", F.col("_q")[0].alias("q1"),
-                F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    )
-    # At most nine bands: a fixed dimension, broadcast to the price counts.
+    # Windows over the price counts: one row per band and distinct price.
+    band = Window.partitionBy("dimension", "band", "b_ord")
+    quart = counts.select(
+        "*", F.sum("n").over(band).alias("count"),
+        F.percentile("price", [0.25, 0.5, 0.75], F.col("n")).over(band).alias("_q")).select(
+            "*", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    whiskers = (
-        counts.join(F.broadcast(quart), ["dimension", "band", "b_ord"])
-        .groupBy("dimension", "band", "b_ord", "count", "q1", "median", "q3")
-        .agg(F.min(F.when(F.col("price") >= F.col("q1") - 1.5 * iqr, F.col("price"))).alias("_lo"),
-             F.max(F.when(F.col("price") <= F.col("q3") + 1.5 * iqr, F.col("price"))).alias("_hi"))
-    )
+    whiskers = quart.groupBy("dimension", "band", "b_ord", "count", "q1", "median", "q3").agg(
+        F.min(F.when(F.col("price") >= F.col("q1") - 1.5 * iqr, F.col("price"))).alias("_lo"),
+        F.max(F.when(F.col("price") <= F.col("q3") + 1.5 * iqr, F.col("price"))).alias("_hi"))
     return (
         whiskers.orderBy("dimension", "b_ord")
         .select("dimension", "band", F.col("count").cast("long").alias("count"), "q1", "median", "q3",

@@ -309,13 +309,13 @@ class SmallMlp:
                 idx = order[start:start + batch]
                 acts = self._forward(Xs[idx], params)
                 grad = (acts[-1][:, 0] - y[idx])[:, None] / len(idx)
+                t += 1
                 for i in range(len(params) - 1, -1, -1):
                     W, b = params[i]
                     gW = acts[i].T @ grad + self.l2 * W / len(idx)
                     gb = grad.sum(axis=0)
                     if i > 0:
                         grad = (grad @ W.T) * (acts[i] > 0)
-                    t += 1
                     for j, g in enumerate((gW, gb)):
                         m[i][j] = b1 * m[i][j] + (1 - b1) * g
                         v[i][j] = b2 * v[i][j] + (1 - b2) * g * g

@@ -1,15 +1,16 @@
 """Named queries: each takes a session and the folder holding the tables.
 
-Every query reads the listing tables of ``folder`` (``<name>.parquet``) and
-returns a DataFrame; nothing runs until an action.  They are thin
-compositions of the operators, so each documents which chain it runs.
+Every query reads the listing tables of ``folder`` (``<name>.parquet``, a file
+or a folder of part files) and returns a DataFrame.  Most run nothing until an
+action; forecasting queries checkpoint their small series first, and streaming
+and multi-output jobs run while the query is built.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearshift.config import Thresholds
@@ -23,8 +24,8 @@ from gearshift.operators import recommend as R
 from gearshift.operators import segments as S
 from gearshift.operators import series as SR
 from gearshift.plans import jobs as J
-from gearshift.session import work_dir
-from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, spread, table_path
+from gearshift.session import checkpoint_base, work_dir
+from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, table_path
 from gearshift.streaming import listings as ST
 
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,8 +196,7 @@ def price_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_age_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares price-on-age line for trimmed core listings."""
-    cl = clean(spark, folder)
-    return D.price_age_trend(cl, S.core_market(cl))
+    return D.price_age_trend(clean(spark, folder))
 
 
 def band_box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,6 +229,7 @@ def market_supervised(spark: SparkSession, folder: str) -> DataFrame:
 def market_split(spark: SparkSession, folder: str) -> DataFrame:
     """The split supervised market frame, checkpointed: every model branch
     reads the small frame instead of rescanning the listings."""
+    checkpoint_base(spark)
     return SR.chronological_split(market_supervised(spark, folder), test_size=TH.test_size,
                                   min_rows=TH.min_split_rows).checkpoint()
 
@@ -246,10 +247,9 @@ def cell_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Every month of the evaluated cells (eligible, with enough supervised
     rows), with lag features and the ``is_supervised`` mark.  Built with
     windows over the aggregated series only: the listings are scanned once."""
-    series = D.keep_eligible(cell_series(spark, folder), TH.min_months)
-    frame = SR.lag_features(series, lags=TH.cluster_lags, keys=CELL, keep_all=True)
+    checkpoint_base(spark)
     # Checkpointed: the series is small and feeds several model branches.
-    return SR.supervised_with_min_rows(frame, CELL, TH.min_supervised_rows).checkpoint()
+    return J.cell_frame(clustered(spark, folder)).checkpoint()
 
 
 def cell_supervised(frame: DataFrame) -> DataFrame:
@@ -334,6 +334,17 @@ def keyed_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
     return FC.holt_winters_backtest(keyed_split(spark, folder), BRAND_REGION, season_length=TH.season_length)
 
 
+def keyed_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest backtest of every brand x region series with at least 20 months,
+    one forest per series, spread over the cluster."""
+    months = F.count(F.lit(1)).over(Window.partitionBy(*BRAND_REGION))
+    series = keyed_market_series(spark, folder).withColumn("months", months).filter(F.col("months") >= TH.min_months)
+    frame = SR.lag_features(series.drop("months"), lags=TH.market_lags, keys=BRAND_REGION)
+    split = SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_supervised_rows)
+    return FC.random_forest_backtest(split, market_features(split), BRAND_REGION).select(
+        *BRAND_REGION, "period", "step", "actual", "predicted")
+
+
 def forecast_backtest_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal-naive and exponential-smoothing backtest metrics of every
     brand x region monthly series with enough history: the market backtest
@@ -414,6 +425,12 @@ def compare_baseline_errors(spark: SparkSession, folder: str) -> DataFrame:
     return E.compare_models(preds, models=("seasonal_naive", "exponential_smoothing"))
 
 
+def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign tests between all pairs of the market's naive, Holt-Winters, forest and network forecasts."""
+    models = ("seasonal_naive", "holt_winters", "random_forest", "mlp")
+    return E.compare_models(market_backtests(spark, folder), models=models)
+
+
 def cell_metrics(frame: DataFrame) -> DataFrame:
     return E.forecast_metrics(cell_backtests(frame), CELL)
 
@@ -514,6 +531,11 @@ def expand_targets(spark: SparkSession, folder: str) -> DataFrame:
     return I.expand_targets(_table(spark, folder, "start_pages"))
 
 
+def parse_index_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures listed in the stored answers of the capture index."""
+    return I.parse_index_responses(_table(spark, folder, "index_responses"))
+
+
 def filter_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Usable archived captures with unchanged re-captures collapsed."""
     return I.filter_captures(_table(spark, folder, "capture_index"))
@@ -531,14 +553,14 @@ def split_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Collected listings parsed from every stored result page."""
-    pages = spread(_table(spark, folder, "archive_pages"))
+    pages = _table(spark, folder, "archive_pages")
     cards = I.split_cards(pages, keep=("timestamp", "archive_page_url", "source_page"))
     return I.extract_listings(cards).select(*LISTING_COLUMNS)
 
 
 def stamp_live_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listings of live pages stamped with their fetch day and the live label."""
-    return I.stamp_live_listings(spread(_table(spark, folder, "live_pages"))).select(*LISTING_COLUMNS)
+    return I.stamp_live_listings(_table(spark, folder, "live_pages")).select(*LISTING_COLUMNS)
 
 
 def attach_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -571,7 +593,7 @@ def approx_monthly_adverts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _listing_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.read_listing_stream(spark, folder, file_glob="listing_rows.parquet")
+    return ST.read_listing_stream(spark, table_path(folder, "listing_rows"))
 
 
 def stream_clean_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -654,7 +676,7 @@ def collect_archived_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Archived pages of sampled captures parsed and merged into the store."""
     return J.collect_archived_listings(
         spark, _table(spark, folder, "start_pages"), _table(spark, folder, "capture_index"),
-        spread(_table(spark, folder, "archive_pages")), _table(spark, folder, "stored_listings"),
+        _table(spark, folder, "archive_pages"), _table(spark, folder, "stored_listings"),
         _table(spark, folder, "provinces"), work_dir(spark, "collect-archived"))
 
 

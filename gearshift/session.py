@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "gearshift") -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
@@ -20,17 +20,18 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8,
     would run interpreted.  Above the limit Spark compiles operators one by
     one instead, which is several times faster here.
 
-    On a cluster leave ``master`` unset so the launcher decides, and raise
-    ``shuffle_partitions`` to a few times the executor core count.
+    On a cluster leave ``master`` unset so the launcher decides.  Without
+    ``shuffle_partitions`` Spark's own setting holds.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -28,15 +28,17 @@ from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 ARRIVAL = ["_file", "_row"]
 
 
-def read_listing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw listings as a stream of the Parquet files landing in ``folder``."""
+def read_listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw listings as a stream of the Parquet files landing in the folder ``path``; one file is read as it is.
+
+    The path is given as a pattern, because Spark takes a plain one as the
+    root of partition folders, which a single file can't be.
+    """
     reader = spark.readStream.schema(LISTING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def _run(writer, available_now: bool = True):
@@ -68,7 +70,10 @@ def read_store(spark: SparkSession, base: DataFrame, delta_path: str, before_bat
 
 def merge_batch(spark: SparkSession, base: DataFrame, delta_path: str, batch: DataFrame, batch_id: int) -> None:
     """Write the batch's unseen keys as delta ``batch_id`` (idempotent)."""
-    store = read_store(spark, base, delta_path, before_batch=batch_id)
+    dates = batch.agg(F.min("snapshot_date").alias("low"), F.max("snapshot_date").alias("high")).first()
+    # Only rows of the batch's own dates can hold its keys; the range reaches the scan of the store.
+    store = read_store(spark, base, delta_path, before_batch=batch_id).filter(
+        F.col("snapshot_date").isNull() | F.col("snapshot_date").between(F.lit(dates["low"]), F.lit(dates["high"])))
     new = I.append_new_listings(store, batch, ARRIVAL)
     new.write.mode("overwrite").parquet(f"{delta_path}/batch_id={batch_id}")
 

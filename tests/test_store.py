@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearshift.operators import ingest as I
@@ -76,4 +75,3 @@ def test_stream_merge_survives_a_failed_batch_and_restart(spark, tmp_path):
     assert store.groupBy("snapshot_date", "url").count().filter("count > 1").count() == 0
     again = ST.stream_merge_listings(ST.read_listing_stream(spark, src, file_glob="b*.parquet"), base, delta, ck)
     assert again.count() == store.count()
-    assert F is not None

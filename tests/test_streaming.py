@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gearshift.operators import clean as C
 from gearshift.operators import segments as S
+from gearshift.plans import queries as Q
 from gearshift.sources.tables import LISTING_COLUMNS
 from gearshift.streaming import listings as ST
 from tests.conftest import data_dir
@@ -56,3 +58,29 @@ def test_clean_stream_adds_nothing_when_restarted_without_new_files(spark):
     once = ST.stream_clean_listings(ST.read_listing_stream(spark, landing), f"{work}/t", f"{work}/c").count()
     again = ST.stream_clean_listings(ST.read_listing_stream(spark, landing), f"{work}/t", f"{work}/c").count()
     assert once == again == C.clean_listings(raw).count()
+
+
+@pytest.fixture(scope="module", params=[1, 3])
+def stored_tables(spark, request):
+    """The listing tables as folders of one or three part files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("listing_rows", "stored_listings"):
+        rows = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        rows.repartition(request.param).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_streams_read_tables_of_part_files(spark, stored_tables):
+    assert Q.stream_clean_listings(spark, stored_tables).count() == Q.clean_listings(spark, stored_tables).count()
+    keys = ["snapshot_date", "url"]
+    store = Q.append_new_listings(spark, stored_tables).select(*keys)
+    for query in (Q.stream_collect_listings, Q.resume_collection):
+        merged = query(spark, stored_tables).select(*keys)
+        assert merged.exceptAll(store).isEmpty() and store.exceptAll(merged).isEmpty()
+    months = Q.cluster_series(spark, stored_tables).count()
+    assert Q.stream_cell_month_counts(spark, stored_tables).count() == months
+
+
+def test_streams_read_a_single_file(spark):
+    folder = data_dir("sf0.001")
+    assert Q.stream_clean_listings(spark, folder).count() == Q.clean_listings(spark, folder).count()
