@@ -28,13 +28,16 @@ from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 ARRIVAL = ["_file", "_row"]
 
 
-def read_listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_listing_stream(spark: SparkSession, path: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw listings as a stream of the Parquet files landing in the folder ``path``; one file is read as it is.
 
     The path is given as a pattern, because Spark takes a plain one as the
     root of partition folders, which a single file can't be.
     """
     reader = spark.readStream.schema(LISTING_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     parent, _, name = path.rstrip("/").rpartition("/")
