@@ -13,7 +13,7 @@ from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
 from gearshift.llm.queries import held_out
-from gearshift.llm.secrets import masked, secrets_by_document
+from gearshift.llm.secrets import blob_id, masked, secrets_by_document
 from gearshift.llm.toxicity import toxicity, train
 from gearshift.session import work_dir
 
@@ -41,11 +41,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts masked and n_chars counted anew."""
-    found, _ = secrets_by_document(docs)
-    hits = found.where(F.size("findings") > 0).select("doc_id", "findings").distinct()
-    clean = docs.join(hits, "doc_id", "left").withColumn(
-        "text", masked(F.col("text"), F.coalesce("findings", F.array())))
-    length = F.when(F.size("findings") > 0, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
+    _, ledger = secrets_by_document(docs)
+    hits = ledger.where(F.size("findings") > 0).select(
+        F.col("blob").alias("blob_of_text"), F.col("findings").alias("secrets_of_text"))
+    found = docs.withColumn("blob_of_text", blob_id(F.col("text"))).join(hits, "blob_of_text", "left")
+    clean = found.withColumn("text", F.when(
+        F.col("secrets_of_text").isNotNull(), masked(F.col("text"), F.col("secrets_of_text"))).otherwise(F.col("text")))
+    length = F.when(F.col("secrets_of_text").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", length).select(*docs.columns)
 
 

@@ -155,7 +155,7 @@ def linear_messages(turns: DataFrame) -> DataFrame:
     """Messages of conversations given as numbered turns (conv_id, turn, role, text): each answers the one before.
 
     Turns without a number come last; turns of one number are ordered by role
-    and text.
+    and text.  Turns without conv_id belong to no conversation and are left out.
     """
     rows = turns.select(F.col("conv_id").alias("tree"), F.col("turn").isNull().alias("late"), "turn", "role", "text")
     placed = sequence_within(rows, ["tree"], ["late", "turn", "role", "text"])

@@ -64,16 +64,20 @@ def blob_id(text: Column) -> Column:
 def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, version: str = VERSION) -> DataFrame:
     """Ledger rows (blob, rule_version, findings) of contents not yet scanned under this rule version.
 
-    ``versions`` has a row number or other unique ``row`` and ``text``.  The
-    scan reads one row of each content; only ids and digests take part in
-    choosing it.
+    ``versions`` has ``row``, an id or row number, and ``text``.  The scan
+    reads one row of each content; only ids and digests take part in choosing
+    it.  Rows may share an id or have none: of those with the same content too,
+    each is scanned, and the ledger still gets one row.
     """
     ship_package(versions.sparkSession)
-    blobs = versions.select(blob_id(F.col("text")).alias("blob"), "row").groupBy("blob").agg(F.min("row").alias("row"))
+    named = versions.select("row", "text", blob_id(F.col("text")).alias("blob"))
+    blobs = named.groupBy("blob").agg(F.min("row").alias("row"))
     if ledger is not None:
         blobs = blobs.join(ledger.where(F.col("rule_version") == version).select("blob"), "blob", "left_anti")
-    return versions.join(blobs, "row").select(
-        "blob", F.lit(version).alias("rule_version"), _scan(F.col("text")).alias("findings"))
+    chosen = blobs.select(F.col("blob").alias("new_blob"), F.col("row").alias("new_row"))
+    scanned = named.join(chosen, (F.col("blob") == F.col("new_blob")) & F.col("row").eqNullSafe(F.col("new_row")))
+    return scanned.select("blob", F.lit(version).alias("rule_version"), _scan(F.col("text")).alias("findings")
+                          ).dropDuplicates(["blob"])
 
 
 def findings_by_path(docs: DataFrame, ledger: DataFrame, key: str = "doc_id", version: str = VERSION) -> DataFrame:

@@ -173,7 +173,8 @@ def fit_span_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps
     target = (np.max(found, axis=0) >= 0) & toxic[doc] if len(doc) else np.zeros(0, bool)
     weights, chain = _fit_chain(found, target, first, len(known), steps)
     marginal = _marginals(sum(weights[f] for f in found), first, chain)
-    share = np.where(toxic, toxic_share / max(toxic.mean(), 1e-9), (1 - toxic_share) / max(1 - toxic.mean(), 1e-9))
+    mean = toxic.mean() if len(toxic) else 0.0
+    share = np.where(toxic, toxic_share / max(mean, 1e-9), (1 - toxic_share) / max(1 - mean, 1e-9))
     return SpanModel(known, weights, chain, _logistic(_document_features(marginal, first), toxic, share))
 
 

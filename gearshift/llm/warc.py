@@ -8,7 +8,8 @@ file system itself.
 
 Pages with equal payloads are stored once: the one with the largest page_id is
 a response, the others are revisits that refer to it.  A null payload is
-empty, a null URL is replaced by the record's id.  Reading checks the version
+empty, a null URL is replaced by the record's id.  Rows that repeat a page_id
+are records of their own; one without page_id is always a response.  Reading checks the version
 line, the lengths and, for responses, the payload digest, and fails on any
 that is wrong.
 """
@@ -64,12 +65,10 @@ def train_dictionary(records: list[bytes], size: int = 65_536) -> bytes:
 
 
 def _originals(pages: DataFrame, least: int) -> DataFrame:
-    """page_id and refers_to of every page whose payload of at least ``least`` bytes a later page repeats."""
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    keys = pages.select("page_id", F.sha1(payload).alias("key"), F.octet_length(payload).alias("size")).where(
-        F.col("size") >= least)
+    """page_id, key and refers_to of every page whose payload of at least ``least`` bytes a later page repeats."""
+    keys = pages.select("page_id", "key").where(F.coalesce(F.octet_length("html"), F.lit(0)) >= least)
     last = keys.groupBy("key").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return keys.join(last, "key").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return keys.join(last, "key").where("page_id <> refers_to").select("page_id", "key", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int = 300,
@@ -80,7 +79,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int =
     page_id.  ``date`` is the capture time of all records.
     """
     ship_package(pages.sparkSession)
-    rows = pages.select("page_id", "url", "html")
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("key"))
     some = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
     known = train_dictionary([record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in some])
 
@@ -95,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int =
                 frames.append(writer.compress(record(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), date)))
             yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
 
-    (rows.join(_originals(pages, least), "page_id", "left").mapInArrow(run, "frame binary")
+    (rows.join(_originals(rows, least), ["page_id", "key"], "left").mapInArrow(run, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 0)
      .text(folder))
 
@@ -135,8 +135,8 @@ def parse(data: bytes) -> dict:
     key, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and (len(payload) != length or digest(payload) != key):
         raise ValueError(f"bad record {fields['WARC-Record-ID']}: the payload doesn't match its length or digest")
-    number = {name: int(fields[name][len(RECORD) + 1:-1]) for name in ("WARC-Record-ID", "WARC-Refers-To")
-              if name in fields}
+    names = {name: fields[name][len(RECORD) + 1:-1] for name in ("WARC-Record-ID", "WARC-Refers-To") if name in fields}
+    number = {name: None if value == "None" else int(value) for name, value in names.items()}
     return {"page_id": number["WARC-Record-ID"], "url": fields["WARC-Target-URI"], "payload_bytes": length,
             "payload_digest": key, "record_type": kind, "refers_to": number.get("WARC-Refers-To"), "payload": payload}
 

@@ -130,6 +130,13 @@ def test_secrets_are_scanned_once_and_masked(spark):
     assert ledger.count() == 7
     again, new = secrets.secrets_by_document(docs.union(documents(spark, texts + ["fresh"]).where("doc_id = 8")), ledger)
     assert new.count() == 1 and again.count() == 9
+    # Rows may repeat an id with the same text or another one, or lack an id.
+    repeats = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (1, "a" * 24), (None, texts[7]), (None, texts[7])],
+                                    "doc_id long, text string")
+    several, once = secrets.secrets_by_document(repeats)
+    assert sorted(r.s for r in several.select(secrets.listed(F.col("findings")).alias("s")).collect()) == sorted(
+        [spans[0], spans[0], "hex:0:24", spans[7], spans[7]])
+    assert once.count() == 3
     both = docs.join(found, "doc_id").select("doc_id", secrets.masked(F.col("text"), F.col("findings")).alias("t"))
     masked = {r.doc_id: r.t for r in both.collect()}
     assert masked[0] == "é [secret]' [secret]" and masked[2] == "password: short" and masked[3] is None

@@ -70,6 +70,16 @@ def test_archives_come_back_whole(spark):
     assert found[0].url == "http://a.example/%20x%0D%0A"
 
 
+def test_archived_pages_may_share_or_lack_an_id(spark):
+    pages = spark.createDataFrame([(5, "u", "same"), (5, "u", "other"), (9, "u", "same"), (9, "u", "same"), (None, "u", "same")],
+                                  "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
+    warc.write_archives(pages, folder)
+    found = warc.read_archives(spark.read.format("binaryFile").load(folder)).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, bytes(r.payload or b"")) for r in found) == [
+        (0, 0, b"same"), (5, 0, b"other"), (5, 9, b""), (9, 0, b"same"), (9, 0, b"same")]
+
+
 def test_damaged_records_are_refused():
     good = warc.record(1, "u", b"abc", None, "2000-01-01T00:00:00Z")
     assert warc.parse(good)["payload"] == b"abc"
