@@ -164,7 +164,7 @@ def fit_span_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps
     if kept.any():
         number = np.cumsum(single) - 1
         known = _indicators(np.concatenate([k[kept] for k in kinds]), np.tile(number[doc[kept]], len(kinds)),
-                            toxic[single], cover=6)
+                            toxic[single], cover=12)
     _, one = np.unique(known & np.uint64(SLOTS - 1), return_index=True)
     known = known[np.sort(one)]
     model = SpanModel(known, np.zeros(len(known) + 1, np.float32), np.array([-3.0, 0, 0, 0]), np.zeros(3))
