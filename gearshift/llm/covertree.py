@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gearshift.llm.components import connected_components
+from gearshift.llm.sampling import hashed_rows
 from gearshift.session import checkpoint_base, ship_package
 
 LEAF, CHILDREN = 256, 32
@@ -157,7 +158,7 @@ def _cell_links(single: DataFrame, cosine: float) -> DataFrame:
     if total == 0:
         return spark.createDataFrame([], LINKS)
     # The top level grows with the table up to a fixed size, which is what every task receives.
-    top = single.orderBy(F.xxhash64("id")).limit(min(CENTRES, -(-total // HOME))).select("vector").toArrow()
+    top = hashed_rows(single, "id", min(CENTRES, -(-total // HOME))).select("vector").toArrow()
     centres = _unit(top["vector"])
     bound = float(np.sqrt(2 - 2 * cosine))
 

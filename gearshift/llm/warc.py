@@ -26,6 +26,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from gearshift.llm.sampling import hashed_rows
 from gearshift.session import ship_package
 
 #: Magic numbers of the dictionary frame and of the empty frame between records.
@@ -81,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int =
     ship_package(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("key"))
-    some = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    some = hashed_rows(rows, "page_id", sample).orderBy("page_id").collect()
     known = train_dictionary([record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in some])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

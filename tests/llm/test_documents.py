@@ -15,6 +15,7 @@ import pytest
 
 from gearshift.llm import language, neardup, packing, phrases, secrets, text, toxicity
 from gearshift.llm.components import connected_components
+from gearshift.llm.sampling import hashed_rows
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, found string, size int"
@@ -219,3 +220,10 @@ def test_language_network_gradient_and_accuracy(spark):
     rows = docs.select("doc_id", language.language(F.col("text"), net).alias("t")).orderBy("doc_id").collect()
     assert [r.t.language for r in rows[:120]] == labels
     assert [r.t.language for r in rows[120:124]] == ["und"] * 4 and all(0 <= r.t.score <= 1 for r in rows)
+
+
+def test_samples_hold_one_row_per_key(spark):
+    table = spark.createDataFrame([(k, "a") for k in range(40)] + [(None, "b")], "id long, text string")
+    assert len({r.id for r in hashed_rows(table, "id", 7).collect()} - {None}) == 7
+    found = [r.id for r in hashed_rows(table.unionByName(table), "id", 1_000).collect()]
+    assert sorted(found) == list(range(40))
