@@ -8,13 +8,16 @@ by at least ``PERCENT`` percent of the union (Jaccard similarity).
   a token with a probability equal to their similarity.
 * Each of ``TREES`` independent trees branches the sets by one token per
   level.  A node of at most ``LEAF`` sets is compared exhaustively, a larger
-  one branches on.  A node still too large at the last level holds sets that
-  agree on all its tokens; there every set is compared with the node's
-  pivot, another one in each tree.
+  one branches on.  A node still too large at the last level is a crowd: its
+  sets agree on all its tokens.  They are compared with the node's pivot,
+  another one in each tree, which joins most groups of near copies.
+* Where that leaves a crowd with several groups, all its sets of different
+  groups are compared, in blocks that return only a forest of true links.
 * A pair of similarity 0.8 meets in one tree with probability 0.41 or more,
-  in 16 trees with probability above 0.999.
-* Only pairs whose tokens make the threshold plausible are confirmed, on the
-  full sets, and only while they would still join two groups.
+  in 16 trees with probability above 0.999, however large its nodes are.
+* Outside crowds, only pairs whose tokens make the threshold plausible are
+  confirmed, and only while they would still join two groups.  Every link is
+  confirmed on the full sets.
 
 Null texts and texts without words have an empty set and are linked with
 nothing.  Repeated ids are treated as one document.
@@ -36,6 +39,8 @@ PERCENT = 80
 TREES, DEPTH = 16, 4
 TOKENS = TREES * DEPTH
 LEAF = 16
+#: Sets and shingles in one block of a crowd, about; a task compares two blocks.
+BLOCK_SETS, BLOCK_ITEMS = 512, 1 << 20
 #: Smallest share of equal tokens that a pair needs to be confirmed: five standard deviations below the threshold.
 PLAUSIBLE = 0.55
 SKETCH = "struct<size: bigint, low: bigint, high: bigint, tokens: array<int>>"
@@ -132,8 +137,90 @@ def _similar(left: Column, right: Column, percent: int) -> Column:
     return F.arrow_udf(run, "boolean")(left, right)
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, that meet in a leaf or with a pivot; ``sets`` has id and tokens."""
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of links that join the same rows as a symmetric link matrix does, at most one per row."""
+    left, right, seen = [], [], np.zeros(len(linked), bool)
+    for root in range(len(linked)):
+        reached = [] if seen[root] else [root]
+        seen[root] = True
+        while reached:
+            row = reached.pop()
+            new = np.flatnonzero(linked[row] & ~seen)
+            seen[new] = True
+            left += [row] * len(new)
+            right += new.tolist()
+            reached += new.tolist()
+    return np.array(left, int), np.array(right, int)
+
+
+def shared_items(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many items each of the sets ``left`` has in common with each of ``right``."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = count > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        shared += has[left] @ has[right].T
+    return shared
+
+
+def _block_links(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["items"]]
+        size = np.array([len(x) for x in sets])
+        left, right = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
+        linked = np.zeros((len(ids), len(ids)), bool)
+        if len(left) and len(right):
+            shared = shared_items(sets, left, right).astype(np.int64)
+            linked[np.ix_(left, right)] = 100 * shared >= percent * (size[left][:, None] + size[right] - shared)
+        a, b = _forest(linked | linked.T)
+        return pa.table({"a": ids[a], "b": ids[b]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+    return run
+
+
+def crowd_blocks(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets of crowds that hold several groups, once for each pair of blocks (node, low, high) to compare.
+
+    ``crowds`` has node, id and size, ``groups`` id and component of linked
+    sets.  A group that fills blocks of its own isn't compared with itself.
+    """
+    member = crowds.join(groups, "id", "left").select("node", "id", "size", F.coalesce("component", "id").alias("own"))
+    part = member.groupBy("node", "own").agg(F.count("*").alias("n"), F.sum("size").alias("items"))
+
+    def pieces(n: str, items: str) -> Column:
+        return F.greatest(F.ceil(F.col(n) / BLOCK_SETS), F.ceil(F.col(items) / BLOCK_ITEMS))
+
+    part = part.withColumn("alone", pieces("n", "items") > 1)
+    rest = F.when(~F.col("alone"), F.col("n")), F.when(~F.col("alone"), F.col("items"))
+    node = (part.groupBy("node").agg(F.count("*").alias("groups"), F.sum(rest[0]).alias("n"), F.sum(rest[1]).alias("items"))
+            .where("groups > 1").select("node", pieces("n", "items").alias("mixed")))
+    plan = part.join(node, "node").select(
+        "node", "own", F.when(F.col("alone"), F.col("own")).alias("only"),
+        F.when(F.col("alone"), pieces("n", "items")).otherwise(F.col("mixed")).alias("pieces"))
+    piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece")
+    label = F.xxhash64("only", "piece")
+    blocks = (plan.select("node", "only", "pieces").distinct().select("node", "only", piece)
+              .groupBy("node").agg(F.collect_list(F.struct("only", label.alias("block"))).alias("blocks")))
+    placed = (member.join(plan, ["node", "own"]).withColumn("piece", F.pmod(F.xxhash64("id"), "pieces"))
+              .select("node", "id", "only", label.alias("block")).join(blocks, "node"))
+    others = F.filter("blocks", lambda other: F.coalesce(other["only"] != F.col("only"), F.lit(True)))
+    return (placed.select("node", "id", "block", F.explode(F.transform(others, lambda other: other["block"])).alias("other"))
+            .select("node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "block"))
+
+
+def candidate_pairs(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b), a < b, that meet in a leaf or with a pivot, and the node and id of all sets in crowds.
+
+    ``sets`` has id and tokens.
+    """
     tree = F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * DEPTH + 1, DEPTH))).alias("tree", "own")
     level = sets.select("id", tree).select("id", "own", F.xxhash64("tree", F.col("own")[0]).alias("node"))
@@ -148,11 +235,12 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
         if depth == DEPTH:
             rest = level.where((F.col("n") > LEAF) & (F.col("id") != F.col("pivot")))
             met = met.unionByName(rest.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")))
+            crowds = level.where(F.col("n") > LEAF).select("node", "id")
         else:
             level = level.where(F.col("n") > LEAF).select(
                 "id", "own", F.xxhash64("node", F.col("own")[depth]).alias("node"))
         pairs = met if pairs is None else pairs.unionByName(met)
-    return pairs.distinct()
+    return pairs.distinct(), crowds
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = PERCENT) -> DataFrame:
@@ -172,13 +260,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = PERCENT) -
     tokens_a = sets.select(F.col("id").alias("a"), F.col("size").alias("sa"), F.col("tokens").alias("ta"))
     tokens_b = sets.select(F.col("id").alias("b"), F.col("size").alias("sb"), F.col("tokens").alias("tb"))
     equal = F.aggregate(F.zip_with("ta", "tb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    likely = (candidate_pairs(sets.select("id", "tokens")).join(tokens_a, "a").join(tokens_b, "b")
+    pairs, crowds = candidate_pairs(sets.select("id", "tokens"))
+    likely = (pairs.join(tokens_a, "a").join(tokens_b, "b")
               .where(F.least("sa", "sb") * 100 >= F.greatest("sa", "sb") * percent)
               .select("a", "b", equal.alias("equal")).where(F.col("equal") >= PLAUSIBLE * TOKENS).checkpoint())
 
-    involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = (docs.join(involved, "doc_id").dropDuplicates(["doc_id"])
-            .select("doc_id", full_set(F.col("text"), shingle).alias("items")).checkpoint())
+    def full_sets(ids: DataFrame) -> DataFrame:
+        return (docs.join(ids.distinct(), "doc_id").dropDuplicates(["doc_id"])
+                .select("doc_id", full_set(F.col("text"), shingle).alias("items")).checkpoint())
+
+    full = full_sets(likely.select(F.explode(F.array("a", "b")).alias("doc_id")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = full.select(F.col("doc_id").alias("a"), F.col("items").alias("ia"))
@@ -196,6 +287,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = PERCENT) -
                   .where("coalesce(ga, a) <> coalesce(gb, b)"))
     groups = connected_components(first.unionByName(confirmed(open_pairs)))
 
+    compared = crowd_blocks(crowds.join(sets.select("id", "size"), "id"), groups).checkpoint()
+    if not compared.isEmpty():
+        items = full_sets(compared.select(F.col("id").alias("doc_id"))).withColumnRenamed("doc_id", "id")
+        links = (compared.join(items, "id").groupBy("node", "low", "high")
+                 .applyInArrow(_block_links(percent), "a long, b long").checkpoint())
+        known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(links))
+
     classes = (sets.join(groups, "id", "left")
                .select("size", "low", "high", F.coalesce("component", "id").alias("component_id")))
     found = sketched.join(classes, ["size", "low", "high"], "left")

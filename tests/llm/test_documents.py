@@ -95,6 +95,33 @@ def test_one_large_group_of_near_copies_stays_one_group(spark):
     assert len(got) == 350 and {r.component_id for r in got} == {0}
 
 
+def edited_copies(base, count, changes):
+    """Copies of a text, each with other words changed, so far apart that every change costs five runs."""
+    rng, texts = random.Random(11), []
+    for k in range(count):
+        copy = list(base)
+        for slot in rng.sample(range(len(base) // 6), changes):
+            copy[slot * 6 + 3] = f"new{k}-{slot}"
+        texts.append(" ".join(copy))
+    return texts
+
+
+def test_copies_that_are_similar_only_to_their_original_join_it(spark):
+    base = prose(2, 200, 5_000)
+    texts = edited_copies(base, 300, 4)
+    texts.insert(150, " ".join(base))
+    got = neardup.near_duplicates(documents(spark, texts), shingle=5).collect()
+    assert len(got) == 301 and {r.component_id for r in got} == {0}
+
+
+def test_pairs_inside_a_large_family_on_one_template_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_SETS", 20)
+    family = edited_copies(prose(4, 200, 5_000), 150, 6)
+    texts = family + [f"{t} end" for t in family]
+    got = neardup.near_duplicates(documents(spark, texts), shingle=5).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: k % 150 for k in range(300)}
+
+
 def test_contamination_matches_every_window(spark):
     items = [" ".join(prose(k, n, 40)) for k, n in enumerate((30, 12, 10, 4, 1, 0))] + [" ".join(prose(0, 30, 40)), None]
     clean = [" ".join(prose(100 + k, 80, 40)) for k in range(10)]
