@@ -6,7 +6,8 @@ the pairs that the ledger lacks, however many paths or versions share a text.
 Findings are then joined back to all paths.
 
 Matches are leftmost and don't overlap within a kind; positions are code
-points, the end is exclusive.  A null text counts as empty.  Repeated rows and
+points, the end is exclusive.  A private key reaches from its BEGIN line to
+its END line, or to its last base64 line if that is missing.  A null text counts as empty.  Repeated rows and
 repeated paths each get the findings of their own text.
 """
 
@@ -21,12 +22,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from gearshift.session import checkpoint_base, ship_package
 
+_BEGIN = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+#: Up to the END line, unless another block begins before it.
+_TO_END = r"(?:[^-]|-(?!----BEGIN ))*?-----END [A-Z ]{0,40}PRIVATE KEY-----"
+#: Without an END line: headers, long base64 runs however they are quoted or broken, and directly following base64 lines.
+_KEY_LINES = (r"""(?:(?:\\[nrt]|[\s>#|*"'+,])*(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*|[A-Za-z0-9+/=]{16,})"""
+              r"""|(?:\r?\n|\\n)[\x20\t>#|"']*[A-Za-z0-9+/=]+(?=[\x20\t"',+]*(?:[\r\n\\]|\Z)))*""")
+
 #: Kinds in the order in which findings at the same place are listed, with the text that a match must contain.
 RULES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", ""),
     "access": (r"AKIA[A-Z0-9]{16,}", "AKIA"),
     "hex": (r"[0-9a-f]{24,}", ""),
-    "private_key": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", "PRIVATE KEY-----"),
+    "private_key": (f"{_BEGIN}(?:{_TO_END}|{_KEY_LINES})", "PRIVATE KEY-----"),
 }
 LEAST_VALUE = 6
 VERSION = hashlib.sha256(repr((RULES, LEAST_VALUE)).encode()).hexdigest()[:16]

@@ -254,3 +254,23 @@ def test_samples_hold_one_row_per_key(spark):
     assert len({r.id for r in hashed_rows(table, "id", 7).collect()} - {None}) == 7
     found = [r.id for r in hashed_rows(table.unionByName(table), "id", 1_000).collect()]
     assert sorted(found) == list(range(40))
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\\n", "\n> "])
+@pytest.mark.parametrize("header", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]])
+@pytest.mark.parametrize("end", [["-----END RSA PRIVATE KEY-----"], []])
+def test_private_keys_are_found_whole(newline, header, end):
+    # A made-up key: random characters, no real credential.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("abcXYZ0189+/", k=n)) for n in (64, 64, 64, 21)]
+    lines[-1] += "=="
+    key = newline.join(["-----BEGIN RSA PRIVATE KEY-----", *header, *lines, *end])
+    value = f"Before it.\n{key}\n\nText after the key stays."
+    spans = [(f["start"], f["end"]) for f in secrets.find_secrets(value) if f["kind"] == "private_key"]
+    assert spans == [(11, 11 + len(key))]
+
+
+def test_long_texts_of_key_markers_are_scanned_quickly():
+    begin = "-----BEGIN PRIVATE KEY-----"
+    assert len(secrets.find_secrets(f"{begin} - see\n" * 20_000)) == 20_000
+    assert len(secrets.find_secrets(begin + " \n" * 200_000)) == 1
