@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gearshift.llm.sampling import labelled_texts
+from gearshift.llm.sampling import texts_of_every_label
 from gearshift.llm.text import bounded_slices, text_bytes
 from gearshift.session import ship_package
 
@@ -181,8 +181,9 @@ def _predict(column: pa.Array, net: ByteNetwork) -> pa.Array:
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         per_block = np.zeros((blocks.shape[1], len(net.languages)))
-        for a in range(0, blocks.shape[1], 2048):
-            part = slice(a, a + 2048)
+        width = max(32, 2048 * 8 // max(8, len(net.languages)))
+        for a in range(0, blocks.shape[1], width):
+            part = slice(a, a + width)
             chance = net.read(blocks[:, part])
             chance *= real[:, None, part]
             per_block[part] = chance.sum(axis=0).T
@@ -208,11 +209,14 @@ def language(text: Column, net: ByteNetwork) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(nothing)
 
 
-def train(docs: DataFrame, sample: int = 250, most: int = 64) -> ByteNetwork:
-    """Fit on up to ``sample`` texts of each of the ``most`` commonest values of lang; null lang is no label."""
+def train(docs: DataFrame, sample: int = 250, total: int = 16_000) -> ByteNetwork:
+    """Fit on up to ``sample`` texts of every value of lang; null lang is no label.
+
+    All languages together get about ``total`` texts, which bounds the
+    driver's memory: with many of them each has an equal share, at least one.
+    """
     ship_package(docs.sparkSession)
-    labels = docs.where("lang is not null").select("doc_id", F.col("lang").alias("label"))
-    common = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(most).collect()
-    texts, known = labelled_texts(docs.select("doc_id", F.lower("text").alias("text")), labels,
-                                  [r["label"] for r in common], sample)
+    labels = docs.where("lang is not null and text is not null").select("doc_id", F.col("lang").alias("label"))
+    share = max(1, total // max(1, labels.select("label").distinct().count()))
+    texts, known = texts_of_every_label(docs.select("doc_id", F.lower("text").alias("text")), labels, min(sample, share))
     return fit_network(texts, known)

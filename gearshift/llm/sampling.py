@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def hashed_rows(table: DataFrame, key: str, size: int) -> DataFrame:
@@ -28,6 +28,16 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, values: list, sample: int
         chosen = part if chosen is None else chosen.unionByName(part)
     if chosen is None:
         return pa.array([], pa.string()), np.zeros(0, object)
+    return _texts_of(docs, chosen)
+
+
+def texts_of_every_label(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[pa.Array, np.ndarray]:
+    """The same for every label that occurs, however many there are."""
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return _texts_of(docs, labels.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample))
+
+
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Array, np.ndarray]:
     table = (docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
              .where("text is not null").dropDuplicates(["doc_id", "label"]).toArrow()
              .sort_by([("doc_id", "ascending"), ("label", "ascending")]))

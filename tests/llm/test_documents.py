@@ -274,3 +274,13 @@ def test_long_texts_of_key_markers_are_scanned_quickly():
     begin = "-----BEGIN PRIVATE KEY-----"
     assert len(secrets.find_secrets(f"{begin} - see\n" * 20_000)) == 20_000
     assert len(secrets.find_secrets(begin + " \n" * 200_000)) == 1
+
+
+def test_every_language_of_many_is_learned(spark):
+    names = [f"l{k:02}" for k in range(80)]
+    rows = [(k * 10 + n, " ".join([chr(0x4E00 + 64 * k) * 3] * 20), name) for k, name in enumerate(names) for n in range(3)]
+    docs = spark.createDataFrame(rows + [(9_000, "no label", None)], "doc_id long, text string, lang string")
+    net = language.train(docs, total=160)
+    assert net.languages == names
+    found = docs.where("lang is not null").select("lang", language.language(F.col("text"), net)["language"].alias("got"))
+    assert found.where("lang = got").count() >= 0.9 * 240
