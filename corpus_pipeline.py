@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gearshift.llm.components import written
 from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
@@ -27,9 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word runs."""
-    copies = near_duplicates(docs, shingle=5).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares four fifths of its five-word runs.
+
+    Where ids repeat or are missing, rows are numbered in the order of their
+    ids and judged by that number; of rows with the same id and text one stays.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        key = "number_of_row"
+        rows = written(docs.dropDuplicates(["doc_id", "text"]).orderBy(F.asc_nulls_last("doc_id"), "text")
+                       .withColumn(key, F.monotonically_increasing_id()))
+    copies = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle=5).where("not kept")
+    return rows.join(copies.select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,5 +47,14 @@ def test_secrets_are_masked_by_text_where_ids_repeat(spark):
         (1, "a [secret] b", 12, "kept", 1), (2, "", 99, "kept", 1), (3, "plain", 99, "kept", 1)]
 
 
+def test_near_duplicates_are_dropped_by_row_where_ids_repeat(spark):
+    a, b, c, d = (" ".join(prose(seed)) for seed in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, a), (None, b), (None, c), (None, c), (3, d), (4, d), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, None, None, 99, "kept", 1) for i, t in rows], DOCS)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, c), (1, a), (2, b), (3, d), (5, "")]
+
+
 def test_pipeline_of_empty_tables_is_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path / "tables", [], [], [])).isEmpty()
