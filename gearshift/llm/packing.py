@@ -6,7 +6,8 @@ wastes the fewest tokens.  Inside a bucket, batches take as many documents as
 fit the token budget at that bound.
 
 The histogram has one row per exact length up to 256 and 128 per doubling
-above, so it stays below 4,000 rows for any input.  Batches are numbered in
+above, so it stays below 4,000 rows for any input; each row's bound is the
+longest length that occurs in it.  Batches are numbered in
 pieces of about ``PIECE`` documents, so no task orders a whole bucket; each
 piece may end with one part-filled batch.  A document longer than the budget
 is a batch of its own.  Null and empty texts hold only the end token.
@@ -64,9 +65,10 @@ def pack(docs: DataFrame, length: Column, budget: int = 65_536, buckets: int = 1
     """
     sized = docs.select("doc_id", length.cast("long").alias("n_tokens"))
     histogram = (sized.groupBy(rounded(F.col("n_tokens")).alias("length"))
-                 .agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")).orderBy("length").toPandas())
-    bounds = bucket_bounds(*(histogram[c].to_numpy() for c in ("length", "n", "tokens")), buckets)
-    edges = np.searchsorted(bounds, histogram["length"]) if bounds else np.zeros(0, int)
+                 .agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.max("n_tokens").alias("longest"))
+                 .orderBy("length").toPandas())
+    bounds = bucket_bounds(*(histogram[c].to_numpy() for c in ("longest", "n", "tokens")), buckets)
+    edges = np.searchsorted(bounds, histogram["longest"]) if bounds else np.zeros(0, int)
     sizes = np.bincount(edges, weights=histogram["n"], minlength=len(bounds)) if bounds else []
     bucket, padded, room, pieces = F.lit(0), F.lit(1), F.lit(1), F.lit(1)
     for k in reversed(range(len(bounds))):

@@ -284,3 +284,8 @@ def test_every_language_of_many_is_learned(spark):
     assert net.languages == names
     found = docs.where("lang is not null").select("lang", language.language(F.col("text"), net)["language"].alias("got"))
     assert found.where("lang = got").count() >= 0.9 * 240
+
+
+def test_long_documents_of_one_length_need_no_padding(spark):
+    got = packing.pack(documents(spark, ["z" * 65_536] * 3 + ["z" * 999]), packing.byte_tokens(F.col("text"))).collect()
+    assert sorted((r.n_tokens, r.padded_length) for r in got) == [(1_000, 1_000)] + [(65_537, 65_537)] * 3
