@@ -334,13 +334,18 @@ def keyed_holt_winters(spark: SparkSession, folder: str) -> DataFrame:
     return FC.holt_winters_backtest(keyed_split(spark, folder), BRAND_REGION, season_length=TH.season_length)
 
 
-def keyed_random_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Forest backtest of every brand x region series with at least 20 months,
-    one forest per series, spread over the cluster."""
+def long_keyed_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Lagged, chronologically split brand x region series of at least 20 months."""
     months = F.count(F.lit(1)).over(Window.partitionBy(*BRAND_REGION))
     series = keyed_market_series(spark, folder).withColumn("months", months).filter(F.col("months") >= TH.min_months)
     frame = SR.lag_features(series.drop("months"), lags=TH.market_lags, keys=BRAND_REGION)
-    split = SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_supervised_rows)
+    return SR.chronological_split(frame, keys=BRAND_REGION, test_size=TH.test_size, min_rows=TH.min_supervised_rows)
+
+
+def keyed_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest backtest of every brand x region series with at least 20 months,
+    one forest per series, spread over the cluster."""
+    split = long_keyed_split(spark, folder)
     return FC.random_forest_backtest(split, market_features(split), BRAND_REGION).select(
         *BRAND_REGION, "period", "step", "actual", "predicted")
 
@@ -396,9 +401,11 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mlp(spark: SparkSession, folder: str) -> DataFrame:
-    """One-step network forecasts of the market's held-out months."""
-    split = market_split(spark, folder)
-    return FC.mlp_backtest(split, market_features(split))
+    """One-step network forecasts of the held-out months of every brand x region
+    series with at least 20 months, one network per series, spread over the
+    cluster."""
+    split = long_keyed_split(spark, folder)
+    return FC.mlp_backtest(split, market_features(split), BRAND_REGION)
 
 
 def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:

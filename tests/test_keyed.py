@@ -64,3 +64,11 @@ def test_keyed_holt_winters_equals_direct_fits(spark):
         want, method = M.holt_winters(train, n_test, min(Q.TH.season_length, len(train)))
         mine = got[(got.brand == brand) & (got.region == region)].sort_values("period")
         assert np.allclose(mine["predicted"].to_numpy(), want) and set(mine["method"]) == {method}
+
+
+def test_networks_are_fitted_for_every_long_series(spark):
+    folder = data_dir()
+    split = Q.long_keyed_split(spark, folder).where("split = 'test'").select("brand", "region", "period")
+    got = Q.mlp(spark, folder).select("brand", "region", "period", "predicted").collect()
+    assert len({(r.brand, r.region) for r in got}) > 1 and all(r.predicted is not None for r in got)
+    assert sorted((r.brand, r.region, r.period) for r in got) == sorted(map(tuple, split.collect()))
