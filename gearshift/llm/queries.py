@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gearshift.llm import language, secrets, toxicity as tox
@@ -9,6 +11,7 @@ from gearshift.llm.covertree import near_vectors
 from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
+from gearshift.llm.pieces import decoded, encoded
 from gearshift.llm.urls import url_verdicts
 from gearshift.llm.warc import read_archives, write_archives
 from gearshift.session import checkpoint_base, work_dir
@@ -85,3 +88,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{work_dir(spark, 'archives')}/warc"
     write_archives(_table(spark, folder, "pages"), archives)
     return read_archives(spark.read.format("binaryFile").load(archives), with_payload=False).drop("url", "payload")
+
+
+def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the texts decoded from these.
+
+    ``model_path`` names a SentencePiece model that the driver can read; by default it is the merge-type one of
+    the folder in TOKENIZER_DIR.
+    """
+    with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    ids = _table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), model).alias("ids"))
+    return ids.select("doc_id", "ids", decoded(F.col("ids"), model).alias("text")).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
