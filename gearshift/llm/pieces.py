@@ -7,8 +7,8 @@ agenda, until none is left.  Characters without a piece become bytes.
 
 No piece goes on past the space that begins the next word, which is checked
 when the vocabulary is read.  Words are therefore merged apart from each other and
-remembered, up to ``REMEMBERED`` of them in a worker.  Every word new to an
-Arrow batch is also encoded by the sentencepiece library, and a
+remembered, up to ``REMEMBERED`` of them in a worker.  Every word new to a
+slice of an Arrow batch is also encoded by the sentencepiece library, and a
 difference is an error: such a vocabulary needs rules that this module lacks.
 
 A null text is empty.
@@ -27,11 +27,14 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, SparkSession, functions as F
 
+from gearshift.llm.text import bounded_slices
 from gearshift.session import ship_package
 
 SPACE = "▁"
 #: Words that a worker remembers; longer ones than ``LONG`` characters are merged anew each time.
 REMEMBERED, LONG = 300_000, 64
+#: Bytes of text that are encoded at a time.
+SLICE = 1 << 21
 
 codecs.register_error("mark per byte", lambda error: ("�" * (error.end - error.start), error.end))
 
@@ -131,6 +134,19 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _encode(texts: pa.Array, known: Vocabulary, end: bool) -> pa.Array:
+    last = known.library.eos_id().to_bytes(4, "little") if end else b""
+    rows = [known.encode(value.as_py() or "") + last for value in texts]
+    known.check()
+    starts = np.cumsum([0] + [len(row) // 4 for row in rows])
+    values = pa.Array.from_buffers(pa.int32(), int(starts[-1]), [None, pa.py_buffer(b"".join(rows))])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), values)
+
+
+def _decode(rows: pa.Array, known: Vocabulary) -> pa.Array:
+    return pa.array([known.decode(np.asarray(row.values, dtype=np.int64)) if row.is_valid else None for row in rows], pa.string())
+
+
 def encoded(text: Column, model: bytes, end: bool = True) -> Column:
     """Token ids (array<int>) of a text, with the vocabulary's end id last if ``end``.
 
@@ -139,14 +155,9 @@ def encoded(text: Column, model: bytes, end: bool = True) -> Column:
     ship_package(SparkSession.active())
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = vocabulary(model)
-        last = known.library.eos_id().to_bytes(4, "little") if end else b""
         for column in columns:
-            rows = [known.encode(value.as_py() or "") + last for value in column]
-            known.check()
-            sizes = np.array([0] + [len(row) // 4 for row in rows])
-            values = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(rows))])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
+            for part in bounded_slices(column, SLICE):
+                yield _encode(part, vocabulary(model), end)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -156,9 +167,20 @@ def decoded(ids: Column, model: bytes) -> Column:
     ship_package(SparkSession.active())
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = vocabulary(model)
         for column in columns:
-            yield pa.array([None if not row.is_valid else known.decode(np.asarray(row.values, dtype=np.int64)) for row in column],
-                           pa.string())
+            yield _decode(column, vocabulary(model))
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def round_trip(text: Column, model: bytes, end: bool = True) -> Column:
+    """Struct of ``ids`` as from ``encoded`` and the ``text`` decoded from them, both made in one worker."""
+    ship_package(SparkSession.active())
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for part in bounded_slices(column, SLICE):
+                ids = _encode(part, vocabulary(model), end)
+                yield pa.StructArray.from_arrays([ids, _decode(ids, vocabulary(model))], ["ids", "text"])
+
+    return F.arrow_udf(run, "struct<ids: array<int>, text: string>")(text)

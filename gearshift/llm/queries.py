@@ -11,7 +11,7 @@ from gearshift.llm.covertree import near_vectors
 from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
-from gearshift.llm.pieces import decoded, encoded
+from gearshift.llm.pieces import round_trip
 from gearshift.llm.urls import url_verdicts
 from gearshift.llm.warc import read_archives, write_archives
 from gearshift.session import checkpoint_base, work_dir
@@ -98,7 +98,7 @@ def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None
     """
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    ids = _table(spark, folder, "documents").select("doc_id", encoded(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(F.col("ids"), model).alias("text")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    found = _table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), model).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("found.ids", " "), 256).alias("ids_sha256"),
+                        F.sha2("found.text", 256).alias("decoded_sha256"))
