@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gearshift.config import Grid
@@ -112,6 +112,36 @@ def current_buy_scores(series: DataFrame, best: DataFrame, keys=("cluster_id",))
     )
 
 
+def backtest_buy_scores(series: DataFrame, months_ahead: int = 7, keys=("cluster_id",)) -> DataFrame:
+    """Score every month of every series with what was known then, and tell what buying saved against waiting.
+
+    The score compares a month's median price with the median of the series up to
+    and including that month.  The saving compares it with the median of the
+    months seen in the ``months_ahead`` calendar months after it, and is null if
+    there are none.  The windows run over monthly rows.
+    """
+    keys = list(keys)
+    so_far = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    month = F.year("period") * 12 + F.month("period")
+    ahead = Window.partitionBy(*keys).orderBy(month).rangeBetween(1, months_ahead)
+    price, usual, later = F.col("median_price"), F.col("historical_cluster_median"), F.col("later_median_price")
+    return (
+        series.select(*keys, "period", "median_price", exact_median("median_price").over(so_far).alias("historical_cluster_median"),
+                      exact_median("median_price").over(ahead).alias("later_median_price"))
+        .withColumn("buy_score", usual - price)
+        .withColumn("buy_score_pct", buy_score_pct(F.col("buy_score"), usual))
+        .select(*keys, "period", "median_price", "historical_cluster_median", "buy_score", "buy_score_pct",
+                current_label(F.col("buy_score_pct")).alias("recommendation"), "later_median_price",
+                (100 * (later - price) / price).alias("realised_saving_pct"))
+    )
+
+
+def savings_by_recommendation(scores: DataFrame) -> DataFrame:
+    """Mean realised saving of each recommendation, over the months that have later ones to compare with."""
+    return scores.groupBy("recommendation").agg(
+        F.count("realised_saving_pct").alias("months"), F.avg("realised_saving_pct").alias("mean_realised_saving_pct"))
+
+
 def future_buy_windows(forecasts: DataFrame, series: DataFrame, keys=("cluster_id",)) -> DataFrame:
     """Score each forecast month against the series' historical median."""
     keys = list(keys)

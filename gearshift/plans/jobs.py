@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearshift.config import Thresholds
+from gearshift.operators import adverts as AD
 from gearshift.operators import clean as C
 from gearshift.operators import describe as D
 from gearshift.operators import evaluate as E
 from gearshift.operators import forecast as FC
 from gearshift.operators import ingest as I
+from gearshift.operators import quality as QA
 from gearshift.operators import recommend as R
 from gearshift.operators import segments as S
 from gearshift.operators import series as SR
+from gearshift.operators import store as ST
 from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, write_table
 
 TH = Thresholds()
@@ -72,6 +75,32 @@ def age_km_market_insights(spark: SparkSession, clean: DataFrame, out_dir: str)
     return summary.orderBy(*order)
 
 
+def open_advert_scores(spark: SparkSession, clustered: DataFrame, out_dir: str) -> DataFrame:
+    """Score the adverts of the latest snapshot month against their cells.
+
+    The few columns that count are written first: the cell medians, the latest
+    month and the adverts themselves then come from that small table.
+    """
+    seen = clustered.where("snapshot_date is not null").select("url", "snapshot_date", "cluster_id", "price")
+    kept = _save(spark, seen, out_dir, "core_sightings")
+    summary = _save(spark, D.cluster_summary(clustered), out_dir, "cluster_summary")
+    return _save(spark, AD.score_open_adverts(kept, summary), out_dir, "open_advert_scores")
+
+
+def buy_score_backtest(spark: SparkSession, clustered: DataFrame, out_dir: str) -> DataFrame:
+    """Backtest the buying advice on every eligible cell; writes the scores and the mean saving of each recommendation."""
+    series = D.keep_eligible(D.cluster_series(clustered), TH.min_months)
+    scores = _save(spark, R.backtest_buy_scores(series), out_dir, "buy_score_backtest")
+    _save(spark, R.savings_by_recommendation(scores), out_dir, "savings_by_recommendation")
+    return scores
+
+
+def audit_listings(spark: SparkSession, raw: DataFrame, provinces: DataFrame, out_dir: str) -> DataFrame:
+    """Quality report per source and month; the listings that cleaning drops are written to ``quarantine`` with the reason."""
+    _save(spark, QA.dropped_listings(raw), out_dir, "quarantine")
+    return _save(spark, QA.listing_quality_report(raw, provinces), out_dir, "quality_report")
+
+
 # ------------------------------------------------------------------ market forecasting
 
 def market_forecast_backtest(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
@@ -207,3 +236,94 @@ def collect_live_listings(spark: SparkSession, live_pages: DataFrame, store: Dat
     new = I.append_new_listings(store, listings, ["page_order", "card_pos"])
     added = _save(spark, new, out_dir, "new_listings")
     return store.select(*LISTING_COLUMNS).unionByName(added)
+
+
+def index_captures(spark: SparkSession, responses: DataFrame, out_dir: str) -> DataFrame:
+    """Captures listed in stored index answers; failed and unreadable answers are written to ``unreadable_responses``."""
+    _save(spark, I.unreadable_responses(responses), out_dir, "unreadable_responses")
+    return I.parse_index_responses(responses)
+
+
+SETTLED = ("collected", "no_listings")
+
+
+def collect_sampled_captures(spark: SparkSession, responses: DataFrame, pages: DataFrame, provinces: DataFrame,
+                             store_path: str, out_dir: str, batch: int = 1, max_captures: int = 6,
+                             known: DataFrame | None = None) -> DataFrame:
+    """Collect the listings of the captures chosen from index answers, and tell what became of each capture.
+
+    A chosen capture is ``collected`` if its page gave listings, ``no_listings`` if
+    it gave none, ``failed`` if every fetch of it failed and ``missing`` if it was
+    never fetched.  The last two are written to ``open_captures`` for the next
+    fetch.  ``known`` takes the outcomes of an earlier run: captures that are
+    settled there keep their outcome, and their pages aren't parsed again.
+
+    New listings are added to the store at ``store_path`` as ``batch``; where several have one
+    key, the earliest capture's counts.
+    """
+    capture = ["source_page", "timestamp", "digest"]
+    plan = _save(spark, I.thin_captures(index_captures(spark, responses, out_dir), max_captures), out_dir, "capture_plan")
+    wanted = plan
+    if known is not None:
+        settled = known.where(F.col("outcome").isin(*SETTLED)).select(*capture, "outcome", "listings_count")
+        wanted = plan.join(settled, capture, "left_anti")
+    # Only numbers are compared here; the pages themselves are read once, for the chosen ones.
+    fetched = pages.groupBy("source_page", "timestamp").agg(
+        F.min(F.when(F.col("html_text").isNotNull(), F.col("page_order"))).alias("page_order"), F.lit(True).alias("tried"))
+    found = _save(spark, wanted.join(fetched, ["source_page", "timestamp"], "left"), out_dir, "capture_pages")
+    chosen = found.where("page_order is not null").groupBy("page_order").agg(F.min("replay_url").alias("archive_page_url"))
+    cards = I.split_cards(pages.join(I.bounded_broadcast(chosen), "page_order"),
+                          keep=("timestamp", "archive_page_url", "source_page")).withColumn("captured", F.col("timestamp"))
+    arrival = ["captured", "page_order", "card_pos"]
+    listings = _save(spark, I.attach_region(I.extract_listings(cards, carry=tuple(arrival)), provinces), out_dir, "listings")
+    ST.merge_batch(spark, store_path, listings, arrival, batch)
+
+    counts = listings.groupBy("page_order").agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    outcome = (F.when(n > 0, SETTLED[0]).when(F.col("page_order").isNotNull(), SETTLED[1])
+               .when(F.col("tried"), "failed").otherwise("missing"))
+    told = found.join(counts, "page_order", "left").select(*capture, outcome.alias("outcome"), n.alias("listings_count"))
+    if known is not None:
+        told = told.unionByName(plan.select(*capture).join(settled, capture))
+    outcomes = _save(spark, told, out_dir, "capture_outcomes")
+    still_open = outcomes.where(~F.col("outcome").isin(*SETTLED)).select(*capture, "outcome")
+    _save(spark, plan.join(still_open, capture).select(*capture, "original", "replay_url", "outcome"), out_dir, "open_captures")
+    return outcomes
+
+
+# ------------------------------------------------------------------ upkeep of the market series
+
+def update_market_series(spark: SparkSession, store_path: str, out_dir: str, batch: int) -> DataFrame:
+    """Bring the monthly market series up to date with ``batch`` of the listing store.
+
+    The batch's listings are added to the consolidated table, which lies in one
+    folder per month.  Only the months that they touch are computed anew; all
+    others are taken over from the series of the batch before.  Every batch
+    has its own folders, so it can be run again.
+    """
+    consolidated, series = f"{out_dir}/consolidated_listings", f"{out_dir}/monthly_market_series"
+    added = I.consolidate_listings(ST.read_store(spark, store_path).where(F.col("batch") == batch))
+    added.withColumn("month", F.coalesce("snapshot_date", F.lit("none"))).hint("rebalance", "month").write.mode(
+        "overwrite").partitionBy("month").parquet(f"{consolidated}/batch={batch}")
+    listings = spark.read.schema(f"{', '.join(f'{c} string' for c in added.columns)}, batch long, month string").parquet(consolidated)
+    # Distinct months, a few hundred texts.
+    touched = [r[0] for r in listings.where(F.col("batch") == batch).select("month").distinct().collect()]
+    current = listings.where((F.col("batch") <= batch) & F.col("month").isin(touched)).drop("batch", "month")
+    fresh = D.monthly_market_series(C.clean_listings(current))
+    if batch > 0:
+        before = read_table(spark, f"{series}/batch={batch - 1}")
+        fresh = before.where(~F.col("period").cast("string").isin(touched)).unionByName(fresh)
+    return _save(spark, fresh, series, f"batch={batch}")
+
+
+def refresh_market_series(spark: SparkSession, store_path: str, out_dir: str, listings: DataFrame, order: list[str],
+                          batch: int = 1) -> DataFrame:
+    """Take a batch of listings into the store, update the market series and report which months it revised."""
+    ST.merge_batch(spark, store_path, listings, order, batch)
+    now = update_market_series(spark, store_path, out_dir, batch)
+    before = read_table(spark, f"{out_dir}/monthly_market_series/batch={batch - 1}").select(
+        "period", F.col("listings_count").alias("previous_listings_count"), F.col("median_price").alias("previous_median_price"))
+    return now.join(before, "period", "left").select(
+        "period", "listings_count", "median_price",
+        F.coalesce("previous_listings_count", F.lit(0)).alias("previous_listings_count"), "previous_median_price",
+        (F.col("listings_count") != F.coalesce("previous_listings_count", F.lit(0))).alias("revised"))

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearshift.config import Thresholds
+from gearshift.operators import adverts as AD
 from gearshift.operators import approx as AP
 from gearshift.operators import clean as C
 from gearshift.operators import describe as D
 from gearshift.operators import evaluate as E
 from gearshift.operators import forecast as FC
 from gearshift.operators import ingest as I
+from gearshift.operators import levels as LV
 from gearshift.operators import recommend as R
 from gearshift.operators import segments as S
 from gearshift.operators import series as SR
+from gearshift.operators import store as STORE
 from gearshift.plans import jobs as J
 from gearshift.session import checkpoint_base, work_dir
 from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, table_path
@@ -539,8 +542,8 @@ def expand_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_index_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures listed in the stored answers of the capture index."""
-    return I.parse_index_responses(_table(spark, folder, "index_responses"))
+    """Captures listed in the stored answers of the capture index; unreadable answers are set aside in a table."""
+    return J.index_captures(spark, _table(spark, folder, "index_responses"), work_dir(spark, "index-responses"))
 
 
 def filter_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -575,11 +578,17 @@ def attach_region(spark: SparkSession, folder: str) -> DataFrame:
     return I.attach_region(_table(spark, folder, "listing_rows"), _table(spark, folder, "provinces"))
 
 
+def _new_store(spark: SparkSession, folder: str, out: str) -> str:
+    """A store of its own for one run, holding the stored listings as batch 0."""
+    STORE.write_batch(_table(spark, folder, "stored_listings"), f"{out}/store", 0)
+    return f"{out}/store"
+
+
 def append_new_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The store merged with the collected batch: unseen (snapshot_date, url) pairs added."""
-    store = _table(spark, folder, "stored_listings")
-    batch = _with_arrival(_table(spark, folder, "listing_rows"))
-    return I.merge_listings(store, batch, ARRIVAL)
+    """The store after the collected batch was written to it: unseen (snapshot_date, url) pairs added."""
+    store = _new_store(spark, folder, work_dir(spark, "append"))
+    STORE.merge_batch(spark, store, _with_arrival(_table(spark, folder, "listing_rows")), ARRIVAL, 1)
+    return STORE.read_store(spark, store).select(*LISTING_COLUMNS)
 
 
 def consolidate_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -691,3 +700,51 @@ def collect_live_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Live pages parsed, stamped and merged into the store."""
     return J.collect_live_listings(spark, _table(spark, folder, "live_pages"), _table(spark, folder, "stored_listings"),
                                    _table(spark, folder, "provinces"), work_dir(spark, "collect-live"))
+
+
+def collect_sampled_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every capture chosen from the index answers; its listings go into the store."""
+    out = work_dir(spark, "sampled-captures")
+    return J.collect_sampled_captures(
+        spark, _table(spark, folder, "index_responses"), _table(spark, folder, "captured_pages"),
+        _table(spark, folder, "provinces"), _new_store(spark, folder, out), out)
+
+
+def refresh_market_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly market series after a new batch, and which months the batch revised."""
+    out = work_dir(spark, "refresh-series")
+    store = _new_store(spark, folder, out)
+    J.update_market_series(spark, store, out, 0)
+    return J.refresh_market_series(spark, store, out, _with_arrival(_table(spark, folder, "listing_rows")), ARRIVAL)
+
+
+# ---------------------------------------------------------------- adverts, quality and price levels
+
+def advert_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
+    """How long every advert stayed listed and how its price moved."""
+    return AD.advert_lifecycles(clean(spark, folder))
+
+
+def score_open_adverts(spark: SparkSession, folder: str) -> DataFrame:
+    """Adverts of the latest collection month against the median price of their cell."""
+    return J.open_advert_scores(spark, clustered(spark, folder), work_dir(spark, "open-adverts"))
+
+
+def backtest_buy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's buy score with what was known then, and what buying saved against waiting."""
+    return J.buy_score_backtest(spark, clustered(spark, folder), work_dir(spark, "buy-scores"))
+
+
+def listing_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows dropped and why, repeats and missing fields per source and snapshot month."""
+    return J.audit_listings(spark, raw_listings(spark, folder), _table(spark, folder, "provinces"), work_dir(spark, "audit"))
+
+
+def price_mix_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly price movement split into price and mix."""
+    return LV.price_mix_index(D.cluster_series(clustered(spark, folder)))
+
+
+def region_price_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """What each region asks for motorcycles of like age and mileage."""
+    return LV.region_price_levels(clustered(spark, folder), _table(spark, folder, "provinces"))

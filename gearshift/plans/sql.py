@@ -535,3 +535,98 @@ FROM stored_listings
 """
 
 STREAM_CELL_MONTH_COUNTS = f"SELECT cluster_id, period, listings_count, avg_price FROM ({CLUSTER_SERIES})"
+
+# One row per advert over its sightings; a sighting is a snapshot date with its lowest price.
+ADVERT_LIFECYCLES = f"""
+WITH d AS (SELECT url, snapshot_date, min(price) AS price FROM ({CLEAN_LISTINGS})
+           WHERE snapshot_date IS NOT NULL GROUP BY url, snapshot_date),
+     s AS (SELECT *, lag(price) OVER (PARTITION BY url ORDER BY snapshot_date) AS before FROM d)
+SELECT url, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, count(*) AS sightings,
+       CAST(max(snapshot_date) - min(snapshot_date) AS INTEGER) AS days_seen,
+       arg_min(price, snapshot_date) AS first_price, arg_max(price, snapshot_date) AS last_price,
+       count(*) FILTER (WHERE price < before) AS price_cuts, count(*) FILTER (WHERE price > before) AS price_rises,
+       100 * (arg_max(price, snapshot_date) - arg_min(price, snapshot_date)) / arg_min(price, snapshot_date)
+         AS price_change_pct
+FROM s GROUP BY url
+"""
+
+# Adverts seen in the latest snapshot month against the median price of their cell.
+SCORE_OPEN_ADVERTS = f"""
+WITH c AS (SELECT * FROM ({ASSIGN_CLUSTERS}) WHERE snapshot_date IS NOT NULL),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY snapshot_date DESC, price, cluster_id) AS place
+                FROM c WHERE last_day(snapshot_date) = (SELECT last_day(max(snapshot_date)) FROM c)),
+     scored AS (SELECT url, snapshot_date, cluster_id, price, m.median_price AS cell_median_price, coverage_status,
+                       100 * (m.median_price - price) / m.median_price AS relative_discount_pct
+                FROM ranked r JOIN ({CLUSTER_SUMMARY}) m ON r.cluster_id = m.age_band || '__' || m.km_band
+                WHERE place = 1)
+SELECT *, CASE WHEN relative_discount_pct >= 20 THEN 'cheap' WHEN relative_discount_pct >= 8 THEN 'fair'
+               WHEN relative_discount_pct <= -15 THEN 'expensive' ELSE 'normal' END AS value_label
+FROM scored
+"""
+
+# Each month of each eligible cell scored with what was known then, and what buying saved against waiting.
+BACKTEST_BUY_SCORES = f"""
+WITH s AS (SELECT cluster_id, period, median_price FROM ({CLUSTER_SERIES})
+           WHERE cluster_id IN (SELECT cluster_id FROM ({ELIGIBLE_SERIES}))),
+     m AS (SELECT a.cluster_id, a.period, a.median_price,
+                  quantile_cont(b.median_price, 0.5) FILTER (WHERE b.period <= a.period) AS historical_cluster_median,
+                  quantile_cont(b.median_price, 0.5) FILTER (
+                    WHERE b.period > a.period AND b.period <= last_day(a.period + INTERVAL 7 MONTH)) AS later
+           FROM s a JOIN s b USING (cluster_id) GROUP BY ALL),
+     p AS (SELECT *, historical_cluster_median - median_price AS buy_score,
+                  100 * (historical_cluster_median - median_price) / historical_cluster_median AS buy_score_pct FROM m)
+SELECT cluster_id, period, median_price, historical_cluster_median, buy_score, buy_score_pct,
+       CASE WHEN buy_score_pct >= 10 THEN 'good_buy_window' WHEN buy_score_pct >= 3 THEN 'slightly_convenient'
+            WHEN buy_score_pct <= -10 THEN 'expensive_window' ELSE 'neutral' END AS recommendation,
+       later AS later_median_price, 100 * (later - median_price) / median_price AS realised_saving_pct
+FROM p
+"""
+
+# Rows, repeats, drops by reason and missing fields per source and snapshot month.
+LISTING_QUALITY_REPORT = f"""
+WITH raw AS (SELECT *, row_number() OVER (PARTITION BY {', '.join(
+    c for c in ('listing_date', 'snapshot_date', 'source', 'brand', 'model', 'year', 'km', 'engine_cc', 'price', 'region',
+                'province', 'seller_type', 'is_2stroke', 'condition_score', 'has_documents', 'url', 'archive_url',
+                'source_page'))}) > 1 AS repeated FROM listing_rows),
+     t AS (SELECT {_text('source')} AS source, last_day({_date('snapshot_date')}) AS snapshot_month, repeated,
+                  {_date('listing_date')} AS listed, {_num('year')} AS year, {_num('price')} AS price, {_num('km')} AS km,
+                  {_num('engine_cc')} AS engine_cc, {_text('province')} AS province FROM raw),
+     f AS (SELECT *, CASE WHEN listed IS NULL THEN 'date' WHEN NOT coalesce(year BETWEEN 1960 AND 2026, false) THEN 'year'
+                          WHEN NOT coalesce(price > 0, false) THEN 'price' ELSE 'kept' END AS fate FROM t)
+SELECT source, snapshot_month, count(*) AS listings_count, count(*) FILTER (WHERE repeated) AS repeated_count,
+       count(*) FILTER (WHERE fate = 'kept') AS kept_count, count(*) FILTER (WHERE fate = 'date') AS no_date_count,
+       count(*) FILTER (WHERE fate = 'year') AS bad_year_count, count(*) FILTER (WHERE fate = 'price') AS bad_price_count,
+       count(*) FILTER (WHERE km IS NULL) AS missing_km_count,
+       count(*) FILTER (WHERE coalesce(engine_cc, 0) = 0) AS missing_engine_count,
+       count(*) FILTER (WHERE coalesce(province, '') NOT IN (SELECT province FROM provinces)) AS unknown_province_count
+FROM f GROUP BY source, snapshot_month
+"""
+
+# Monthly price movement split into price and mix over the cells.
+PRICE_MIX_INDEX = f"""
+WITH s AS (SELECT period, listings_count AS n, median_price AS p,
+                  quantile_cont(median_price, 0.5) OVER (PARTITION BY cluster_id) AS base FROM ({CLUSTER_SERIES})),
+     l AS (SELECT sum(n * base) / sum(n) AS usual FROM s)
+SELECT period, CAST(sum(n) AS BIGINT) AS listings_count, 100 * sum(n * p) / sum(n * base) AS price_index,
+       100 * (sum(n * base) / sum(n)) / any_value(usual) AS mix_index,
+       100 * (sum(n * p) / sum(n)) / any_value(usual) AS level_index
+FROM s, l GROUP BY period
+"""
+
+# Prices per region, relative to the median of their cell.
+REGION_PRICE_LEVELS = f"""
+SELECT p.region, count(*) AS listings_count, quantile_cont(price, 0.5) AS median_price,
+       quantile_cont(price / cell, 0.5) AS median_relative_price, 100 * (1 - quantile_cont(price / cell, 0.5)) AS discount_pct
+FROM (SELECT province, price, quantile_cont(price, 0.5) OVER (PARTITION BY cluster_id) AS cell FROM ({ASSIGN_CLUSTERS})) c
+JOIN provinces p ON c.province = p.province GROUP BY p.region
+"""
+
+# The monthly series of the store before and after a batch was merged into it.
+REFRESH_MARKET_SERIES = f"""
+WITH merged AS ({APPEND_NEW_LISTINGS}),
+     now AS (SELECT * FROM (WITH listing_rows AS (SELECT * FROM merged) {MONTHLY_MARKET_SERIES})),
+     old AS (SELECT * FROM (WITH listing_rows AS (SELECT * FROM stored_listings) {MONTHLY_MARKET_SERIES}))
+SELECT period, now.listings_count, now.median_price, coalesce(old.listings_count, 0) AS previous_listings_count,
+       old.median_price AS previous_median_price, now.listings_count <> coalesce(old.listings_count, 0) AS revised
+FROM now LEFT JOIN old USING (period)
+"""
