@@ -339,39 +339,30 @@ def price_histogram(classified: DataFrame, bins: int = 24) -> DataFrame:
     the type's own trimmed range; empty bins included.
 
     The p99, the type bounds and the bin counts all come from price counts per
-    type, never from the listings themselves.
+    type, never from the listings themselves, which are scanned once.
     """
     counts = _with_p99(price_counts(classified, "motorcycle_type"))
     kept = F.col("price") <= F.col("p99")
-    bounds = (
-        counts.groupBy("motorcycle_type")
-        .agg(F.sum("n").alias("type_count"),
-             F.min(F.when(kept, F.col("price"))).alias("lo"),
-             F.max(F.when(kept, F.col("price"))).alias("hi"))
-        .filter(F.col("lo").isNotNull())
-        .withColumns({
-            "lo": F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")),
-            "hi": F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")),
-        })
-    )
-    # One row per motorcycle type: a handful of rows, safe to broadcast.
+    of_type = Window.partitionBy("motorcycle_type")
     # Prices above the p99 are left out of the sums, not filtered: a filter would
     # be pushed below the price counts, which could then no longer be shared.
-    binned = (
-        counts.join(F.broadcast(bounds), "motorcycle_type")
-        .withColumn("bin", F.least(
-            F.floor((F.col("price") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int"),
-            F.lit(bins - 1)))
-        .groupBy("motorcycle_type", "bin").agg(F.sum(F.when(kept, F.col("n"))).alias("count"))
-    )
-    grid = bounds.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    ranged = counts.select(
+        "motorcycle_type", "price", F.when(kept, F.col("n")).alias("n"), F.sum("n").over(of_type).alias("type_count"),
+        F.min(F.when(kept, F.col("price"))).over(of_type).alias("lo"),
+        F.max(F.when(kept, F.col("price"))).over(of_type).alias("hi"))
+    point = F.when(F.col("lo") == F.col("hi"), 0.5).otherwise(0.0)
+    bounded = ranged.where("lo is not null").withColumns({"lo": F.col("lo") - point, "hi": F.col("hi") + point})
     width = (F.col("hi") - F.col("lo")) / bins
+    place = F.floor((F.col("price") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))).cast("int")
+    binned = bounded.groupBy("motorcycle_type", "type_count", "lo", "hi", F.least(place, F.lit(bins - 1)).alias("bin")).agg(
+        F.sum("n").alias("count"))
+    filled = binned.groupBy("motorcycle_type", "type_count", "lo", "hi").agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     return (
-        grid.join(binned, ["motorcycle_type", "bin"], "left")
-        .select("motorcycle_type", F.col("bin").cast("int").alias("bin"),
-                (F.col("lo") + F.col("bin") * width).alias("bin_low"),
+        filled.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select("motorcycle_type", "bin", (F.col("lo") + F.col("bin") * width).alias("bin_low"),
                 (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_high"),
-                F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+                F.coalesce(F.try_element_at("counts", F.col("bin")), F.lit(0)).cast("long").alias("count"),
                 F.col("type_count").cast("long").alias("type_count"))
         .orderBy("motorcycle_type", "bin")
     )

@@ -81,7 +81,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     """Write a stage; CSV gets a header and empty fields for missing values."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).option("emptyValue", "").csv(path)
+        writer.option("header", True).option("escape", "\"").option("emptyValue", "").csv(path)
     else:
         writer.format(fmt).save(path)
     return path

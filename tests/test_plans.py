@@ -46,7 +46,7 @@ def test_values_are_parsed_once_and_listings_scanned_once(spark):
     cells = Q.cluster_summary(spark, data_dir("sf0.001"))
     # Two replacements for each of the four numbers that the summary needs.
     assert physical(cells).split("== Initial Plan ==")[0].count("regexp_replace") <= 8
-    for query in (Q.price_profile, Q.band_box_stats, Q.price_age_trend):
+    for query in (Q.price_profile, Q.band_box_stats, Q.price_age_trend, Q.price_histogram):
         df = query(spark, data_dir("sf0.001"))
         df.collect()
         assert physical(df).split("== Initial Plan ==")[0].count("FileScan") == 1
