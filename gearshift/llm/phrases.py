@@ -81,13 +81,21 @@ def search_terms(counts: DataFrame, items: DataFrame, window: int = WINDOW) -> D
 
 
 def build_index(docs: DataFrame, terms: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Postings (word, doc_id, position, before, after) of the words in ``terms`` over all of ``docs``."""
+    """Postings (word, doc_id, position, before, after) of the words in ``terms`` over all of ``docs``.
+
+    Few terms go to every task.  More of them meet the documents' words in a
+    shuffle that carries numbers only; texts are then cut at the places found.
+    """
     wanted = terms.select("word").distinct()
+    texts = docs.select("doc_id", words(F.col("text")).alias("tokens"), F.xxhash64("doc_id", "text").alias("row"))
     if wanted.limit(BROADCAST_TERMS + 1).count() <= BROADCAST_TERMS:
-        wanted = F.broadcast(wanted)
-    placed = docs.select("doc_id", words(F.col("text")).alias("tokens")).select(
-        "doc_id", "tokens", F.posexplode("tokens").alias("position", "word"))
-    return placed.join(wanted, "word").select(
+        placed = texts.select("doc_id", "tokens", F.posexplode("tokens").alias("position", "word")).join(F.broadcast(wanted), "word")
+    else:
+        found = (texts.select("row", F.posexplode("tokens").alias("position", "word")).join(wanted, "word", "left_semi")
+                 .groupBy("row").agg(F.collect_set("position").alias("places")))
+        placed = texts.join(found, "row").select("doc_id", "tokens", F.explode("places").alias("position")).withColumn(
+            "word", F.get("tokens", "position"))
+    return placed.select(
         "word", "doc_id", "position", _before(F.col("tokens"), F.col("position"), window - 1).alias("before"),
         F.slice("tokens", F.col("position") + 2, window - 1).alias("after"))
 

@@ -12,7 +12,8 @@ from gearshift.llm.neardup import near_duplicates
 from gearshift.llm.packing import byte_tokens, pack
 from gearshift.llm.phrases import contamination
 from gearshift.llm.pieces import round_trip
-from gearshift.llm.urls import url_verdicts
+from gearshift.llm.sampling import hashed_rows
+from gearshift.llm.urls import shown_labels, url_verdicts
 from gearshift.llm.warc import read_archives, write_archives
 from gearshift.session import checkpoint_base, work_dir
 
@@ -71,11 +72,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow or block every page by its URL; pages of low quality are what to block."""
+def page_verdicts(spark: SparkSession, folder: str, sample: int = 100_000) -> DataFrame:
+    """Whether to allow or block every page by its URL.
+
+    Rules are mined from up to ``sample`` pages, chosen by a hash and labelled by what they show.
+    """
     checkpoint_base(spark)
-    labels = _table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("blocked"))
-    return url_verdicts(_table(spark, folder, "pages"), labels)
+    pages = _table(spark, folder, "pages")
+    return url_verdicts(pages, shown_labels(hashed_rows(pages, "page_id", sample)))
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

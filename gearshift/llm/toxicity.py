@@ -12,8 +12,9 @@ Indicators are chosen greedily until each toxic document holds several or
 none is left that enough documents share.
 
 Null and empty texts have no spans and the score of a text without any toxic
-word.  Texts are read whole; chains are cut every ``CHAIN`` words so that long
-texts are computed side by side.
+word.  Texts are read whole.  Chains are cut every ``CHAIN`` words so that long texts
+are computed side by side; scoring carries the messages across the cuts, so that
+marginals are those of the uncut chain, while the fit takes pieces as chains.
 """
 
 from __future__ import annotations
@@ -76,29 +77,61 @@ def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, at < np.repeat(first[1:], pieces)
 
 
-def _ratios(odds: np.ndarray, real: np.ndarray, chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Forward and backward messages, toxic over clean.
+def _ratios(odds: np.ndarray, real: np.ndarray, chain: np.ndarray, before: np.ndarray | float = 1, after: np.ndarray | float = 1
+            ) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward messages, toxic over clean, given those that reach each chain from ``before`` and ``after`` it.
 
     With two states a message is fixed by one ratio, so no scaling is needed.
     """
     enter, leave, stay = np.exp(chain[1:]).astype(odds.dtype)
     ahead, back = np.empty_like(odds), np.ones_like(odds)
-    ahead[0] = odds[0]
+    ahead[0], back[-1] = odds[0] * before, after
     for t in range(1, len(odds)):
         ahead[t] = odds[t] * (enter + stay * ahead[t - 1]) / (1 + leave * ahead[t - 1])
     for t in range(len(odds) - 2, -1, -1):
         later = odds[t + 1] * back[t + 1]
-        back[t] = np.where(real[t + 1], (leave + stay * later) / (1 + enter * later), 1)
+        back[t] = np.where(real[t + 1], (leave + stay * later) / (1 + enter * later), after)
     return ahead, back
 
 
+def _passed_on(odds: np.ndarray, real: np.ndarray, gain: float, loss: float, stay: float, place: np.ndarray, step: int
+               ) -> np.ndarray:
+    """The message that reaches each piece from the pieces before it (``step`` 1) or after it (-1) in its text.
+
+    A word turns a message r into (gain + stay o r) / (1 + loss o r) with its odds o,
+    so a whole piece acts as the product of 2 x 2 matrices.  ``place`` numbers the
+    pieces of each text from the end at which messages start.
+    """
+    a, b, c, d = np.ones(odds.shape[1]), np.zeros(odds.shape[1]), np.zeros(odds.shape[1]), np.ones(odds.shape[1])
+    for t in range(len(odds))[::step]:
+        o, here = odds[t].astype(np.float64), real[t]
+        new = gain * c + stay * o * a, gain * d + stay * o * b, c + loss * o * a, d + loss * o * b
+        size = np.maximum(np.maximum(new[0], new[1]), np.maximum(new[2], new[3]))
+        a, b, c, d = (np.where(here, x / size, y) for x, y in zip(new, (a, b, c, d)))
+    message, order = np.ones(odds.shape[1]), np.argsort(place, kind="stable")
+    begin = np.searchsorted(place[order], np.arange(place.max() + 2))
+    for k in range(1, len(begin) - 1):
+        now = order[begin[k]:begin[k + 1]]
+        source = now - step
+        r = message[source]
+        message[now] = (a[source] * r + b[source]) / (c[source] * r + d[source])
+    return message
+
+
 def _marginals(score: np.ndarray, first: np.ndarray, chain: np.ndarray) -> np.ndarray:
     """Probability that each word is toxic."""
     out = np.zeros(len(score), np.float32)
     if len(score):
         at, real = _chains(first)
         odds = np.exp(np.clip(score + np.float32(chain[0]), -30, 30))[np.minimum(at, len(score) - 1)]
-        ahead, back = _ratios(odds, real, chain)
+        enter, leave, stay = np.exp(chain[1:])
+        pieces = -(-np.diff(first) // CHAIN)
+        place = np.arange(int(pieces.sum())) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        before = after = 1.0
+        if place.any():
+            before = _passed_on(odds, real, enter, leave, stay, place, 1)
+            after = _passed_on(odds, real, leave, enter, stay, np.repeat(pieces, pieces) - 1 - place, -1)
+        ahead, back = _ratios(odds, real, chain, before, after)
         both = ahead * back
         out[at[real]] = (both / (1 + both))[real]
     return out
@@ -173,7 +206,9 @@ def fit_span_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, steps
     target = (np.max(found, axis=0) >= 0) & toxic[doc] if len(doc) else np.zeros(0, bool)
     weights, chain = _fit_chain(found, target, first, len(known), steps)
     marginal = _marginals(sum(weights[f] for f in found), first, chain)
-    mean = toxic.mean() if len(toxic) else 0.0
+    if not toxic.any():
+        return SpanModel(known, weights, chain, np.array([-4.0, 0, 0]))
+    mean = toxic.mean()
     share = np.where(toxic, toxic_share / max(mean, 1e-9), (1 - toxic_share) / max(1 - mean, 1e-9))
     return SpanModel(known, weights, chain, _logistic(_document_features(marginal, first), toxic, share))
 

@@ -146,6 +146,18 @@ def test_contamination_matches_every_window(spark):
             len(words), len(hit), len(found), names, bool(hit)), (i, t)
 
 
+def test_many_search_terms_are_joined_without_word_lists(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "x c d"), (2, None), (3, "c c")], "doc_id long, text string")
+    terms = spark.createDataFrame([("c",), ("e",)], "word string")
+    few = sorted(tuple(r) for r in phrases.build_index(docs, terms).fillna(0).collect())
+    monkeypatch.setattr(phrases, "BROADCAST_TERMS", 0)
+    index = phrases.build_index(docs, terms)
+    assert sorted(tuple(r) for r in index.fillna(0).collect()) == few and len(few) == 7
+    plan = index._jdf.queryExecution().optimizedPlan().toString()
+    semi = plan[plan.index("LeftSemi"):]
+    assert "position" in semi and "tokens" not in semi.split("Relation")[0].split("Generate")[0]
+
+
 def test_secrets_are_scanned_once_and_masked(spark):
     key = "AKIA" + "ABCD1234" * 2
     texts = [f"é token = 'abcdef-123' {key}", f"é token = 'abcdef-123' {key}", "password: short", None,
@@ -226,6 +238,22 @@ def test_chain_marginals_match_enumeration():
     assert toxicity._marginals(score, np.array([0, 7]), chain) == pytest.approx(toxic / total, abs=1e-5)
 
 
+def test_marginals_of_long_texts_are_those_of_uncut_chains(monkeypatch):
+    rng = np.random.default_rng(8)
+    sizes = [200, 0, 1, 64, 65, 700]
+    first, score = np.append(0, np.cumsum(sizes)), rng.normal(scale=2, size=sum(sizes)).astype(np.float32)
+    chain = np.array([-0.5, -1.0, -0.7, 1.5])
+    cut = toxicity._marginals(score, first, chain)
+    monkeypatch.setattr(toxicity, "CHAIN", 1000)
+    assert np.allclose(cut, toxicity._marginals(score, first, chain), atol=1e-4)
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = documents(spark, ["some text", None, ""])
+    model = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert all(r.score < 0.5 for r in docs.select(toxicity.toxicity(F.col("text"), model)["score"].alias("score")).collect())
+
+
 def test_language_network_gradient_and_accuracy(spark):
     rng = random.Random(5)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["xer", "zud", "qok"]}

@@ -33,6 +33,33 @@ def test_mined_rules_block_what_labels_share(spark):
     assert all((r.verdict == "block") == (r.page_id % 3 == 0) for r in got)
 
 
+def test_many_shared_query_keys_stay_cheap_and_the_smallest_rules_remain(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"https://a.example.org/x/{i}?" + "&".join(f"k{k}=1" for k in range(30) if rng.random() < 0.95), i % 2 == 0)
+            for i in range(40)]
+    rows += [(f"https://b.example.org/{'bad' if i % 2 else 'good'}/{i}/deep?id={i}", i % 2 == 1) for i in range(60)]
+    rows += [(None, True), ("no scheme", None)]
+    mined = urls.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"), confidence=0.9).collect()
+    assert {(*r.tokens, r.confidence, r.support) for r in mined} == {
+        (f"path={path}", 1.0, 0.3) for path in ("bad", "bad/0", "bad/0/deep")}
+
+
+def test_rules_join_tokens_that_are_harmless_alone(spark):
+    rows = [(f"https://{h}.example.org/{p}/{i}", h == "a" and p == "x") for i in range(15) for h in "abc" for p in "xyz"]
+    mined = urls.mine_rules(spark.createDataFrame(rows, "url string, blocked boolean"), confidence=0.9).collect()
+    assert {frozenset(r.tokens) for r in mined} == {
+        frozenset({host, path}) for host in ("host=a.example.org", "word=a") for path in ("path=x", "path=x/0")}
+
+
+def test_pages_are_labelled_by_host_words_and_readable_text(spark):
+    long = "<p>" + "text " * 60 + "</p>"
+    rows = [(1, "http://my-casino7.example.com/", long), (2, "http://a.example.com/casino", long), (3, None, long),
+            (4, "http://a.example.com/", "<script>" + "x" * 500 + "</script><p>short</p>"), (5, "http://alphabet.example.com/", long),
+            (6, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id for r in urls.shown_labels(pages).where("blocked").collect()} == {1, 4, 6}
+
+
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(covertree, "HOME", 100)
     monkeypatch.setattr(covertree, "VISIT", 150)

@@ -56,5 +56,27 @@ def test_near_duplicates_are_dropped_by_row_where_ids_repeat(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, c), (1, a), (2, b), (3, d), (5, "")]
 
 
+def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
+    item, clean = " ".join(prose(900, 12)), " ".join(prose(1))
+    rows = [(1, clean), (1, clean + " " + item), (None, clean), (None, item), (2, None), (3, clean)]
+    folder = folder_of(spark, tmp_path / "tables", [], [], [(1, item)])
+    docs = spark.createDataFrame([(i, t, None, None, 99, "kept", 1) for i, t in rows], DOCS)
+    got = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in got.collect()) == [(0, clean), (1, clean), (2, ""), (3, clean)]
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    text = " ".join(prose(5)) + " token=abcdefgh"
+    folder = folder_of(spark, tmp_path / "tables", [], [], [(1, None)])
+    names = ("row", "score", "hit", "clean", "number_of_row", "toxicity_of_text", "secrets_of_text", "tokens", "component_id")
+    docs = spark.createDataFrame([(1, text, 9, *names), (1, text + " x", 9, *names)],
+                                 "doc_id long, text string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder)
+    row, = docs.collect()
+    assert tuple(row)[3:] == names and row.text.endswith("[secret]")
+
+
 def test_pipeline_of_empty_tables_is_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(spark, tmp_path / "tables", [], [], [])).isEmpty()
