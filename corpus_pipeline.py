@@ -23,8 +23,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below one half."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = train(docs, labels.where(~held_out(F.col("doc_id"))))
-    scored = docs.withColumn("toxicity_of_text", toxicity(F.col("text"), model)["score"])
-    return scored.where("toxicity_of_text < 0.5").select(*docs.columns)
+    scored = docs.select(F.struct("*").alias("row"), toxicity(F.col("text"), model)["score"].alias("score"))
+    return scored.where("score < 0.5").select("row.*")
+
+
+def by_row(docs: DataFrame, distinct: bool = False) -> DataFrame:
+    """Rows as ``row``, with their text and a ``doc_id`` of their own: the given ids, or numbers where these repeat or are missing.
+
+    With ``distinct``, one row of each id and text stays.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows
+    if distinct:
+        rows = rows.dropDuplicates(["doc_id", "text"])
+    return written(rows.orderBy(F.asc_nulls_last("doc_id"), "text").withColumn("doc_id", F.monotonically_increasing_id()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,32 +46,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Where ids repeat or are missing, rows are numbered in the order of their
     ids and judged by that number; of rows with the same id and text one stays.
     """
-    rows, key = docs, "doc_id"
-    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        key = "number_of_row"
-        rows = written(docs.dropDuplicates(["doc_id", "text"]).orderBy(F.asc_nulls_last("doc_id"), "text")
-                       .withColumn(key, F.monotonically_increasing_id()))
-    copies = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle=5).where("not kept")
-    return rows.join(copies.select(F.col("doc_id").alias(key)), key, "left_anti").select(*docs.columns)
+    rows = by_row(docs, distinct=True)
+    copies = near_duplicates(rows, shingle=5).where("not kept").select("doc_id")
+    return rows.join(copies, "doc_id", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a ten-word passage of any benchmark item."""
-    items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = contamination(docs, items).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a ten-word passage of any benchmark item, judged row by row."""
+    items, rows = spark.read.parquet(f"{folder}/benchmark.parquet"), by_row(docs)
+    leaks = contamination(rows, items).where("contaminated").select("doc_id")
+    return rows.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets in their texts masked and n_chars counted anew."""
     _, ledger = secrets_by_document(docs)
-    hits = ledger.where(F.size("findings") > 0).select(
-        F.col("blob").alias("blob_of_text"), F.col("findings").alias("secrets_of_text"))
-    found = docs.withColumn("blob_of_text", blob_id(F.col("text"))).join(hits, "blob_of_text", "left")
-    clean = found.withColumn("text", F.when(
-        F.col("secrets_of_text").isNotNull(), masked(F.col("text"), F.col("secrets_of_text"))).otherwise(F.col("text")))
-    length = F.when(F.col("secrets_of_text").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", length).select(*docs.columns)
+    hits = ledger.where(F.size("findings") > 0).select("blob", "findings")
+    found = docs.select(F.struct("*").alias("row"), blob_id(F.col("text")).alias("blob")).join(hits, "blob", "left")
+    text, hit = F.col("row.text"), F.col("findings").isNotNull()
+    clean = found.select("row", F.when(hit, masked(text, F.col("findings"))).otherwise(text).alias("clean"), hit.alias("hit"))
+    changed = {"text": F.col("clean"), "n_chars": F.when(
+        F.col("hit"), F.char_length("clean").cast("long")).otherwise(F.col("row.n_chars"))}
+    return clean.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
