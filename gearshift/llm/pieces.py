@@ -6,7 +6,8 @@ first, then leftmost; the best pair is merged and its new neighbours enter the
 agenda, until none is left.  Characters without a piece become bytes.
 
 No piece goes on past the space that begins the next word, which is checked
-when the vocabulary is read.  Words are therefore merged apart from each other and
+when the vocabulary is read.  Words are therefore merged apart from each other, as are
+their parts between two characters that no piece holds side by side, and
 remembered, up to ``REMEMBERED`` of them in a worker.  Every word new to a
 slice of an Arrow batch is also encoded by the sentencepiece library, and a
 difference is an error: such a vocabulary needs rules that this module lacks.
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 import codecs
 import functools
-import heapq
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,35 +41,37 @@ SLICE = 1 << 21
 codecs.register_error("mark per byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
-def merged(word: str, scores: dict[str, float]) -> list[str]:
-    """Pieces of a word: neighbours are joined by falling score, from the left where scores are equal."""
+def merged(word: str, order: dict[str, float]) -> list[str]:
+    """Pieces of a word: neighbours are joined by rising ``order`` (falling score), from the left where it is equal."""
+    agenda = [(order[pair], k, pair) for k, pair in enumerate(map(add, word, word[1:])) if pair in order]
+    if not agenda:
+        return list(word)
+    heapify(agenda)
     parts, n = list(word), len(word)
-    before, after, agenda = list(range(-1, n - 1)), list(range(1, n + 1)), []
-
-    def offer(left: int) -> None:
-        piece = parts[left] + parts[after[left]]
-        if piece in scores:
-            heapq.heappush(agenda, (-scores[piece], left, piece))
-
-    for k in range(n - 1):
-        offer(k)
+    before, after = list(range(-1, n)), list(range(1, n + 2))
     while agenda:
-        _, left, piece = heapq.heappop(agenda)
+        _, left, piece = heappop(agenda)
         right = after[left]
         # Pairs of which a side has been merged with others since are void.
-        if not parts[left] or right >= n or parts[left] + parts[right] != piece:
+        if right >= n or not parts[left] or parts[left] + parts[right] != piece:
             continue
-        parts[left], parts[right], after[left] = piece, "", after[right]
-        if after[left] < n:
-            before[after[left]] = left
-            offer(left)
-        if before[left] >= 0:
-            offer(before[left])
+        parts[left], parts[right] = piece, ""
+        after[left] = right = after[right]
+        before[right] = left
+        if right < n:
+            pair = piece + parts[right]
+            if pair in order:
+                heappush(agenda, (order[pair], left, pair))
+        left = before[left]
+        if left >= 0:
+            pair = parts[left] + piece
+            if pair in order:
+                heappush(agenda, (order[pair], left, pair))
     return [part for part in parts if part]
 
 
 class Vocabulary(dict):
-    """Pieces, scores and ids of a model file; as a mapping, the ids of words as little-endian bytes."""
+    """Pieces, merge order and ids of a model file; as a mapping, the ids of words as little-endian bytes."""
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -79,7 +83,9 @@ class Vocabulary(dict):
                  if not (self.control[k] or library.is_byte(k) or library.is_unknown(k))}
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in named):
             raise ValueError("pieces of this vocabulary reach past the end of a word")
-        self.scores = {piece: library.get_score(k) for piece, k in named.items()}
+        #: Characters that stand next to each other in some piece; no merge crosses any other two.
+        self.pairs = {pair for piece in named for pair in map(add, piece, piece[1:])}
+        self.order = {piece: -library.get_score(k) for piece, k in named.items()}
         self.ids = {piece: k.to_bytes(4, "little") for piece, k in named.items()}
         self.starts_word = np.zeros(len(every), bool)
         self.starts_word[[k for piece, k in named.items() if piece.startswith(SPACE)]] = True
@@ -91,10 +97,19 @@ class Vocabulary(dict):
         if library.unk_id() >= 0:
             self.surface[library.unk_id()] = " ⁇ ".encode()
         self.new: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = b"".join(self.ids[part] if part in self.ids else self._spelled(part) for part in merged(word, self.scores))
-        self.new[word] = ids
+        if word in self.older:
+            self[word] = ids = self.older[word]
+            return ids
+        cuts = [k for k, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.pairs]
+        if cuts:
+            ids = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        else:
+            ids = b"".join([self.ids[part] if part in self.ids else self._spelled(part) for part in merged(word, self.order)])
+        if word[0] == SPACE:
+            self.new[word] = ids
         if len(word) <= LONG:
             self[word] = ids
         return ids
@@ -115,7 +130,9 @@ class Vocabulary(dict):
             if self.new[word] != np.array(ids, "<i4").tobytes():
                 raise ValueError(f"the library splits {word[:80]!r} in another way")
         self.new.clear()
-        if len(self) > REMEMBERED:
+        # Words that aren't met again before as many others are forgotten.
+        if len(self) > REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
 
     def decode(self, ids: np.ndarray) -> str:
