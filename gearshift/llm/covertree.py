@@ -1,15 +1,20 @@
 """Near-duplicate vectors: all pairs of at least a given cosine, by cover trees.
 
 Vectors are scaled to length one, where a cosine bound is a distance bound.
-The top of the tree is a set of centres; every vector belongs to its nearest
-centre's cell, and visits other cells only if their covering radius leaves
-room for a partner.  Inside a cell both sides are split further, each level
+The top of the tree is a set of centres, more of them for larger tables if that
+helps; every vector belongs to its nearest centre's cell, and visits other cells only
+if their covering radius and the plane between both centres leave room for a partner.  Inside a cell both sides are split further, each level
 with half the radius of the one above, and pairs of nodes are dropped if their
 centres lie further apart than both radii and the bound.  What remains is
 compared exactly.  Where vectors have no structure at a level (too many
 children), the node isn't split and its members are compared in blocks.
 
-Equal vectors are merged first.  Null and zero vectors, and vectors with null
+Clustered vectors are thus sent to a few small cells each.  Vectors that all lie about
+equally far apart can't be pruned by any radius; comparing them exactly takes work that
+grows with the square of their number, in blocks of bounded size.
+
+Equal vectors are merged first.  Of rows that repeat a vec_id with different vectors, one
+is compared for all; an empty table gives an empty result.  Null and zero vectors, and vectors with null
 or non-finite parts, are linked with nothing.
 """
 
@@ -28,7 +33,8 @@ from gearshift.session import checkpoint_base, ship_package
 LEAF, CHILDREN = 256, 32
 #: Vectors of one cell compared in one task, on either side.
 HOME, VISIT = 16_384, 32_768
-CENTRES = 64
+#: Most top cells, and the fewest vectors that a cell should have on average.
+CENTRES, SMALL_CELL = 4096, 2048
 LINKS = "id long, links long, near long"
 
 
@@ -151,51 +157,79 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         (F.col("vec_id") == component).alias("kept"))
 
 
+def reach(points: np.ndarray, centres: np.ndarray, bound: float) -> tuple[np.ndarray, np.ndarray]:
+    """Distances to all centres, and whether a centre's cell may hold a partner within ``bound``.
+
+    A partner in another cell lies beyond the plane halfway between both centres,
+    so a vector that is further than the bound from that plane has none there.
+    """
+    away = np.sqrt(np.maximum(0, 2 - 2 * (points @ centres.T)))
+    home = away.argmin(axis=1)
+    apart = np.sqrt(np.maximum(1e-12, 2 - 2 * (centres @ centres.T)))[home]
+    return away, (away**2 - away.min(axis=1)[:, None]**2) / (2 * apart) <= bound + 1e-5
+
+
+def top_level(sample: np.ndarray, total: int, bound: float) -> np.ndarray:
+    """Centres of the top cells: as many as move the fewest rows between tasks, judged on the sample.
+
+    Clustered vectors get many small cells and visit few of them.  Where nothing can be told
+    apart every vector visits all cells, and few large ones are best.
+    """
+    best, chosen, count = np.inf, sample[:1], 1
+    while count <= min(len(sample), -(-total // SMALL_CELL)):
+        visits = reach(sample[-1024:], sample[:count], bound)[1].sum(axis=1).mean()
+        moved = visits * -(-total // (count * HOME)) + np.ceil(visits * total / count / VISIT)
+        if moved <= 1.05 * best:
+            best, chosen = min(best, moved), sample[:count]
+        count *= 2
+    return chosen
+
+
 def _cell_links(single: DataFrame, cosine: float) -> DataFrame:
     """Links of every vector with all others, cell by cell."""
     spark = single.sparkSession
     total = single.count()
     if total == 0:
         return spark.createDataFrame([], LINKS)
-    # The top level grows with the table up to a fixed size, which is what every task receives.
-    top = hashed_rows(single, "id", min(CENTRES, -(-total // HOME))).select("vector").toArrow()
-    centres = _unit(top["vector"])
     bound = float(np.sqrt(2 - 2 * cosine))
+    some = hashed_rows(single, "id", CENTRES).orderBy(F.xxhash64("id"), "id").select("vector").toArrow()
+    centres = top_level(_unit(some["vector"]), total, bound)
 
-    def distances(batch: pa.RecordBatch) -> np.ndarray:
-        cosines = _unit(pa.chunked_array([batch["vector"]])) @ centres.T
-        return np.sqrt(np.maximum(0, 2 - 2 * cosines))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for batch in batches:
-            if batch.num_rows:
-                away = distances(batch)
-                yield pa.record_batch({"id": batch["id"], "cell": away.argmin(axis=1), "away": away.min(axis=1)})
-
-    cells = single.mapInArrow(assign, "id long, cell long, away double").groupBy("cell").agg(
-        F.max("away").alias("radius"), F.count("*").alias("n")).collect()
-    radius, parts = np.full(len(centres), -1.0), np.ones(len(centres), np.int64)
-    for row in cells:
-        radius[row["cell"]], parts[row["cell"]] = row["radius"], -(-row["n"] // HOME)
-    visits = -(-total // VISIT)
+            for start in range(0, batch.num_rows, 1024):
+                part = batch.slice(start, 1024)
+                yield part, *reach(_unit(pa.chunked_array([part["vector"]])), centres, bound)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        radius, homes, visitors = np.full(len(centres), -1.0), np.zeros(len(centres), int), np.zeros(len(centres), int)
+        for _, away, near in slices(batches):
+            home = away.argmin(axis=1)
+            np.maximum.at(radius, home, away.min(axis=1))
+            homes += np.bincount(home, minlength=len(centres))
+            visitors += near.sum(axis=0)
+        yield pa.record_batch({"cell": np.arange(len(centres)), "radius": radius, "homes": homes, "visitors": visitors})
+
+    cells = single.mapInArrow(measure, "cell long, radius double, homes long, visitors long").groupBy("cell").agg(
+        F.max("radius").alias("radius"), F.sum("homes").alias("homes"), F.sum("visitors").alias("visitors")).orderBy("cell").toPandas()
+    radius = cells["radius"].to_numpy()
+    parts, visits = (np.maximum(1, -(-cells[c].to_numpy() // size)) for c, size in (("homes", HOME), ("visitors", VISIT)))
+
+    def copied(row: np.ndarray, cell: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row and cell once for each of its cell's ``times``, with the number of the copy."""
+        n = times[cell]
+        return np.repeat(row, n), np.repeat(cell, n), np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
 
     def deal(batches: Iterator[pa.RecordBatch], visiting: bool) -> Iterator[pa.RecordBatch]:
         """A home row goes to one part of its cell for every group of visitors, a visitor to every part of its cells."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            away, ids = distances(batch), batch["id"].to_numpy()
-            spread = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        for batch, away, near in slices(batches):
+            spread = (batch["id"].to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
             if visiting:
-                row, cell = np.nonzero(away <= radius + bound + 1e-6)
-                copies = parts[cell]
-                part = np.arange(int(copies.sum())) - np.repeat(np.cumsum(copies) - copies, copies)
-                row, cell = np.repeat(row, copies), np.repeat(cell, copies)
-                visit = (spread[row] % np.uint64(visits)).astype(np.int64)
+                row, cell, part = copied(*np.nonzero(near & (away <= radius + bound + 1e-6)), parts)
+                visit = spread[row].astype(np.int64) % visits[cell]
             else:
-                row, visit = np.repeat(np.arange(len(ids)), visits), np.tile(np.arange(visits), len(ids))
-                cell = away.argmin(axis=1)[row]
-                part = (spread[row] // np.uint64(visits)).astype(np.int64) % parts[cell]
+                row, cell, visit = copied(np.arange(batch.num_rows), away.argmin(axis=1), visits)
+                part = (spread[row] >> np.uint64(12)).astype(np.int64) % parts[cell]
             for k in range(0, len(row), 8192):
                 s = slice(k, k + 8192)
                 taken = batch.take(pa.array(row[s]))

@@ -49,7 +49,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials, access keys, long hexadecimal strings and private keys in every document."""
-    found, _ = secrets.secrets_by_document(_table(spark, folder, "documents"))
+    found = secrets.secrets_with_ledger(_table(spark, folder, "documents"), f"{work_dir(spark, 'secrets')}/ledger")
     kinds = F.transform("findings", lambda f: f["kind"])
     count = [(F.size("findings") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
              for kind in ("assign", "access", "hex")]

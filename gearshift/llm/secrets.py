@@ -90,7 +90,8 @@ def scan_new_blobs(versions: DataFrame, ledger: DataFrame | None = None, version
 
 def findings_by_path(docs: DataFrame, ledger: DataFrame, key: str = "doc_id", version: str = VERSION) -> DataFrame:
     """``key`` and findings of every row of ``docs``, from the ledger."""
-    known = ledger.where((F.col("rule_version") == version) & (F.size("findings") > 0)).select("blob", "findings")
+    known = (ledger.where((F.col("rule_version") == version) & (F.size("findings") > 0))
+             .select("blob", "findings").dropDuplicates(["blob"]))
     return (docs.select(key, blob_id(F.col("text")).alias("blob")).join(known, "blob", "left")
             .select(key, F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")))
 
@@ -103,6 +104,18 @@ def secrets_by_document(docs: DataFrame, ledger: DataFrame | None = None) -> tup
     return findings_by_path(docs, known), new
 
 
+def secrets_with_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id`` and findings of every row, with a ledger kept at ``path`` from run to run.
+
+    Only contents that the ledger lacks under this rule version are scanned; their rows are added to it.
+    """
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(path)
+    ledger = spark.read.schema(LEDGER).parquet(path)
+    scan_new_blobs(docs.select(F.col("doc_id").alias("row"), "text"), ledger).write.mode("append").parquet(path)
+    return findings_by_path(docs, spark.read.schema(LEDGER).parquet(path))
+
+
 def listed(findings: Column) -> Column:
     """``kind:start:end`` of all findings, comma-joined."""
     return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))

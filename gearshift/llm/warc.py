@@ -22,6 +22,7 @@ import re
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
@@ -73,8 +74,10 @@ def _originals(pages: DataFrame, least: int) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int = 300,
-                   date: str = "2000-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) as .warc.zst data below ``folder``, one archive per task.
+                   date: str = "2000-01-01T00:00:00Z", most: int = 256 << 20) -> None:
+    """Write ``pages`` (page_id, url, html) as .warc.zst data below ``folder``.
+
+    A task begins a new archive, with a dictionary frame of its own, whenever one has ``most`` bytes.
 
     The dictionary is trained on up to ``sample`` pages, chosen by a hash of
     page_id.  ``date`` is the capture time of all records.
@@ -87,18 +90,27 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, sample: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(known), write_checksum=True)
-        begun = False
+        opening = struct.pack("<II", DICTIONARY_FRAME, len(known)) + known
+        archive, held, count = -1, most, 0
         for batch in batches:
-            frames = [] if begun or not batch.num_rows else [struct.pack("<II", DICTIONARY_FRAME, len(known)) + known]
-            begun = begun or batch.num_rows > 0
+            frames, archives = [], []
             for page_id, url, html, refers_to in zip(*(batch[c] for c in ("page_id", "url", "html", "refers_to"))):
                 payload = (html.as_py() or "").encode()
+                if held >= most:
+                    archive, held = archive + 1, 0
+                    frames.append(opening)
+                    archives.append(archive)
                 frames.append(writer.compress(record(page_id.as_py(), url.as_py(), payload, refers_to.as_py(), date)))
-            yield pa.record_batch({"frame": pa.array(frames, pa.binary())})
-
-    (rows.join(_originals(rows, least), ["page_id", "key"], "left").mapInArrow(run, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 0)
-     .text(folder))
+                archives.append(archive)
+                held += len(frames[-1])
+            yield pa.record_batch({"archive": pa.array(archives, pa.int64()), "place": np.arange(count, count + len(frames)),
+                                   "frame": pa.array(frames, pa.binary())})
+            count += len(frames)
+
+    # Sorted by place too, so that every archive keeps its dictionary in front.
+    (rows.join(_originals(rows, least), ["page_id", "key"], "left").mapInArrow(run, "archive long, place long, frame binary")
+     .sortWithinPartitions("archive", "place").select("archive", F.col("frame").cast("string"))
+     .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 0).partitionBy("archive").text(folder))
 
 
 def frames(data: memoryview) -> Iterator[tuple[int, int, bool]]:

@@ -182,6 +182,17 @@ def test_secrets_are_scanned_once_and_masked(spark):
     assert masked[0] == "é [secret]' [secret]" and masked[2] == "password: short" and masked[3] is None
 
 
+def test_a_second_run_scans_only_new_texts(spark, tmp_path):
+    """The credentials are made up."""
+    path = str(tmp_path / "ledger")
+    first = spark.createDataFrame([(1, "token=abcdefgh"), (2, "token=abcdefgh"), (3, None)], "doc_id long, text string")
+    more = first.unionByName(spark.createDataFrame([(4, "password: 12345678")], first.schema))
+    for docs, entries in ((first, 2), (first, 2), (more, 3)):
+        found = {r.doc_id: len(r.findings) for r in secrets.secrets_with_ledger(docs, path).collect()}
+        assert found == {r.doc_id: int(r.doc_id != 3) for r in docs.collect()}
+        assert spark.read.parquet(path).count() == entries
+
+
 def test_bucket_bounds_waste_least():
     lengths, counts = np.array([1, 2, 5, 9, 10]), np.array([5, 1, 4, 2, 1])
 

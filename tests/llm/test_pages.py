@@ -63,6 +63,7 @@ def test_pages_are_labelled_by_host_words_and_readable_text(spark):
 def test_near_vectors_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(covertree, "HOME", 100)
     monkeypatch.setattr(covertree, "VISIT", 150)
+    monkeypatch.setattr(covertree, "SMALL_CELL", 10)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 8))
     vectors = [(centres[i % 60] + rng.normal(scale=0.12, size=8)).astype(np.float32).tolist() for i in range(400)]
@@ -80,6 +81,24 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert covertree.near_vectors(table.where("vec_id < 0")).isEmpty()
 
 
+def test_clustered_vectors_visit_few_cells_however_many_there_are():
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(64, 32))
+
+    def moved(total, points):
+        """Cells that a vector visits on average, and how many there are."""
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        top = covertree.top_level(points, total, 0.3162)
+        return covertree.reach(points, top, 0.3162)[1].sum(axis=1).mean(), len(top)
+
+    def clustered():
+        return centres[rng.integers(64, size=4096)] + rng.normal(scale=0.05, size=(4096, 32))
+
+    few, many = moved(200_000, clustered()), moved(6_400_000, clustered())
+    assert many[1] > 8 * few[1] and many[0] < 4 * few[0] and many[0] < 0.05 * many[1]
+    assert moved(200_000, rng.normal(size=(4096, 32)))[1] <= 16
+
+
 def test_archives_come_back_whole(spark):
     rows = [(1, "http://a.example/ x\r\n", "<p>é</p>"), (2, None, None), (3, "u", "<p>é</p>"), (4, "u", ""),
             (5, "v", "long " * 50_000), (6, "w", "\r\n\r\n")]
@@ -97,6 +116,17 @@ def test_archives_come_back_whole(spark):
     assert found[0].url == "http://a.example/%20x%0D%0A"
 
 
+def test_a_size_limit_gives_several_whole_archives(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "u", rng.bytes(1500).hex()) for i in range(40)]
+    folder = tempfile.mkdtemp(prefix="archives-") + "/warc"
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), folder, most=10_000)
+    files = spark.read.format("binaryFile").load(folder)
+    assert files.count() >= 3
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in warc.read_archives(files).collect()) == [
+        (i, html) for i, _, html in rows]
+
+
 def test_archived_pages_may_share_or_lack_an_id(spark):
     pages = spark.createDataFrame([(5, "u", "same"), (5, "u", "other"), (9, "u", "same"), (9, "u", "same"), (None, "u", "same")],
                                   "page_id long, url string, html string")
