@@ -20,6 +20,7 @@ from __future__ import annotations
 import codecs
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from operator import add
@@ -103,7 +104,8 @@ class Vocabulary(dict):
         if word in self.older:
             self[word] = ids = self.older[word]
             return ids
-        cuts = [k for k, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.pairs]
+        pairs = self.pairs
+        cuts = [k for k, pair in enumerate(map(add, word, word[1:]), 1) if pair not in pairs]
         if cuts:
             ids = b"".join([self[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
         else:
@@ -127,7 +129,7 @@ class Vocabulary(dict):
         """Compare the words met since the last check with the library, which puts a space before each text."""
         words = [word for word in self.new if word != SPACE]
         for word, ids in zip(words, self.library.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)):
-            if self.new[word] != np.array(ids, "<i4").tobytes():
+            if self.new[word] != array("i", ids).tobytes():
                 raise ValueError(f"the library splits {word[:80]!r} in another way")
         self.new.clear()
         # Words that aren't met again before as many others are forgotten.
