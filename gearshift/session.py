@@ -14,11 +14,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """A session with adaptive execution on and the web UI off.
 
     ``spark.sql.codegen.hugeMethodLimit`` is 8000, the JVM's own limit for
-    compiling a method: the cleaning stage parses many text columns and its
-    filter repeats the parsers (Catalyst pushes it below the typed
-    projection), so the fused method grows past what HotSpot compiles and
-    would run interpreted.  Above the limit Spark compiles operators one by
-    one instead, which is several times faster here.
+    compiling a method: the cleaning stage parses many text columns, and its
+    fused method would grow past what HotSpot compiles and run interpreted.
+    Above the limit Spark compiles operators one by one instead, which is
+    several times faster here.
 
     On a cluster leave ``master`` unset so the launcher decides.  Without
     ``shuffle_partitions`` Spark's own setting holds.
