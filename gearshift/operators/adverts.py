@@ -1,12 +1,16 @@
-"""Single adverts over time: how long each stayed listed, and which open ones are worth a visit."""
+"""Single adverts over time: how long they stay listed, which open ones are worth a visit, which offer the same motorcycle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gearshift.operators.components import connected_components
+from gearshift.operators.ordered import sequence_within
 from gearshift.operators.recommend import value_label
 
+TRAITS = ("brand", "model", "year", "km", "province")
+
 
 def advert_lifecycles(clean: DataFrame) -> DataFrame:
     """First and last sighting of every advert (``url``) and the moves of its asking price between sightings.
@@ -52,3 +56,60 @@ def score_open_adverts(clustered: DataFrame, summary: DataFrame) -> DataFrame:
             .withColumn("relative_discount_pct", 100 * (F.col("cell_median_price") - F.col("price")) / F.col("cell_median_price"))
             .select("url", "snapshot_date", "cluster_id", "price", "cell_median_price", "coverage_status",
                     "relative_discount_pct", value_label(F.col("relative_discount_pct")).alias("value_label")))
+
+
+def time_on_market(clustered: DataFrame) -> DataFrame:
+    """Per cell, the share of adverts still listed after 30 and 90 days and the median time on the market.
+
+    An advert runs from its earliest listing date to its last sighting and counts
+    in the cell of that sighting.  If it was seen in the latest snapshot month it is
+    still open, and its end is unknown.  The shares are Kaplan-Meier estimates:
+    at every duration, the adverts that went are compared with those listed at
+    least as long, so that open adverts count for as long as they were watched.
+
+    One aggregate finds each advert's end; what follows works on one row per
+    cell and duration.
+    """
+    seen = F.struct((-F.unix_date("snapshot_date")).alias("age"), "cluster_id", F.last_day("snapshot_date").alias("month"))
+    adverts = (clustered.where("url is not null and snapshot_date is not null").groupBy("url")
+               .agg(F.min(seen).alias("last"), F.max("snapshot_date").alias("last_seen"), F.min("listing_date").alias("listed")))
+    days = F.greatest(F.datediff("last_seen", "listed"), F.lit(0)).alias("days")
+    monthly = adverts.groupBy("last.cluster_id", "last.month", days).agg(F.count(F.lit(1)).alias("n"))
+    ends = monthly.groupBy("cluster_id", "days").agg(
+        F.sum("n").alias("n"), F.max("month").alias("month"), F.max_by("n", "month").alias("n_latest"))
+    still_open = F.when(F.col("month") == F.max("month").over(Window.partitionBy(F.lit(0))), F.col("n_latest")).otherwise(0)
+    by_days = Window.partitionBy("cluster_id").orderBy("days")
+    at_least = by_days.rowsBetween(0, Window.unboundedFollowing)
+    stayed = ends.withColumn("open", still_open).withColumn(
+        "stay", 1 - (F.col("n") - F.col("open")) / F.sum("n").over(at_least)).withColumn(
+        "listed", F.product("stay").over(by_days.rowsBetween(Window.unboundedPreceding, 0)))
+
+    def listed_after(limit: int):
+        return F.coalesce(F.min(F.when(F.col("days") <= limit, F.col("listed"))), F.lit(1.0))
+
+    return stayed.groupBy("cluster_id").agg(
+        F.sum("n").alias("adverts_count"), F.sum("open").alias("open_count"),
+        F.min(F.when(F.col("listed") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"),
+        listed_after(30).alias("listed_after_30_days"), listed_after(90).alias("listed_after_90_days"))
+
+
+def relisted_motorcycles(clean: DataFrame) -> DataFrame:
+    """Every advert (``url``) with the motorcycle that it offers and its place among that motorcycle's adverts.
+
+    Two adverts offer the same motorcycle if rows of theirs agree in all of
+    ``TRAITS``, with none missing and a mileage above 0; so do adverts that are
+    joined by a chain of such pairs.  Each combination of traits links its
+    adverts to the first of them only, so one that is very common gives as many
+    links as it has adverts.
+    """
+    adverts = clean.where("url is not null").groupBy("url").agg(F.min("listing_date").alias("first_listed"))
+    known = " and ".join(f"{c} is not null" for c in TRAITS)
+    traits = (clean.where("url is not null").where(known).where("km > 0 and brand <> '' and model <> '' and province <> ''")
+              .select("url", *TRAITS).distinct())
+    firsts = traits.groupBy(*TRAITS).agg(F.min("url").alias("first"), F.max("url").alias("last")).where("first <> last")
+    links = traits.join(firsts, list(TRAITS)).select(F.col("first").alias("a"), F.col("url").alias("b"))
+    same = connected_components(links).withColumnRenamed("id", "url")
+    owned = adverts.join(same, "url", "left").select("url", "first_listed", F.coalesce("component", "url").alias("motorcycle_id"))
+    return sequence_within(owned, ["motorcycle_id"], ["first_listed", "url"]).select(
+        "url", "motorcycle_id", F.col("group_rows").alias("adverts_count"), "first_listed",
+        (F.col("position") + 1).alias("advert_number"))

@@ -184,6 +184,36 @@ def smoothing_future_windows(series: DataFrame, periods: Column, alpha: float =
     )
 
 
+def future_price_ranges(windows: DataFrame, series: DataFrame, periods: Column, alpha: float = 0.35, min_months: int = 12,
+                        keys=("cluster_id",)) -> DataFrame:
+    """Price range and chance of a price below the usual one for every future window that smoothing predicts.
+
+    Smoothing is applied to every beginning of a series with at least
+    ``min_months`` months, and each forecast is compared with the month that it was
+    for.  The ratios of price to forecast, taken as many months ahead as the
+    window lies, give the 10 % and 90 % ends of its range.  A series is one row per month,
+    so its months fit in one array.
+    """
+    from gearshift.operators.forecast import smoothing_level
+
+    keys = list(keys)
+    history = series.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("period", "median_price"))), lambda m: m["median_price"]).alias("seen"))
+    known = F.filter(F.sequence(F.lit(min_months), F.greatest(F.size("seen"), F.lit(min_months))), lambda n: n < F.size("seen"))
+    levels = F.transform(known, lambda n: F.struct(n.alias("n"), smoothing_level(F.slice("seen", 1, n), alpha).alias("level")))
+    forecasts = history.select(*keys, "seen", F.inline(levels))
+    missed = forecasts.select(*keys, F.posexplode(F.slice("seen", F.col("n") + 1, F.size(periods))).alias("ahead", "price"), "level")
+    ratios = missed.select(*keys, (F.col("ahead") + 1).cast("long").alias("ahead"), (F.col("price") / F.col("level")).alias("ratio"))
+    ahead = windows.select(*keys, "period", "predicted_median_price", "historical_cluster_median",
+                           F.array_position(periods, F.col("period")).alias("ahead"))
+    price = F.col("predicted_median_price") * F.col("ratio")
+    cheaper = F.when(price < F.col("historical_cluster_median") - 0.01, 1.0).when(price.isNotNull(), 0.0)
+    return ahead.join(ratios, [*keys, "ahead"], "left").groupBy(
+        *keys, "period", "predicted_median_price", "historical_cluster_median").agg(
+        F.percentile(price, 0.1).alias("low_price"), F.percentile(price, 0.9).alias("high_price"),
+        F.avg(cheaper).alias("cheaper_share"), F.count("ratio").alias("past_forecasts"))
+
+
 def buying_periods(predictions: DataFrame, best: DataFrame) -> DataFrame:
     """Market test months ranked by expected saving: the median of the
     test-period actuals minus the best model's prediction.  (The median is over

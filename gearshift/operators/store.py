@@ -5,6 +5,9 @@ It compares its rows only with the snapshot months that it touches, and writes
 only its new rows, to a folder of its own.  Running a batch again compares it
 with the same earlier batches and replaces its folder, so a run that broke off is
 simply repeated.
+
+A correction is the one batch that changes stored listings.  It writes a new store
+and leaves the old one as it was.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearshift.operators.ingest import append_new_listings
+from gearshift.operators.ingest import KEY, append_new_listings, first_per_key
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 
 STORE_SCHEMA = T.StructType([*LISTING_SCHEMA.fields, T.StructField("batch", T.LongType()),
@@ -43,3 +46,34 @@ def merge_batch(spark: SparkSession, path: str, listings: DataFrame, order: list
     earlier = read_store(spark, path).where((F.col("batch") < batch) & F.col("snapshot_month").isin(months))
     write_batch(append_new_listings(earlier, listings, order), path, batch)
     return read_store(spark, path).where(F.col("batch") == batch)
+
+
+def correct_store(spark: SparkSession, path: str, listings: DataFrame, order: list[str], batch: int,
+                  new_path: str, log_path: str) -> DataFrame:
+    """Write the store at ``path`` anew with ``listings`` in place of the stored rows of the same keys.
+
+    Of several listings with one key the first by ``order`` counts.  The new store
+    holds them as ``batch`` and all other rows under the batch that they came with;
+    months that ``listings`` doesn't touch are copied without a shuffle.  ``batch`` is a
+    number that the store doesn't hold yet.  Returns the
+    change log, also written to ``log_path``: one row per stored listing and column
+    whose text changed.  Putting its ``stored_value`` back undoes the correction.
+    """
+    write_batch(first_per_key(listings, order), new_path, batch)
+    new = read_store(spark, new_path).where(F.col("batch") == batch)
+    # Distinct months, a few hundred texts.
+    months = [r[0] for r in new.select("snapshot_month").distinct().collect()]
+    stored = read_store(spark, path)
+    touched = stored.where(F.col("snapshot_month").isin(months)).alias("stored")
+    same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KEY]
+
+    pairs = touched.join(new.alias("new"), same_key)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"stored.{c}").alias("stored_value"),
+                                F.col(f"new.{c}").alias("new_value")) for c in LISTING_COLUMNS if c not in KEY])
+    changed = F.filter(values, lambda v: ~v["stored_value"].eqNullSafe(v["new_value"]))
+    pairs.select(*[F.col(f"stored.{k}") for k in KEY], F.inline(changed)).write.mode("overwrite").parquet(log_path)
+
+    kept = touched.join(new.alias("new"), same_key, "left_anti").unionByName(stored.where(~F.col("snapshot_month").isin(months)))
+    # Only the folders written here are replaced, so a run that broke off can be repeated.
+    kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "snapshot_month").parquet(new_path)
+    return spark.read.parquet(log_path)

@@ -30,6 +30,7 @@ from gearshift.plans import jobs as J
 from gearshift.session import checkpoint_base, work_dir
 from gearshift.sources.tables import LISTING_COLUMNS, read_listings, read_table, table_path
 from gearshift.streaming import listings as ST
+from gearshift.streaming import price_cuts as PC
 
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The collected listing rows as text, required columns checked."""
@@ -507,6 +508,13 @@ def smoothing_future_windows(spark: SparkSession, folder: str) -> DataFrame:
     return R.smoothing_future_windows(evaluated_series(cell_frame(spark, folder)), periods, alpha=TH.alpha)
 
 
+def future_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothing's future windows with a price range, judged by how far its earlier forecasts missed."""
+    periods = FC.future_periods_column(FUTURE_START, FUTURE_MONTHS)
+    series = evaluated_series(cell_frame(spark, folder))
+    return R.future_price_ranges(R.smoothing_future_windows(series, periods, alpha=TH.alpha), series, periods, alpha=TH.alpha)
+
+
 def market_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return E.forecast_metrics(market_backtests(spark, folder))
 
@@ -591,6 +599,13 @@ def append_new_listings(spark: SparkSession, folder: str) -> DataFrame:
     return STORE.read_store(spark, store).select(*LISTING_COLUMNS)
 
 
+def correct_stored_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored value that the collected batch corrected; the corrected store is written beside the old one."""
+    out = work_dir(spark, "correct")
+    return STORE.correct_store(spark, _new_store(spark, folder, out), _with_arrival(_table(spark, folder, "listing_rows")),
+                               ARRIVAL, 1, f"{out}/corrected_store", f"{out}/changed_values")
+
+
 def consolidate_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The stored collection as analysis input."""
     return I.consolidate_listings(_table(spark, folder, "stored_listings"))
@@ -636,6 +651,12 @@ def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
     return store
 
 
+def stream_price_cuts(spark: SparkSession, folder: str) -> DataFrame:
+    """Adverts that were cut in price, kept up to date while sightings stream in."""
+    out = work_dir(spark, "stream-cuts")
+    return PC.stream_price_cuts(_listing_stream(spark, folder), f"{out}/sightings", f"{out}/checkpoint")
+
+
 def stream_cell_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts and mean prices per cell and month."""
     out = work_dir(spark, "stream-cells")
@@ -725,6 +746,16 @@ def advert_lifecycles(spark: SparkSession, folder: str) -> DataFrame:
     return AD.advert_lifecycles(clean(spark, folder))
 
 
+def time_on_market(spark: SparkSession, folder: str) -> DataFrame:
+    """How long adverts of each cell stay listed, with open adverts counted for as long as they were watched."""
+    return AD.time_on_market(clustered(spark, folder))
+
+
+def relisted_motorcycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every advert with the motorcycle that it offers, which may have been listed under other URLs."""
+    return AD.relisted_motorcycles(clean(spark, folder))
+
+
 def score_open_adverts(spark: SparkSession, folder: str) -> DataFrame:
     """Adverts of the latest collection month against the median price of their cell."""
     return J.open_advert_scores(spark, clustered(spark, folder), work_dir(spark, "open-adverts"))

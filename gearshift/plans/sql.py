@@ -630,3 +630,66 @@ SELECT period, now.listings_count, now.median_price, coalesce(old.listings_count
        old.median_price AS previous_median_price, now.listings_count <> coalesce(old.listings_count, 0) AS revised
 FROM now LEFT JOIN old USING (period)
 """
+
+# Every value that the batch gives otherwise than the store, one row per key and column.
+CORRECT_STORED_LISTINGS = f"WITH b AS ({_BATCH_FIRST})" + " UNION ALL ".join(f"""
+SELECT s.snapshot_date, s.url, '{c}' AS column_name, s.{c} AS stored_value, b.{c} AS new_value
+FROM stored_listings s JOIN b ON s.url = b.url AND s.snapshot_date IS NOT DISTINCT FROM b.snapshot_date
+WHERE s.{c} IS DISTINCT FROM b.{c}""" for c in (
+    "listing_date", "source", "brand", "model", "year", "km", "engine_cc", "price", "region", "province", "seller_type",
+    "is_2stroke", "condition_score", "has_documents", "archive_url", "source_page"))
+
+# Kaplan-Meier estimates of how long adverts stay listed, per cell.
+TIME_ON_MARKET = f"""
+WITH c AS (SELECT * FROM ({ASSIGN_CLUSTERS}) WHERE snapshot_date IS NOT NULL),
+     a AS (SELECT url, max(snapshot_date) AS last_seen, arg_min(cluster_id, (-epoch(snapshot_date), cluster_id)) AS cluster_id,
+                  greatest(CAST(max(snapshot_date) - min(listing_date) AS INTEGER), 0) AS days FROM c GROUP BY url),
+     o AS (SELECT *, last_day(last_seen) = (SELECT last_day(max(snapshot_date)) FROM c) AS is_open FROM a),
+     d AS (SELECT cluster_id, days, count(*) AS n, count(*) FILTER (WHERE is_open) AS open FROM o GROUP BY ALL),
+     f AS (SELECT *, 1 - (n - open) / sum(n) OVER (PARTITION BY cluster_id ORDER BY days DESC) AS stay FROM d),
+     s AS (SELECT *, product(stay) OVER (PARTITION BY cluster_id ORDER BY days) AS listed FROM f)
+SELECT cluster_id, CAST(sum(n) AS BIGINT) AS adverts_count, CAST(sum(open) AS BIGINT) AS open_count,
+       min(days) FILTER (WHERE listed <= 0.5 + 1e-9) AS median_days,
+       coalesce(min(listed) FILTER (WHERE days <= 30), 1.0::DOUBLE) AS listed_after_30_days,
+       coalesce(min(listed) FILTER (WHERE days <= 90), 1.0::DOUBLE) AS listed_after_90_days
+FROM s GROUP BY cluster_id
+"""
+
+# Adverts of one motorcycle: everything that can be reached over rows with equal traits.
+RELISTED_MOTORCYCLES = f"""
+WITH RECURSIVE c AS MATERIALIZED (SELECT * FROM ({CLEAN_LISTINGS})),
+     t AS MATERIALIZED (SELECT DISTINCT url, min(url) OVER (PARTITION BY brand, model, year, km, province) AS first FROM c
+           WHERE km > 0 AND brand <> '' AND model <> '' AND province <> '' AND year IS NOT NULL),
+     e AS MATERIALIZED (SELECT url AS a, first AS b FROM t WHERE url <> first UNION SELECT first, url FROM t WHERE url <> first),
+     r AS (SELECT DISTINCT url, url AS other FROM c UNION SELECT r.url, e.b FROM r JOIN e ON r.other = e.a),
+     m AS (SELECT url, min(other) AS motorcycle_id, count(*) AS adverts_count FROM r GROUP BY url),
+     l AS (SELECT url, min(listing_date) AS first_listed FROM c GROUP BY url)
+SELECT url, motorcycle_id, adverts_count, first_listed,
+       row_number() OVER (PARTITION BY motorcycle_id ORDER BY first_listed, url) AS advert_number
+FROM m JOIN l USING (url)
+"""
+
+# Future windows of smoothing with the spread of its earlier forecasts.
+FUTURE_PRICE_RANGES = f"""
+WITH s AS (SELECT cluster_id, median_price, row_number() OVER (PARTITION BY cluster_id ORDER BY period) AS n,
+                  list(median_price) OVER (PARTITION BY cluster_id ORDER BY period) AS tr FROM ({CLUSTER_SERIES})),
+     l AS (SELECT cluster_id, n, {_SES} AS level FROM s WHERE n >= 12),
+     q AS (SELECT l.cluster_id, s.n - l.n AS ahead, s.median_price / level AS ratio
+           FROM l JOIN s ON s.cluster_id = l.cluster_id AND s.n > l.n),
+     w AS (SELECT *, date_diff('month', DATE '2026-05-01', period) AS ahead FROM ({SMOOTHING_FUTURE_WINDOWS}))
+SELECT cluster_id, period, predicted_median_price, historical_cluster_median,
+       quantile_cont(predicted_median_price * ratio, 0.1) AS low_price,
+       quantile_cont(predicted_median_price * ratio, 0.9) AS high_price,
+       avg(CAST(predicted_median_price * ratio < historical_cluster_median - 0.01 AS INTEGER)) AS cheaper_share,
+       count(ratio) AS past_forecasts
+FROM w LEFT JOIN q USING (cluster_id, ahead) GROUP BY ALL
+"""
+
+# Sightings priced below the same advert's sighting before.
+PRICE_CUTS = f"""
+WITH d AS (SELECT url, snapshot_date, min(price) AS price FROM ({CLEAN_LISTINGS})
+           WHERE snapshot_date IS NOT NULL GROUP BY url, snapshot_date),
+     s AS (SELECT *, lag(snapshot_date) OVER w AS previous_snapshot_date, lag(price) OVER w AS previous_price
+           FROM d WINDOW w AS (PARTITION BY url ORDER BY snapshot_date))
+SELECT *, 100 * (previous_price - price) / previous_price AS cut_pct FROM s WHERE price < previous_price
+"""
