@@ -636,19 +636,17 @@ def stream_clean_listings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_collect_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The listing store after merging the streamed batch."""
     out = work_dir(spark, "stream-collect")
-    base = _table(spark, folder, "stored_listings")
-    return ST.stream_merge_listings(_listing_stream(spark, folder), base, f"{out}/delta", f"{out}/checkpoint")
+    return ST.stream_merge_listings(_listing_stream(spark, folder), _new_store(spark, folder, out), f"{out}/checkpoint")
 
 
 def resume_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the batch into the store, then restart the same job: the
     restart resumes from the checkpoint and adds nothing."""
     out = work_dir(spark, "resume-collection")
-    base = _table(spark, folder, "stored_listings")
+    store = _new_store(spark, folder, out)
     for _ in range(2):
-        store = ST.stream_merge_listings(_listing_stream(spark, folder), base, f"{out}/delta",
-                                         f"{out}/checkpoint")
-    return store
+        merged = ST.stream_merge_listings(_listing_stream(spark, folder), store, f"{out}/checkpoint")
+    return merged
 
 
 def stream_price_cuts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,9 @@ Three incremental jobs, each restartable from its checkpoint:
 * ``stream_clean_listings``: stateless cleaning into a Parquet file sink,
   exactly once through the sink's commit log.
 * ``stream_merge_listings``: each micro-batch is merged into the listing
-  store (only unseen ``(snapshot_date, url)`` keys).  New rows of batch ``b``
-  go to ``<store>/batch_id=b`` and are deduplicated only against the base
-  store and batches before ``b``, so replaying a batch after a failure
-  rewrites the same rows.
+  store (only unseen ``(snapshot_date, url)`` keys) as a batch of its own.  It
+  is compared with earlier batches only, in the months that it touches, so
+  replaying it after a failure rewrites the same rows.
 * ``stream_cell_month_counts``: running counts and price sums per cell and
   month.  There is no watermark, so rows count however late they arrive;
   the state is one row per cell and month.
@@ -18,11 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gearshift.operators import clean as C
-from gearshift.operators import ingest as I
 from gearshift.operators import segments as S
+from gearshift.operators.store import merge_batch, read_store
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 
 ARRIVAL = ["_file", "_row"]
@@ -58,53 +56,23 @@ def stream_clean_listings(stream: DataFrame, out_path: str, checkpoint: str) ->
     return stream.sparkSession.read.parquet(out_path)
 
 
-def _delta_schema() -> T.StructType:
-    return T.StructType(list(LISTING_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
+def stream_merge_listings(stream: DataFrame, store_path: str, checkpoint: str, on_batch=None) -> DataFrame:
+    """Merge every micro-batch of ``stream`` into the listing store at ``store_path``; returns the store.
 
-
-def read_store(spark: SparkSession, base: DataFrame, delta_path: str, before_batch: int | None = None) -> DataFrame:
-    """The listing store: the base table plus every committed delta batch
-    (only batches before ``before_batch`` when given)."""
-    delta = spark.read.schema(_delta_schema()).parquet(delta_path)
-    if before_batch is not None:
-        delta = delta.filter(F.col("batch_id") < before_batch)
-    return base.select(*LISTING_COLUMNS).unionByName(delta.select(*LISTING_COLUMNS))
-
-
-def merge_batch(spark: SparkSession, base: DataFrame, delta_path: str, batch: DataFrame, batch_id: int) -> None:
-    """Write the batch's unseen keys as delta ``batch_id`` (idempotent)."""
-    dates = batch.agg(F.min("snapshot_date").alias("low"), F.max("snapshot_date").alias("high")).first()
-    # Only rows of the batch's own dates can hold its keys; the range reaches the scan of the store.
-    store = read_store(spark, base, delta_path, before_batch=batch_id).filter(
-        F.col("snapshot_date").isNull() | F.col("snapshot_date").between(F.lit(dates["low"]), F.lit(dates["high"])))
-    new = I.append_new_listings(store, batch, ARRIVAL)
-    new.write.mode("overwrite").parquet(f"{delta_path}/batch_id={batch_id}")
-
-
-def init_store(spark: SparkSession, delta_path: str) -> None:
-    """Create the (empty) delta folder so the first batch can read the store."""
-    spark.createDataFrame([], LISTING_SCHEMA).write.mode("ignore").parquet(f"{delta_path}/batch_id=-1")
-
-
-def stream_merge_listings(stream: DataFrame, base: DataFrame, delta_path: str, checkpoint: str,
-                          on_batch=None) -> DataFrame:
-    """Merge every micro-batch of ``stream`` into the store; returns the store.
-
-    ``on_batch(batch_id)`` is called after a batch is written (a hook for
-    progress reporting).
+    The store holds what was there before as batch 0; micro-batch ``b`` becomes batch
+    ``b + 1``.  ``on_batch(batch_id)`` is called after a batch is written (a hook
+    for progress reporting).
     """
-    spark = stream.sparkSession
-    init_store(spark, delta_path)
     arriving = stream.select("*", F.col("_metadata.file_name").alias("_file"),
                              F.col("_metadata.row_index").alias("_row"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, base, delta_path, batch, batch_id)
+        merge_batch(batch.sparkSession, store_path, batch, ARRIVAL, batch_id + 1)
         if on_batch is not None:
             on_batch(batch_id)
 
     _run(arriving.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
-    return read_store(spark, base, delta_path)
+    return read_store(stream.sparkSession, store_path).select(*LISTING_COLUMNS)
 
 
 def cell_month_stream(stream: DataFrame) -> DataFrame:

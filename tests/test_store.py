@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from gearshift.operators import ingest as I
+from gearshift.operators.store import write_batch
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 from gearshift.streaming import listings as ST
 
@@ -59,8 +60,8 @@ def test_stream_merge_survives_a_failed_batch_and_restart(spark, tmp_path):
     src = str(tmp_path / "incoming")
     os.makedirs(src)
     _write_batches(spark, src, [BATCH[:2], BATCH[2:4], BATCH[4:]])
-    base = spark.createDataFrame(STORE, LISTING_SCHEMA)
-    delta, ck = str(tmp_path / "delta"), str(tmp_path / "ck")
+    path, ck = str(tmp_path / "store"), str(tmp_path / "ck")
+    write_batch(spark.createDataFrame(STORE, LISTING_SCHEMA), path, 0)
 
     def fail_on_second(batch_id):
         if batch_id == 1:
@@ -68,10 +69,10 @@ def test_stream_merge_survives_a_failed_batch_and_restart(spark, tmp_path):
 
     stream = ST.read_listing_stream(spark, src, file_glob="b*.parquet", max_files_per_trigger=1)
     with pytest.raises(Exception):
-        ST.stream_merge_listings(stream, base, delta, ck, on_batch=fail_on_second)
+        ST.stream_merge_listings(stream, path, ck, on_batch=fail_on_second)
     stream = ST.read_listing_stream(spark, src, file_glob="b*.parquet", max_files_per_trigger=1)
-    store = ST.stream_merge_listings(stream, base, delta, ck)
+    store = ST.stream_merge_listings(stream, path, ck)
     assert as_set(store) == as_set(merged(spark, STORE, BATCH))
     assert store.groupBy("snapshot_date", "url").count().filter("count > 1").count() == 0
-    again = ST.stream_merge_listings(ST.read_listing_stream(spark, src, file_glob="b*.parquet"), base, delta, ck)
+    again = ST.stream_merge_listings(ST.read_listing_stream(spark, src, file_glob="b*.parquet"), path, ck)
     assert again.count() == store.count()
