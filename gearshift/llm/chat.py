@@ -44,14 +44,14 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     known = nodes.select("tree", F.col("node").alias("parent"))
     jump = written(nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("to")))
     answered = jump.select("tree", F.col("to").alias("node")).distinct()
-    paths = nodes.join(answered, ["tree", "node"], "left_anti").select(
-        "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
+    paths = written(nodes.join(answered, ["tree", "node"], "left_anti").select(
+        "tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up")))
     roots = nodes.join(jump, ["tree", "node"], "left_anti").select("tree", "node")
     reach, longest = 1, nodes.count()
     while reach <= longest and not jump.isEmpty():
-        further = paths.join(jump, ["tree", "node"]).select(
-            "tree", "leaf", F.col("to").alias("node"), (F.col("up") + reach).alias("up"))
-        paths = written(paths.unionByName(further))
+        # Earlier rows stay where they were written; each pass writes only what it adds.
+        paths = paths.unionByName(written(paths.join(jump, ["tree", "node"]).select(
+            "tree", "leaf", F.col("to").alias("node"), (F.col("up") + reach).alias("up"))))
         onward = jump.select("tree", F.col("node").alias("to"), F.col("to").alias("beyond"))
         jump = written(jump.join(onward, ["tree", "to"]).select("tree", "node", F.col("beyond").alias("to")))
         reach *= 2

@@ -1,10 +1,14 @@
 """Language of a text from a bidirectional gated recurrent network over its bytes.
 
-The lower-cased text is cut into blocks of ``BLOCK`` bytes.  One recurrent
-layer reads each block forwards, another backwards, and their states give
-every position a probability for each language; the mean over all positions of
-a document is its prediction.  The network is trained in NumPy by
-backpropagation through time on blocks of a bounded sample of labelled texts.
+One recurrent layer reads the lower-cased text forwards, another backwards, and
+their states give every position a probability for each language; the mean over
+all positions of a document is its prediction.  The network is trained in NumPy by
+backpropagation through time on blocks of ``BLOCK`` bytes from a bounded sample of
+labelled texts.
+
+To read many positions at once, a longer text is cut into spans of ``SPAN`` bytes.
+Each layer begins ``LEAD`` bytes before its span, so that its state at the cut is
+that of the whole text but for what the network has forgotten by then.
 
 A null text and a text without any letter are ``und`` with score 0.
 """
@@ -23,6 +27,7 @@ from gearshift.llm.text import bounded_slices, text_bytes
 from gearshift.session import ship_package
 
 BLOCK = 64
+SPAN, LEAD = 512, 128
 HIDDEN = 8
 UNKNOWN = "und"
 RESULT = "struct<language: string, score: double>"
@@ -65,19 +70,20 @@ class ByteNetwork:
         score /= score.sum(axis=-1, keepdims=True)
         return score
 
-    def read(self, blocks: np.ndarray) -> np.ndarray:
+    def read(self, blocks: np.ndarray, real: np.ndarray, lead: int) -> np.ndarray:
         """The same probabilities as (position, language, block), for prediction only.
 
-        Features are rows here and buffers are reused; gates are written with
+        ``lead`` positions on either side of a block only prepare the states;
+        positions that aren't ``real`` leave the state empty.  Features are rows here and buffers are reused; gates are written with
         exponentials, which NumPy computes faster than hyperbolic tangents.
         """
         h, (length, count) = self.recurrent.shape[1], blocks.shape
         scale = np.repeat(np.array([-1, -1, -2], np.float32), h)
-        score = np.empty((length, len(self.languages), count), np.float32)
+        score = np.empty((length - 2 * lead, len(self.languages), count), np.float32)
         score[:] = self.output[-1][:, None]
         x, u = np.empty((3 * h, count), np.float32), np.empty((3 * h, count), np.float32)
         with np.errstate(over="ignore"):
-            for side, order in enumerate((range(length), range(length - 1, -1, -1))):
+            for side, order in enumerate((range(length - lead), range(length - 1, lead - 1, -1))):
                 inputs = np.ascontiguousarray((self.inputs[side] * scale).T)
                 recurrent = np.ascontiguousarray((self.recurrent[side] * scale).T)
                 output = np.ascontiguousarray(self.output[side * h:(side + 1) * h].T)
@@ -98,20 +104,25 @@ class ByteNetwork:
                     state -= new
                     state *= gates[h:]
                     state += new
-                    score[t] += output @ state
+                    state *= real[t]
+                    if lead <= t < length - lead:
+                        score[t - lead] += output @ state
         np.exp(np.minimum(score, 60, out=score), out=score)
         score /= score.sum(axis=1, keepdims=True)
         return score
 
 
-def cut(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes as (position, block), the real positions of each block, and each document's first block."""
+def cut(data: np.ndarray, offsets: np.ndarray, size: int = BLOCK, lead: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes as (position, block), the real positions of each block, and each document's first block.
+
+    A block has ``size`` bytes and up to ``lead`` more of its document on either side.
+    """
     sizes = np.diff(offsets)
-    pieces = -(-sizes // BLOCK)
+    pieces = -(-sizes // size)
     first = np.append(0, np.cumsum(pieces))
-    begin = np.repeat(offsets[:-1] - BLOCK * first[:-1], pieces) + BLOCK * np.arange(first[-1])
-    at = begin + np.arange(BLOCK)[:, None]
-    real = at < np.repeat(offsets[1:], pieces)
+    begin = np.repeat(offsets[:-1] - size * first[:-1], pieces) + size * np.arange(first[-1])
+    at = begin + np.arange(-lead, size + lead)[:, None]
+    real = (at >= np.repeat(offsets[:-1], pieces)) & (at < np.repeat(offsets[1:], pieces))
     blocks = np.full(at.shape, 32, np.uint8)
     blocks[real] = data[at[real]]
     return blocks, real, first
@@ -176,16 +187,16 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int = 350, batch: in
 
 def _predict(column: pa.Array, net: ByteNetwork) -> pa.Array:
     data, offsets = text_bytes(column)
-    blocks, real, first = cut(data, offsets)
+    blocks, real, first = cut(data, offsets, SPAN, LEAD)
     total = np.zeros((len(column), len(net.languages)))
     filled = np.flatnonzero(np.diff(first))
     if len(filled):
         per_block = np.zeros((blocks.shape[1], len(net.languages)))
-        width = max(32, 2048 * 8 // max(8, len(net.languages)))
+        width = max(32, 1024 * 8 // max(8, len(net.languages)))
         for a in range(0, blocks.shape[1], width):
             part = slice(a, a + width)
-            chance = net.read(blocks[:, part])
-            chance *= real[:, None, part]
+            chance = net.read(blocks[:, part], real[:, part], LEAD)
+            chance *= real[LEAD:-LEAD, None, part]
             per_block[part] = chance.sum(axis=0).T
         total[filled] = np.add.reduceat(per_block, first[filled])
     best = total.argmax(axis=1)

@@ -272,7 +272,13 @@ def test_language_network_gradient_and_accuracy(spark):
     texts = [" ".join("".join(rng.choices(parts[k], k=3)) for _ in range(30)) for k in labels]
     net = language.fit_network(pa.array(texts), np.array(labels, object), steps=60, batch=32)
     blocks, truth = np.random.default_rng(1).integers(97, 110, (5, 4)).astype(np.uint8), np.array([0, 1, 1, 0])
-    assert net.read(blocks).transpose(0, 2, 1) == pytest.approx(net.probabilities(net.states(blocks)), abs=1e-5)
+    every = np.ones(blocks.shape, bool)
+    assert net.read(blocks, every, 0).transpose(0, 2, 1) == pytest.approx(net.probabilities(net.states(blocks)), abs=1e-5)
+    # A text of several spans is read as if it were never cut, also where its language changes.
+    long = [" ".join(texts[:40]), "x" * 511, " ".join(texts[0:40:2] + texts[1:40:2]) * 2]
+    for text, found in zip(long, language._predict(pa.array(long), net).to_pylist()):
+        whole = net.probabilities(net.states(np.frombuffer(text.encode(), np.uint8)[:, None])).mean(axis=(0, 1))
+        assert found["score"] == pytest.approx(whole.max(), abs=1e-4) and found["language"] == net.languages[whole.argmax()]
     grads = language._gradients(net, blocks, truth)
     for grad, weight in zip(grads, (net.inputs, net.recurrent, net.output)):
         at = np.unravel_index(np.abs(grad).argmax(), grad.shape)
