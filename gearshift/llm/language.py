@@ -74,11 +74,12 @@ class ByteNetwork:
         """The same probabilities as (position, language, block), for prediction only.
 
         ``lead`` positions on either side of a block only prepare the states;
-        positions that aren't ``real`` leave the state empty.  Features are rows here and buffers are reused; gates are written with
+        positions that aren't ``real`` leave the state empty, and those that are
+        real in no block are passed over.  Features are rows here and buffers are reused; gates are written with
         exponentials, which NumPy computes faster than hyperbolic tangents.
         """
         h, (length, count) = self.recurrent.shape[1], blocks.shape
-        scale = np.repeat(np.array([-1, -1, -2], np.float32), h)
+        scale, used = np.repeat(np.array([-1, -1, -2], np.float32), h), real.any(axis=1)
         score = np.empty((length - 2 * lead, len(self.languages), count), np.float32)
         score[:] = self.output[-1][:, None]
         x, u = np.empty((3 * h, count), np.float32), np.empty((3 * h, count), np.float32)
@@ -88,7 +89,7 @@ class ByteNetwork:
                 recurrent = np.ascontiguousarray((self.recurrent[side] * scale).T)
                 output = np.ascontiguousarray(self.output[side * h:(side + 1) * h].T)
                 state, gates, new = np.zeros((h, count), np.float32), u[:2 * h], u[2 * h:]
-                for t in order:
+                for t in filter(used.__getitem__, order):
                     np.take(inputs, blocks[t], axis=1, out=x, mode="clip")
                     np.matmul(recurrent, state, out=u)
                     gates += x[:2 * h]
@@ -193,8 +194,9 @@ def _predict(column: pa.Array, net: ByteNetwork) -> pa.Array:
     if len(filled):
         per_block = np.zeros((blocks.shape[1], len(net.languages)))
         width = max(32, 1024 * 8 // max(8, len(net.languages)))
+        by_size = np.argsort(real.sum(axis=0), kind="stable")  # blocks of like size pass over the same positions
         for a in range(0, blocks.shape[1], width):
-            part = slice(a, a + width)
+            part = by_size[a:a + width]
             chance = net.read(blocks[:, part], real[:, part], LEAD)
             chance *= real[LEAD:-LEAD, None, part]
             per_block[part] = chance.sum(axis=0).T
