@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gearshift.operators.components import written
 from gearshift.operators.ingest import KEY, append_new_listings, first_per_key
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 
@@ -39,11 +40,14 @@ def write_batch(listings: DataFrame, path: str, batch: int) -> None:
     rows.hint("rebalance", "snapshot_month").write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{path}/batch={batch}")
 
 
+def _months(listings: DataFrame) -> list[str]:
+    """Distinct snapshot months, a few hundred texts."""
+    return [r[0] for r in listings.select(month_text(F.col("snapshot_date"))).distinct().collect()]
+
+
 def merge_batch(spark: SparkSession, path: str, listings: DataFrame, order: list[str], batch: int) -> DataFrame:
     """Add the listings with unseen keys, the first by ``order`` of each, as ``batch``; returns the added rows."""
-    # Distinct months, a few hundred texts.
-    months = [r[0] for r in listings.select(month_text(F.col("snapshot_date"))).distinct().collect()]
-    earlier = read_store(spark, path).where((F.col("batch") < batch) & F.col("snapshot_month").isin(months))
+    earlier = read_store(spark, path).where((F.col("batch") < batch) & F.col("snapshot_month").isin(_months(listings)))
     write_batch(append_new_listings(earlier, listings, order), path, batch)
     return read_store(spark, path).where(F.col("batch") == batch)
 
@@ -59,21 +63,21 @@ def correct_store(spark: SparkSession, path: str, listings: DataFrame, order: li
     change log, also written to ``log_path``: one row per stored listing and column
     whose text changed.  Putting its ``stored_value`` back undoes the correction.
     """
-    write_batch(first_per_key(listings, order), new_path, batch)
-    new = read_store(spark, new_path).where(F.col("batch") == batch)
-    # Distinct months, a few hundred texts.
-    months = [r[0] for r in new.select("snapshot_month").distinct().collect()]
-    stored = read_store(spark, path)
+    months, stored = _months(listings), read_store(spark, path)
     touched = stored.where(F.col("snapshot_month").isin(months)).alias("stored")
+    first = written(first_per_key(touched, listings, order))
+    write_batch(first, new_path, batch)
+    # Only listings that replace a stored one are compared with the store.
+    new = first.where("is_stored").alias("new")
     same_key = [F.col(f"stored.{k}").eqNullSafe(F.col(f"new.{k}")) for k in KEY]
 
-    pairs = touched.join(new.alias("new"), same_key)
+    pairs = touched.join(new, same_key)
     values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"stored.{c}").alias("stored_value"),
                                 F.col(f"new.{c}").alias("new_value")) for c in LISTING_COLUMNS if c not in KEY])
     changed = F.filter(values, lambda v: ~v["stored_value"].eqNullSafe(v["new_value"]))
     pairs.select(*[F.col(f"stored.{k}") for k in KEY], F.inline(changed)).write.mode("overwrite").parquet(log_path)
 
-    kept = touched.join(new.alias("new"), same_key, "left_anti").unionByName(stored.where(~F.col("snapshot_month").isin(months)))
+    kept = touched.join(new, same_key, "left_anti").unionByName(stored.where(~F.col("snapshot_month").isin(months)))
     # Only the folders written here are replaced, so a run that broke off can be repeated.
     kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "snapshot_month").parquet(new_path)
     return spark.read.parquet(log_path)

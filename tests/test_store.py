@@ -76,3 +76,23 @@ def test_stream_merge_survives_a_failed_batch_and_restart(spark, tmp_path):
     assert store.groupBy("snapshot_date", "url").count().filter("count > 1").count() == 0
     again = ST.stream_merge_listings(ST.read_listing_stream(spark, src, file_glob="b*.parquet"), path, ck)
     assert again.count() == store.count()
+
+
+def _tables(spark):
+    schema = T.StructType(list(LISTING_SCHEMA.fields) + [T.StructField("_order", T.LongType())])
+    batch = spark.createDataFrame([r + (i,) for i, r in enumerate(BATCH)], schema)
+    return spark.createDataFrame([*STORE, row(None, "u3", "stored-null")], LISTING_SCHEMA), batch
+
+
+def test_listings_are_shuffled_once_and_not_sorted_before(spark):
+    plan = I.append_new_listings(*_tables(spark), ["_order"])._jdf.queryExecution().executedPlan().toString()
+    before, *reads = plan.split("Exchange ")
+    assert len(reads) == 1 and "Join" not in plan
+    assert "Sort" in before and "Sort" not in reads[0]
+
+
+def test_first_per_key_tells_which_keys_are_stored(spark):
+    first = I.first_per_key(*_tables(spark), ["_order"])
+    assert {(r.snapshot_date, r.url, r.price, r.is_stored) for r in first.collect()} == {
+        ("2024-01-01", "u1", "batch-dup", True), (None, "u3", "first-null", True), ("2024-01-02", "u4", "first", False),
+        ("2024-01-03", "u2", "new-date", False)}
