@@ -12,6 +12,8 @@ and leaves the old one as it was.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 STORE_SCHEMA = T.StructType([*LISTING_SCHEMA.fields, T.StructField("batch", T.LongType()),
                              T.StructField("snapshot_month", T.StringType())])
 
+# Listings that one task sorts when a batch is merged: about 130 MB in memory.
+TASK_ROWS = 200_000
+
 
 def month_text(day: Column) -> Column:
     """``yyyy-MM`` of a date written ``yyyy-MM-dd``; ``none`` for null and any other text."""
@@ -34,21 +39,46 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
+def _write(listings: DataFrame, path: str, batch: int, evenly: bool) -> None:
+    rows = listings.select(*LISTING_COLUMNS, month_text(F.col("snapshot_date")).alias("snapshot_month"))
+    rows = rows.hint("rebalance", "snapshot_month") if evenly else rows
+    rows.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{path}/batch={batch}")
+
+
 def write_batch(listings: DataFrame, path: str, batch: int) -> None:
     """Store ``listings`` as they are as batch ``batch``, in files of even size."""
-    rows = listings.select(*LISTING_COLUMNS, month_text(F.col("snapshot_date")).alias("snapshot_month"))
-    rows.hint("rebalance", "snapshot_month").write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{path}/batch={batch}")
+    _write(listings, path, batch, evenly=True)
+
+
+def _month_rows(table: DataFrame, month: Column) -> Counter[str]:
+    """Rows of each snapshot month, a few hundred numbers."""
+    return Counter({r[0]: r[1] for r in table.groupBy(month).count().collect()})
 
 
-def _months(listings: DataFrame) -> list[str]:
-    """Distinct snapshot months, a few hundred texts."""
-    return [r[0] for r in listings.select(month_text(F.col("snapshot_date"))).distinct().collect()]
+def _places(month_rows: Counter[str]) -> tuple[int, Column]:
+    """How many tasks merge these rows, and which one takes a key.
+
+    The months lie one after another on a line that is cut every ``TASK_ROWS`` rows.
+    The hash of a key gives its position within its month.  So tasks stay small however
+    large the tables are, a month with very many rows is spread over several tasks, and
+    each task writes to few month folders.
+    """
+    start, spans = 0, []
+    for month, n in sorted((month_rows + Counter(none=1)).items()):  # never empty
+        spans += [F.lit(month), F.struct(F.lit(start).cast("long").alias("start"), F.lit(n).cast("long").alias("n"))]
+        start += n
+    span = F.create_map(*spans)[month_text(F.col("snapshot_date"))]
+    position = span["start"] + F.pmod(F.xxhash64(*KEY), span["n"])
+    return -(-start // TASK_ROWS), F.floor(position / TASK_ROWS).cast("int")
 
 
 def merge_batch(spark: SparkSession, path: str, listings: DataFrame, order: list[str], batch: int) -> DataFrame:
     """Add the listings with unseen keys, the first by ``order`` of each, as ``batch``; returns the added rows."""
-    earlier = read_store(spark, path).where((F.col("batch") < batch) & F.col("snapshot_month").isin(_months(listings)))
-    write_batch(append_new_listings(earlier, listings, order), path, batch)
+    arriving = _month_rows(listings, month_text(F.col("snapshot_date")))
+    earlier = read_store(spark, path).where((F.col("batch") < batch) & F.col("snapshot_month").isin(list(arriving)))
+    places = _places(arriving + _month_rows(earlier, F.col("snapshot_month")))
+    # The rows come dealt by month already, so they are written without another shuffle.
+    _write(append_new_listings(earlier, listings, order, places=places), path, batch, evenly=False)
     return read_store(spark, path).where(F.col("batch") == batch)
 
 
@@ -63,9 +93,11 @@ def correct_store(spark: SparkSession, path: str, listings: DataFrame, order: li
     change log, also written to ``log_path``: one row per stored listing and column
     whose text changed.  Putting its ``stored_value`` back undoes the correction.
     """
-    months, stored = _months(listings), read_store(spark, path)
+    arriving, stored = _month_rows(listings, month_text(F.col("snapshot_date"))), read_store(spark, path)
+    months = list(arriving)
     touched = stored.where(F.col("snapshot_month").isin(months)).alias("stored")
-    first = written(first_per_key(touched, listings, order))
+    places = _places(arriving + _month_rows(touched, F.col("snapshot_month")))
+    first = written(first_per_key(touched, listings, order, places=places))
     write_batch(first, new_path, batch)
     # Only listings that replace a stored one are compared with the store.
     new = first.where("is_stored").alias("new")

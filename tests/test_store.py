@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gearshift.operators import ingest as I
+from gearshift.operators import store as S
 from gearshift.operators.store import write_batch
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 from gearshift.streaming import listings as ST
@@ -96,3 +98,20 @@ def test_first_per_key_tells_which_keys_are_stored(spark):
     assert {(r.snapshot_date, r.url, r.price, r.is_stored) for r in first.collect()} == {
         ("2024-01-01", "u1", "batch-dup", True), (None, "u3", "first-null", True), ("2024-01-02", "u4", "first", False),
         ("2024-01-03", "u2", "new-date", False)}
+
+
+MANY = [row(day, f"u{i}", "1") for day in ("2024-01-01", "2024-02-01", None) for i in range(600)]
+
+
+def _rows_per_file(store):
+    return [r["count"] for r in store.groupBy(F.input_file_name()).count().collect()]
+
+
+def test_tasks_of_a_merge_stay_small_when_the_batch_is_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 100)
+    path = str(tmp_path / "store")
+    write_batch(spark.createDataFrame(MANY[:50], LISTING_SCHEMA), path, 0)
+    batch = spark.createDataFrame(MANY * 2, LISTING_SCHEMA).withColumn("_order", F.monotonically_increasing_id())
+    added = S.merge_batch(spark, path, batch, ["_order"], 1)
+    assert added.count() == len(MANY) - 50 == added.select("snapshot_date", "url").distinct().count()
+    assert max(_rows_per_file(added)) <= 200
