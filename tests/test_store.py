@@ -115,3 +115,18 @@ def test_tasks_of_a_merge_stay_small_when_the_batch_is_large(spark, tmp_path, mo
     added = S.merge_batch(spark, path, batch, ["_order"], 1)
     assert added.count() == len(MANY) - 50 == added.select("snapshot_date", "url").distinct().count()
     assert max(_rows_per_file(added)) <= 200
+
+
+def test_a_restarted_collection_keeps_small_tasks_and_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 100)
+    src, path, ck = (str(tmp_path / name) for name in ("incoming", "store", "ck"))
+    write_batch(spark.createDataFrame(MANY[:50], LISTING_SCHEMA), path, 0)
+    os.makedirs(src)
+    _write_batches(spark, src, [MANY])
+    files = []
+    for _ in range(2):
+        ST.stream_merge_listings(ST.read_listing_stream(spark, src, file_glob="b*.parquet"), path, ck)
+        added = S.read_store(spark, path).where("batch > 0")
+        assert added.count() == len(MANY) - 50 and max(_rows_per_file(added)) <= 200
+        files.append(sorted(added.inputFiles()))
+    assert files[0] == files[1]
