@@ -130,3 +130,15 @@ def test_a_restarted_collection_keeps_small_tasks_and_its_files(spark, tmp_path,
         assert added.count() == len(MANY) - 50 and max(_rows_per_file(added)) <= 200
         files.append(sorted(added.inputFiles()))
     assert files[0] == files[1]
+
+
+def test_every_streamed_batch_is_merged_in_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "TASK_ROWS", 100)
+    src, path = str(tmp_path / "incoming"), str(tmp_path / "store")
+    write_batch(spark.createDataFrame(MANY[:50], LISTING_SCHEMA), path, 0)
+    os.makedirs(src)
+    _write_batches(spark, src, [MANY[:900], MANY[800:]])
+    stream = ST.read_listing_stream(spark, src, file_glob="b*.parquet", max_files_per_trigger=1)
+    assert ST.stream_merge_listings(stream, path, str(tmp_path / "ck")).count() == len(MANY)
+    added = S.read_store(spark, path).where("batch > 0")
+    assert added.select("batch").distinct().count() == 2 and max(_rows_per_file(added)) <= 200
