@@ -13,6 +13,8 @@ and leaves the old one as it was.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,25 @@ STORE_SCHEMA = T.StructType([*LISTING_SCHEMA.fields, T.StructField("batch", T.Lo
 
 # Listings that one task sorts when a batch is merged: about 130 MB in memory.
 TASK_ROWS = 200_000
+# Bytes of files that one task reads to deal listings to other tasks: mostly below 300 MB in memory.
+READ_BYTES = 32 << 20
+
+
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Inside, tasks read at most ``READ_BYTES`` of files.
+
+    Dealing rows to more than 200 tasks sorts them in memory first.  Listings take many
+    times more room there than in Parquet files, so that tasks of Spark's usual 128 MB
+    would write them all to disk once more.  A larger row group is still read by one task.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(READ_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def month_text(day: Column) -> Column:
@@ -42,7 +63,8 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def _write(listings: DataFrame, path: str, batch: int, evenly: bool) -> None:
     rows = listings.select(*LISTING_COLUMNS, month_text(F.col("snapshot_date")).alias("snapshot_month"))
     rows = rows.hint("rebalance", "snapshot_month") if evenly else rows
-    rows.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{path}/batch={batch}")
+    with small_reads(listings.sparkSession):
+        rows.write.mode("overwrite").partitionBy("snapshot_month").parquet(f"{path}/batch={batch}")
 
 
 def write_batch(listings: DataFrame, path: str, batch: int) -> None:
@@ -97,7 +119,8 @@ def correct_store(spark: SparkSession, path: str, listings: DataFrame, order: li
     months = list(arriving)
     touched = stored.where(F.col("snapshot_month").isin(months)).alias("stored")
     places = _places(arriving + _month_rows(touched, F.col("snapshot_month")))
-    first = written(first_per_key(touched, listings, order, places=places))
+    with small_reads(spark):
+        first = written(first_per_key(touched, listings, order, places=places))
     write_batch(first, new_path, batch)
     # Only listings that replace a stored one are compared with the store.
     new = first.where("is_stored").alias("new")

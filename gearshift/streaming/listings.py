@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gearshift.operators import clean as C
 from gearshift.operators import segments as S
-from gearshift.operators.store import merge_batch, read_store
+from gearshift.operators.store import merge_batch, read_store, small_reads
 from gearshift.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA
 
 ARRIVAL = ["_file", "_row"]
@@ -71,7 +71,8 @@ def stream_merge_listings(stream: DataFrame, store_path: str, checkpoint: str, o
         if on_batch is not None:
             on_batch(batch_id)
 
-    _run(arriving.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    with small_reads(stream.sparkSession):  # the files are read under the settings of the stream's session
+        _run(arriving.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
     return read_store(stream.sparkSession, store_path).select(*LISTING_COLUMNS)
 
 

@@ -142,3 +142,33 @@ def test_every_streamed_batch_is_merged_in_small_tasks(spark, tmp_path, monkeypa
     assert ST.stream_merge_listings(stream, path, str(tmp_path / "ck")).count() == len(MANY)
     added = S.read_store(spark, path).where("batch > 0")
     assert added.select("batch").distinct().count() == 2 and max(_rows_per_file(added)) <= 200
+
+
+def _rows_per_reader(store):
+    return [r["count"] for r in store.where("batch > 0").groupBy("price").count().collect()]
+
+
+def test_tasks_that_read_a_batch_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "READ_BYTES", 1000, raising=False)
+    src, path = str(tmp_path / "incoming"), str(tmp_path / "store")
+    write_batch(spark.createDataFrame([row("2023-01-01", "u0", "1")], LISTING_SCHEMA), path, 0)
+    os.makedirs(src)
+    _write_batches(spark, src, [MANY[i:i + 100] for i in range(0, 1200, 100)])
+    # The price tells which task read the row.
+    listings = spark.read.parquet(f"{src}/b*.parquet").withColumn("price", F.spark_partition_id().cast("string"))
+    S.merge_batch(spark, path, listings.withColumn("_order", F.monotonically_increasing_id()), ["_order"], 1)
+    assert _rows_per_reader(S.read_store(spark, path)) == [100] * 12
+
+
+def test_tasks_that_read_a_stream_stay_small_after_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "READ_BYTES", 1000, raising=False)
+    src, path = str(tmp_path / "incoming"), str(tmp_path / "store")
+    write_batch(spark.createDataFrame([row("2023-01-01", "u0", "1")], LISTING_SCHEMA), path, 0)
+    os.makedirs(src)
+    _write_batches(spark, src, [MANY[i:i + 100] for i in range(0, 1200, 100)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for _ in range(2):
+        stream = ST.read_listing_stream(spark, src, file_glob="b*.parquet")
+        ST.stream_merge_listings(stream.withColumn("price", F.spark_partition_id().cast("string")), path, str(tmp_path / "ck"))
+        assert _rows_per_reader(S.read_store(spark, path)) == [100] * 12
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
